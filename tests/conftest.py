@@ -3,6 +3,7 @@ with the extracts of a folder registered as views under their table names."""
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 from decimal import Decimal
@@ -54,6 +55,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return ("v", v.astimezone(datetime.timezone.utc).replace(tzinfo=None))
     if isinstance(v, Decimal):
         return ("d", str(v.quantize(Decimal("0.01"))) if v == v else "nan")
     if isinstance(v, float):
