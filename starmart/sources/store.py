@@ -99,7 +99,14 @@ class TableStore:
         schema = self.schemas[table]
         if not parts:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*parts).select(*schema.names)
+        if table not in self.partitioning:
+            return self.spark.read.schema(schema).parquet(*parts).select(*schema.names)
+        # Each part is its own partitioned folder; read them one by one and union.
+        frames = [self.spark.read.schema(schema).parquet(p).select(*schema.names) for p in parts]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
 
     # -- operations -------------------------------------------------------------------------
     def replace_all(self, frames: dict[str, DataFrame]) -> dict[str, list[str]]:
