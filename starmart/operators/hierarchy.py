@@ -114,6 +114,8 @@ def descendants(nodes: DataFrame, id_col: str = "personnel_id", parent_col: str
         new = _cut(grown.join(closure, ["ancestor", "descendant"], "left_anti"))
         if new.limit(1).count() == 0:
             break
-        closure = _cut(closure.unionByName(new))
+        # Set union of pairs; a full outer join on both columns keeps the checkpointed plan free
+        # of a union of checkpointed inputs.
+        closure = _cut(closure.join(new, ["ancestor", "descendant"], "full"))
         frontier = new
     return closure.where(F.col("ancestor") != F.col("descendant"))
