@@ -41,6 +41,11 @@ def sf0001() -> str:
     return str(data_root() / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def sf001() -> str:
+    return str(data_root() / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd() -> str:
     return str(data_root() / "odd")
