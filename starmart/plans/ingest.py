@@ -192,20 +192,32 @@ def _cascade_hierarchy(df: DataFrame) -> DataFrame:
     return out.select(*SOURCE["src_personnel"].columns, *FLAG_COLUMNS)
 
 
+def check_tables(raw: dict[str, DataFrame], tables=SOURCE_ORDER,
+                 checked: dict[str, DataFrame] | None = None, stage=None) -> dict[str, DataFrame]:
+    """Check ``tables`` (parents first) of ``raw``; parents already checked may be passed in
+    ``checked``. ``stage(table, frame)`` may persist each checked frame and return its
+    replacement, so that children read their parents' status from storage."""
+    checked = dict(checked or {})
+    for table in tables:
+        df = _check_table(table, raw[table], checked)
+        if table == SELF_REFERENCE[0]:
+            df = _cascade_hierarchy(df)
+        checked[table] = stage(table, df) if stage else df
+    return checked
+
+
 def check_source(spark: SparkSession, source_dir: str, workdir: str | None = None,
                  as_of: str | None = None) -> CheckedSource:
     """Check the current rows of all extracts and stage them under ``workdir``."""
     raw = read_extracts(spark, source_dir, as_of=as_of)
     workdir = workdir or new_workspace(spark, "source-check")
-    checked: dict[str, DataFrame] = {}
-    for table in SOURCE_ORDER:
-        df = _check_table(table, raw[table], checked)
-        if table == SELF_REFERENCE[0]:
-            df = _cascade_hierarchy(df)
+
+    def stage(table: str, df: DataFrame) -> DataFrame:
         path = f"{workdir}/checked/{table}"
         df.write.mode("errorifexists").parquet(path)
-        checked[table] = spark.read.parquet(path)
-    return CheckedSource(spark, raw, checked, workdir)
+        return spark.read.parquet(path)
+
+    return CheckedSource(spark, raw, check_tables(raw, stage=stage), workdir)
 
 
 _CACHE: dict[tuple, CheckedSource] = {}

@@ -18,7 +18,8 @@ from starmart.plans.extract import extract_order_lines as _extract
 from starmart.plans.ingest import check_source, checked_source, ingest
 from starmart.plans.reports import BUSINESS_REPORTS
 from starmart.plans.warehouse import (
-    check_warehouse as _check_warehouse, full_refresh, loaded_warehouse, resolve_member_keys,
+    check_warehouse as _check_warehouse, full_refresh, load_incremental, loaded_warehouse,
+    resolve_member_keys,
     truncate_cascade as _truncate_cascade, valid_frames, warehouse_store,
 )
 from starmart.session import new_workspace
@@ -86,6 +87,16 @@ def load_full_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str |
     return full_refresh(checked_source(spark, source_dir), store, mode).summary()
 
 
+def load_on_top(spark: SparkSession, source_dir: str, stored_as_of: str, skip_loaded: bool = False,
+                mode: str = "truncate") -> DataFrame:
+    """Incremental load: a warehouse first loaded from the extracts as delivered up to
+    ``stored_as_of``, then the whole current source loaded on top of it. Per table its row
+    count and measure total after the second load."""
+    store = warehouse_store(spark, new_workspace(spark, "warehouse"))
+    full_refresh(check_source(spark, source_dir, as_of=stored_as_of), store, mode)
+    return load_incremental(checked_source(spark, source_dir), store, mode, skip_loaded).summary()
+
+
 def check_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Integrity violations of the loaded star schema (none after a correct load)."""
     return _check_warehouse(loaded_warehouse(spark, source_dir).tables())

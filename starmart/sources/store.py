@@ -28,6 +28,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("published_at_ms", T.LongType()),
     T.StructField("tables", T.StringType()),
+    T.StructField("meta", T.StringType()),
 ])
 
 
@@ -43,7 +44,7 @@ class TableStore:
     def _manifest_path(self) -> str:
         return f"{self.root}/_manifest"
 
-    def _latest(self) -> tuple[int, dict[str, list[str]]]:
+    def _latest(self) -> tuple[int, dict[str, list[str]], dict]:
         try:
             rows = (
                 self.spark.read.schema(MANIFEST_SCHEMA).json(self._manifest_path())
@@ -51,11 +52,12 @@ class TableStore:
             )
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return 0, {}
+                return 0, {}, {}
             raise
         if not rows:
-            return 0, {}
-        return rows[0]["version"], json.loads(rows[0]["tables"])
+            return 0, {}, {}
+        meta = json.loads(rows[0]["meta"]) if rows[0]["meta"] else {}
+        return rows[0]["version"], json.loads(rows[0]["tables"]), meta
 
     def version(self) -> int:
         return self._latest()[0]
@@ -63,14 +65,23 @@ class TableStore:
     def parts(self) -> dict[str, list[str]]:
         return self._latest()[1]
 
-    def publish(self, changes: dict[str, list[str]], replace: bool = True) -> int:
+    def meta(self) -> dict:
+        """Small values published with the newest version (such as the last applied batch)."""
+        return self._latest()[2]
+
+    def publish(self, changes: dict[str, list[str]], replace: bool = True,
+                meta: dict | None = None, appends: dict[str, list[str]] | None = None) -> int:
         """Make ``changes`` current in one step: each named table gets exactly those parts
-        (``replace``) or those parts added to its current ones."""
-        version, current = self._latest()
+        (``replace``) or those parts added to its current ones; ``appends`` are always added.
+        ``meta`` replaces the published metadata when given."""
+        version, current, old_meta = self._latest()
         tables = dict(current)
         for table, parts in changes.items():
             tables[table] = list(parts) if replace else tables.get(table, []) + list(parts)
-        row = [(version + 1, int(time.time() * 1000), json.dumps(tables, sort_keys=True))]
+        for table, parts in (appends or {}).items():
+            tables[table] = tables.get(table, []) + list(parts)
+        row = [(version + 1, int(time.time() * 1000), json.dumps(tables, sort_keys=True),
+                json.dumps(old_meta if meta is None else meta, sort_keys=True))]
         self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(
             self._manifest_path()
         )
