@@ -19,15 +19,18 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def cascade_rejection(nodes: DataFrame, id_col: str, parent_col: str, ok_col: str) -> DataFrame:
+def cascade_rejection(nodes: DataFrame, id_col: str, parent_col: str, ok_col: str,
+                      cut_every: int = 8) -> DataFrame:
     """Greatest set of valid nodes: a node stays valid while its own rules pass and its parent
     is empty, itself, or a valid node. A missing parent rejects the node.
 
     Returns ``(id_col, _valid)`` for every node. Validity only ever turns false, so the loop
-    ends after at most as many rounds as the longest chain of rejections.
+    ends after at most as many rounds as the longest chain of rejections. Rounds are kept in
+    memory and the lineage is cut by a checkpoint every ``cut_every`` rounds.
     """
     state = _cut(nodes.select(id_col, parent_col, F.col(ok_col).alias("_valid")))
     valid = state.where("_valid").count()
+    rounds = 0
     while True:
         parents = state.select(F.col(id_col).alias("_pid"), F.col("_valid").alias("_pvalid"))
         step = state.join(parents, F.col(parent_col) == F.col("_pid"), "left").select(
@@ -38,8 +41,12 @@ def cascade_rejection(nodes: DataFrame, id_col: str, parent_col: str, ok_col: st
                 | F.coalesce(F.col("_pvalid"), F.lit(False))
             )).alias("_valid"),
         )
-        state = _cut(step)
+        rounds += 1
+        previous = state
+        state = _cut(step) if rounds % cut_every == 0 else step.persist()
         now = state.where("_valid").count()
+        if previous.is_cached:
+            previous.unpersist()
         if now == valid:
             return state.select(id_col, "_valid")
         valid = now

@@ -22,6 +22,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.concurrency import run_together
 from starmart.functions.measures import row_key
 from starmart.model import SELF_REFERENCE, SOURCE, SOURCE_ORDER
 from starmart.operators.hierarchy import cascade_rejection
@@ -192,17 +193,36 @@ def _cascade_hierarchy(df: DataFrame) -> DataFrame:
     return out.select(*SOURCE["src_personnel"].columns, *FLAG_COLUMNS)
 
 
+def _levels(tables) -> list[list[str]]:
+    """Tables grouped so that each group only references tables of earlier groups."""
+    done: set[str] = set()
+    pending = list(tables)
+    levels = []
+    while pending:
+        ready = [t for t in pending
+                 if all(fk.parent in done or fk.parent not in pending for fk in SOURCE[t].foreign_keys)]
+        levels.append(ready)
+        done.update(ready)
+        pending = [t for t in pending if t not in ready]
+    return levels
+
+
 def check_tables(raw: dict[str, DataFrame], tables=SOURCE_ORDER,
                  checked: dict[str, DataFrame] | None = None, stage=None) -> dict[str, DataFrame]:
     """Check ``tables`` (parents first) of ``raw``; parents already checked may be passed in
     ``checked``. ``stage(table, frame)`` may persist each checked frame and return its
-    replacement, so that children read their parents' status from storage."""
+    replacement, so that children read their parents' status from storage; tables that do not
+    depend on each other are staged concurrently."""
     checked = dict(checked or {})
-    for table in tables:
+
+    def one(table: str) -> DataFrame:
         df = _check_table(table, raw[table], checked)
         if table == SELF_REFERENCE[0]:
             df = _cascade_hierarchy(df)
-        checked[table] = stage(table, df) if stage else df
+        return stage(table, df) if stage else df
+
+    for level in _levels(tables):
+        checked.update(run_together({t: (lambda t=t: one(t)) for t in level}))
     return checked
 
 
@@ -233,14 +253,14 @@ def checked_source(spark: SparkSession, source_dir: str, as_of: str | None = Non
 
 def ingest(checked: CheckedSource, target_dir: str) -> dict[str, str]:
     """Write the valid source tables (without delivery times) and the quarantine."""
-    paths = {}
-    for table in SOURCE_ORDER:
-        path = f"{target_dir}/{table}"
-        checked.valid(table).write.mode("errorifexists").parquet(path)
-        paths[table] = path
-    q = f"{target_dir}/_quarantine"
-    checked.quarantine_rows().write.mode("errorifexists").parquet(q)
-    paths["_quarantine"] = q
+    paths = {table: f"{target_dir}/{table}" for table in SOURCE_ORDER}
+    paths["_quarantine"] = f"{target_dir}/_quarantine"
+    frames = {table: checked.valid(table) for table in SOURCE_ORDER}
+    frames["_quarantine"] = checked.quarantine_rows()
+    run_together({
+        name: (lambda name=name: frames[name].write.mode("errorifexists").parquet(paths[name]))
+        for name in frames
+    })
     checked.outputs = paths
     return paths
 

@@ -155,3 +155,38 @@ def current_order_lines(spark: SparkSession, source_dir: str, target_dir: str |
     settled.write.mode("overwrite").parquet(f"{root}/src_order_details")
     conflicts.write.mode("overwrite").parquet(f"{root}/conflicting_line_keys")
     return spark.read.parquet(f"{root}/src_order_details")
+
+
+# Columns that reports group by as stored text: (table, column).
+GROUPED_TEXT = (
+    ("src_customer", "country"), ("src_customer", "city"), ("src_customer", "company_name"),
+    ("src_supplier", "country"), ("src_supplier", "company_name"), ("src_product", "product"),
+    ("src_category", "category_name"), ("src_personnel", "last_name"),
+    ("src_shipper", "company_name"),
+)
+
+
+def text_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values of the grouped text columns of the valid source that differ only by letter case or
+    surrounding blanks, so that the name-grouped reports split one group into several.
+
+    One row per (table, column, folded value) with more than one stored variant: the sorted
+    variants and the number of valid rows holding any of them. A group keeps only its distinct
+    variants, folded map-side.
+    """
+    checked = checked_source(spark, source_dir)
+    parts = [
+        checked.valid(t).select(
+            F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias("value")
+        )
+        for t, c in GROUPED_TEXT
+    ]
+    values = _union(parts).where(F.col("value").isNotNull())
+    return (
+        values.groupBy("table_name", "column_name", F.lower(F.trim("value")).alias("folded"), "value")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("table_name", "column_name", "folded")
+        .agg(F.array_sort(F.collect_list("value")).alias("variants"),
+             F.sum("_n").cast("long").alias("rows"))
+        .where(F.size("variants") > 1)
+    )

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.concurrency import run_together
 from starmart.functions.measures import turnover
 from starmart.model import (
     DIMENSIONS, FACT_MEASURES, MONEY, MONEY_SUM, WAREHOUSE_FOREIGN_KEYS, WAREHOUSE_SCHEMAS,
@@ -190,13 +191,15 @@ def check_warehouse(tables: dict[str, DataFrame]) -> DataFrame:
     """Key, reference, null and range violations of the star schema.
 
     One row per (table_name, rule, row_id): repeated ids, facts whose surrogate matches no
-    member, null columns, and months or quarters out of range.
+    member, null columns, and months or quarters out of range. Each table is scanned once for
+    its row rules (a fact's references are left joins in that same pass, bounded dimensions
+    broadcast) and once more for id uniqueness, an aggregate over the id column alone.
     """
     parts = []
     for name in WAREHOUSE_TABLES:
         df = tables[name]
         parts.append(
-            df.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(
+            df.select("id").groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(
                 F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"),
                 F.col("id").alias("row_id"),
             )
@@ -204,23 +207,26 @@ def check_warehouse(tables: dict[str, DataFrame]) -> DataFrame:
         any_null = F.lit(False)
         for c in df.columns:
             any_null = any_null | F.col(c).isNull()
-        parts.append(df.where(any_null).select(
-            F.lit(name).alias("table_name"), F.lit("not_null").alias("rule"), F.col("id").alias("row_id")
-        ))
-    for fact, column, dim in WAREHOUSE_FOREIGN_KEYS:
-        ids = tables[dim].select(F.col("id").alias("_member"))
-        if DIMENSIONS[dim].bounded:
-            ids = F.broadcast(ids)
+        rules = [("not_null", any_null)]
+        scanned = df
+        missing = F.lit(False)
+        for i, (fact, column, dim) in enumerate(WAREHOUSE_FOREIGN_KEYS):
+            if fact != name:
+                continue
+            ids = tables[dim].select(F.col("id").alias(f"_m{i}"))
+            if DIMENSIONS[dim].bounded:
+                ids = F.broadcast(ids)
+            scanned = scanned.join(ids, F.col(column) == F.col(f"_m{i}"), "left")
+            missing = missing | (F.col(column).isNotNull() & F.col(f"_m{i}").isNull())
+        rules.append(("foreign_key", missing))
+        if name == "dim_time":
+            rules.append(("range", ~F.col("month").between(1, 12) | ~F.col("quarter").between(1, 4)))
+        broken = F.filter(F.array(*[F.when(c, F.lit(r)) for r, c in rules]), lambda x: x.isNotNull())
         parts.append(
-            tables[fact].where(F.col(column).isNotNull())
-            .join(ids, F.col(column) == F.col("_member"), "left_anti")
-            .select(F.lit(fact).alias("table_name"), F.lit("foreign_key").alias("rule"),
-                    F.col("id").alias("row_id"))
+            scanned.select(F.col("id").alias("row_id"), broken.alias("_rules"))
+            .where(F.size("_rules") > 0)
+            .select(F.lit(name).alias("table_name"), F.explode("_rules").alias("rule"), "row_id")
         )
-    t = tables["dim_time"]
-    parts.append(t.where(~F.col("month").between(1, 12) | ~F.col("quarter").between(1, 4)).select(
-        F.lit("dim_time").alias("table_name"), F.lit("range").alias("rule"), F.col("id").alias("row_id")
-    ))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -250,7 +256,8 @@ class Warehouse:
         return self.store.read(name)
 
     def tables(self) -> dict[str, DataFrame]:
-        return {t: self.table(t) for t in WAREHOUSE_TABLES}
+        parts = self.store.parts()
+        return {t: self.store.read_parts(t, parts[t]) for t in WAREHOUSE_TABLES}
 
     def summary(self) -> DataFrame:
         return summarize(self.tables())
@@ -276,16 +283,19 @@ def full_refresh(checked: CheckedSource, store: TableStore, mode: str = "truncat
     together once they are written and checked."""
     lines = extract_order_lines(valid_frames(checked))
     numbered, dims = build_dimensions(lines)
-    parts = {name: [store.write_part(name, df)] for name, df in dims.items()}
+    parts = run_together({name: (lambda df=df, name=name: [store.write_part(name, df)])
+                          for name, df in dims.items()})
     written = {name: store.read_parts(name, p) for name, p in parts.items()}
 
     resolved = resolve_member_keys(
         numbered.withColumn("product_key", F.col("id")), written
     )
     facts = turnover_facts(resolved, mode)
-    parts["fact_turnover"] = [store.write_part("fact_turnover", _cluster(facts))]
-    freight = number_freight(freight_candidates(resolved))
-    parts["fact_freight_cost"] = [store.write_part("fact_freight_cost", _cluster(freight))]
+    parts.update(run_together({
+        "fact_turnover": lambda: [store.write_part("fact_turnover", _cluster(facts))],
+        "fact_freight_cost": lambda: [store.write_part(
+            "fact_freight_cost", _cluster(number_freight(freight_candidates(resolved))))],
+    }))
     _publish_checked(store, parts, replace=True)
     return Warehouse(store)
 

@@ -22,6 +22,7 @@ JOBS = {
     "scan_source": source_checks.scan_source,
     "upsert_current_rows": source_checks.upsert_current_rows,
     "current_order_lines": source_checks.current_order_lines,
+    "text_variants": source_checks.text_variants,
 }
 
 
