@@ -102,17 +102,19 @@ def build_dimensions(lines: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]
     Returns the numbered lines (their ``id`` is the product member's and the turnover fact's)
     and the dimension frames.
     """
-    numbered = assign_surrogate_keys(lines, MEMBER_ORDER["dim_product"])
-    dims = {"dim_product": product_members(numbered, "id")}
     members = {
         "dim_customer": customer_members(lines),
         "dim_personnel": personnel_members(lines),
         "dim_shipper": shipper_members(lines),
         "dim_time": time_members(lines),
     }
+    tasks = {"_lines": lambda: assign_surrogate_keys(lines, MEMBER_ORDER["dim_product"])}
     for name, df in members.items():
-        dims[name] = assign_surrogate_keys(df, MEMBER_ORDER[name], bounded=DIMENSIONS[name].bounded)
-    return numbered, dims
+        tasks[name] = (lambda df=df, name=name: assign_surrogate_keys(
+            df, MEMBER_ORDER[name], bounded=DIMENSIONS[name].bounded))
+    dims = run_together(tasks)
+    numbered = dims.pop("_lines")
+    return numbered, {"dim_product": product_members(numbered, "id"), **dims}
 
 
 # ---------------------------------------------------------------------------------------------

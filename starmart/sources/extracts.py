@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.concurrency import run_together
 from starmart.model import SOURCE, SOURCE_ORDER, TableSpec
 
 
@@ -64,11 +65,12 @@ def read_extract(
 def read_extracts(
     spark: SparkSession, source_dir: str, as_of: str | None = None
 ) -> dict[str, DataFrame]:
-    """All eight extracts; every layout is checked before any frame is returned."""
-    frames = {}
-    for table in SOURCE_ORDER:
-        frames[table] = read_extract(spark, source_dir, table, as_of=as_of)
-    return frames
+    """All eight extracts; every layout is checked (concurrently, from the file footers) before
+    any frame is returned."""
+    return run_together({
+        table: (lambda table=table: read_extract(spark, source_dir, table, as_of=as_of))
+        for table in SOURCE_ORDER
+    })
 
 
 def scan_source(spark: SparkSession, source_dir: str, table: str = "src_order") -> DataFrame:
