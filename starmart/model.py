@@ -41,7 +41,7 @@ class TableSpec:
     foreign_keys: tuple[ForeignKey, ...] = ()
     # Tables whose extracts deliver versions of a row; the newest delivery per key is current.
     versioned: bool = False
-    # Fixed-size reference tables: small by contract, safe to broadcast.
+    # Fixed-size reference tables: their keys can be numbered in one task.
     bounded: bool = False
     defaults: dict = field(default_factory=dict)
 

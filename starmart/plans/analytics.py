@@ -34,7 +34,7 @@ def _valid(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 def _monthly(t: Tables, *by: str) -> DataFrame:
     """Turnover per (by..., time_id) summed on the fact side, then labelled with its month."""
-    months = F.broadcast(t["dim_time"].select(F.col("id").alias("time_id"), "year", "quarter", "month"))
+    months = t["dim_time"].select(F.col("id").alias("time_id"), "year", "quarter", "month")
     if by:
         star = turnover_star(t, time=False)
         grouped = star.groupBy(*by, "time_id")
@@ -77,7 +77,7 @@ def turnover_by_year_quarter_month(spark: SparkSession, source_dir: str) -> Data
 def freight_by_ship_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Freight cost and number of orders per calendar month of shipping."""
     t = _wh(spark, source_dir)
-    months = F.broadcast(t["dim_time"].select(F.col("id").alias("time_id"), "year", "month"))
+    months = t["dim_time"].select(F.col("id").alias("time_id"), "year", "month")
     return (
         t["fact_freight_cost"].groupBy("time_id")
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("freight_cost").alias("total_cost"))
@@ -132,13 +132,13 @@ def country_turnover_share(spark: SparkSession, source_dir: str) -> DataFrame:
 def employee_rank_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Employees ranked by turnover within each order year; ties share a rank."""
     t = _wh(spark, source_dir)
-    months = F.broadcast(t["dim_time"].select(F.col("id").alias("time_id"), "year"))
+    months = t["dim_time"].select(F.col("id").alias("time_id"), "year")
     per = (
         t["fact_turnover"].groupBy("personnel_id", "time_id").agg(F.sum("turnover").alias("s"))
         .join(months, "time_id")
-        .join(F.broadcast(t["dim_personnel"].select(
+        .join(t["dim_personnel"].select(
             F.col("id").alias("personnel_id"), F.col("personnel_id").alias("source_id"), "last_name"
-        )), "personnel_id")
+        ), "personnel_id")
         .groupBy("year", "source_id", "last_name")
         .agg(F.sum("s").cast(MONEY_SUM).alias("total_turnover"))
     )
@@ -247,7 +247,7 @@ def unordered_products(spark: SparkSession, source_dir: str) -> DataFrame:
     valid = _valid(spark, source_dir)
     return (
         valid["src_product"].join(valid["src_order_details"].select("product_id"), "product_id", "left_anti")
-        .join(F.broadcast(valid["src_category"].select("category_id", "category_name")), "category_id")
+        .join(valid["src_category"].select("category_id", "category_name"), "category_id")
         .select("product_id", "product", "category_name", "discontinued")
     )
 
@@ -277,8 +277,8 @@ def late_shipments_by_shipper(spark: SparkSession, source_dir: str) -> DataFrame
             F.count(F.lit(1)).alias("orders"), F.count_if(late).alias("late_orders"),
             F.avg(F.when(late, delay)).alias("mean_days_late"),
         )
-        .join(F.broadcast(valid["src_shipper"].select(
-            "shipper_id", F.col("company_name").alias("shipper_name"))), "shipper_id")
+        .join(valid["src_shipper"].select(
+            "shipper_id", F.col("company_name").alias("shipper_name")), "shipper_id")
         .select("shipper_id", "shipper_name", F.col("orders").cast("long"),
                 F.col("late_orders").cast("long"),
                 (F.col("late_orders") / F.col("orders")).cast("double").alias("late_share"),
@@ -357,8 +357,8 @@ def team_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _wh(spark, source_dir)
     own = (
         t["fact_turnover"].groupBy("personnel_id").agg(F.sum("turnover").alias("s"))
-        .join(F.broadcast(t["dim_personnel"].select(
-            F.col("id").alias("personnel_id"), F.col("personnel_id").alias("source_id"))), "personnel_id")
+        .join(t["dim_personnel"].select(
+            F.col("id").alias("personnel_id"), F.col("personnel_id").alias("source_id")), "personnel_id")
         .groupBy("source_id").agg(F.sum("s").alias("own"))
         .withColumnRenamed("source_id", "personnel_id")
     )

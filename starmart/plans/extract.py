@@ -26,7 +26,7 @@ def extract_order_lines(valid: dict[str, DataFrame]) -> DataFrame:
     """One row per valid line with its order, customer, employee, shipper, product, category
     and supplier. City and country are the customer's and the supplier's, never the ship-to
     address of the order."""
-    category = F.broadcast(valid["src_category"].select("category_id", "category_name"))
+    category = valid["src_category"].select("category_id", "category_name")
     supplier = valid["src_supplier"].select(
         "supplier_id",
         F.col("company_name").alias("supplier_name"),
@@ -44,8 +44,8 @@ def extract_order_lines(valid: dict[str, DataFrame]) -> DataFrame:
         F.col("city").alias("customer_city"),
         F.col("country").alias("customer_country"),
     )
-    personnel = F.broadcast(valid["src_personnel"].select("personnel_id", "first_name", "last_name"))
-    shipper = F.broadcast(
+    personnel = valid["src_personnel"].select("personnel_id", "first_name", "last_name")
+    shipper = (
         valid["src_shipper"].select("shipper_id", F.col("company_name").alias("shipper_name"))
     )
     orders = (

@@ -245,7 +245,7 @@ _CACHE: dict[tuple, CheckedSource] = {}
 
 def checked_source(spark: SparkSession, source_dir: str, as_of: str | None = None) -> CheckedSource:
     """``check_source`` once per session, source folder and cutoff."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), as_of)
+    key = spark.sparkContext.applicationId, source_dir.rstrip("/"), as_of
     if key not in _CACHE:
         _CACHE[key] = check_source(spark, source_dir, as_of=as_of)
     return _CACHE[key]

@@ -1,9 +1,9 @@
 """Business reports over the loaded star schema.
 
-Reports join facts to dimensions by surrogate key only. The bounded dimensions (months,
-employees, shippers) are broadcast; the product dimension has one row per order line and is
-joined by shuffle like a second fact table; the customer dimension grows with the data and is
-joined by shuffle too, with adaptive execution splitting a hot customer. Names, months and
+Reports join facts to dimensions by surrogate key only. Spark broadcasts the dimensions whose
+measured size is small (months, employees, shippers); the product dimension has one row per
+order line and is joined by shuffle like a second fact table; the customer dimension grows
+with the data and is joined by shuffle too, with adaptive execution splitting a hot customer. Names, months and
 countries are grouped as stored, so namesakes merge and months pool across years.
 
 Each report exists twice: as a function of warehouse tables, and as a job of
@@ -24,7 +24,7 @@ Tables = dict[str, DataFrame]
 
 
 def _months(t: Tables) -> DataFrame:
-    return F.broadcast(t["dim_time"].select(
+    return (t["dim_time"].select(
         F.col("id").alias("_time_id"), "year", "quarter", "month"
     ))
 
@@ -52,14 +52,14 @@ def turnover_star(t: Tables, product: bool = True, customer: bool = False,
         ).drop("_cid")
     if personnel:
         df = df.join(
-            F.broadcast(t["dim_personnel"].select(
+            (t["dim_personnel"].select(
                 F.col("id").alias("_eid"), F.col("personnel_id").alias("employee_id"), "last_name"
             )),
             F.col("personnel_id") == F.col("_eid"),
         ).drop("_eid")
     if shipper:
         df = df.join(
-            F.broadcast(t["dim_shipper"].select(F.col("id").alias("_sid"), F.col("name").alias("shipper_name"))),
+            (t["dim_shipper"].select(F.col("id").alias("_sid"), F.col("name").alias("shipper_name"))),
             F.col("shipper_id") == F.col("_sid"),
         ).drop("_sid")
     return df
@@ -69,7 +69,7 @@ def turnover_star(t: Tables, product: bool = True, customer: bool = False,
 
 def top_products_in_month_of(t: Tables, month: int = 12, k: int = 5) -> DataFrame:
     """The k product names with the most units ordered in ``month`` of any year."""
-    in_month = F.broadcast(
+    in_month = (
         t["dim_time"].where(F.col("month") == month).select(F.col("id").alias("_time_id"))
     )
     facts = t["fact_turnover"].join(in_month, F.col("time_id") == F.col("_time_id"))
@@ -117,7 +117,7 @@ def freight_rollup_of(t: Tables) -> DataFrame:
     df = (
         t["fact_freight_cost"]
         .join(
-            F.broadcast(t["dim_shipper"].select(F.col("id").alias("_sid"), F.col("name").alias("shipper_name"))),
+            (t["dim_shipper"].select(F.col("id").alias("_sid"), F.col("name").alias("shipper_name"))),
             F.col("shipper_id") == F.col("_sid"),
         )
         .join(
@@ -158,9 +158,9 @@ def category_max_as_written_of(t: Tables) -> DataFrame:
     per_product = t["dim_product"].groupBy("product_id", "category").agg(
         F.sum("quantity").alias("_units")
     )
-    employees = F.broadcast(t["dim_personnel"].select(
+    employees = t["dim_personnel"].select(
         F.col("personnel_id").alias("_source_employee"), "last_name"
-    ))
+    )
     quant = (
         t["fact_turnover"].select(F.col("product_id").alias("_fp"), F.col("personnel_id").alias("_fe"))
         .join(per_product, F.col("_fp") == F.col("product_id"))

@@ -4,8 +4,9 @@ The full refresh numbers the order lines once, in ``(order_id, product_id)`` ord
 projects both the line-grain product dimension and the turnover fact from that one numbered
 frame, so the two largest tables share their ids without a join. The smaller dimensions are
 distinct projections of the same lines. Facts look up their surrogate keys with one equi-join
-per dimension role; the bounded dimensions (employees, shippers, months) are broadcast, the
-customer dimension is joined by shuffle.
+per dimension role. No join carries a broadcast hint: Spark broadcasts a dimension only when
+its measured size is below the threshold (employees, shippers and months always are) and
+joins the others by shuffle.
 
 Every table is written as an invisible part first, integrity is checked on the written parts,
 and only then are all seven published together (see ``sources.store``). The incremental load
@@ -124,27 +125,27 @@ def build_dimensions(lines: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]
 def resolve_member_keys(lines: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Add customer, employee, shipper, order-month and ship-month surrogate keys to lines.
 
-    Members match on every attribute, as get-or-create lookups do. The bounded dimensions are
-    broadcast; the customer dimension grows with the data and is joined by shuffle.
+    Members match on every attribute, as get-or-create lookups do. Spark decides per join from
+    the measured sizes whether a dimension is broadcast.
     """
     cust = dims["dim_customer"].select(
         F.col("id").alias("customer_key"), "customer_id",
         F.col("name").alias("customer_name"), F.col("city").alias("customer_city"),
         F.col("country").alias("customer_country"),
     )
-    pers = F.broadcast(dims["dim_personnel"].select(
+    pers = dims["dim_personnel"].select(
         F.col("id").alias("personnel_key"), "personnel_id", "last_name", "first_name"
-    ))
-    ship = F.broadcast(dims["dim_shipper"].select(
+    )
+    ship = dims["dim_shipper"].select(
         F.col("id").alias("shipper_key"), "shipper_id", F.col("name").alias("shipper_name")
-    ))
+    )
     months = dims["dim_time"]
-    order_month = F.broadcast(months.select(
+    order_month = months.select(
         F.col("id").alias("order_time_key"), F.col("year").alias("_oy"), F.col("month").alias("_om")
-    ))
-    ship_month = F.broadcast(months.select(
+    )
+    ship_month = months.select(
         F.col("id").alias("ship_time_key"), F.col("year").alias("_sy"), F.col("month").alias("_sm")
-    ))
+    )
     return (
         lines.withColumn("_oy", F.year("order_date")).withColumn("_om", F.month("order_date"))
         .withColumn("_sy", F.year("shipped_date")).withColumn("_sm", F.month("shipped_date"))
@@ -194,8 +195,8 @@ def check_warehouse(tables: dict[str, DataFrame]) -> DataFrame:
 
     One row per (table_name, rule, row_id): repeated ids, facts whose surrogate matches no
     member, null columns, and months or quarters out of range. Each table is scanned once for
-    its row rules (a fact's references are left joins in that same pass, bounded dimensions
-    broadcast) and once more for id uniqueness, an aggregate over the id column alone.
+    its row rules (a fact's references are left joins in that same pass) and once more for id
+    uniqueness, an aggregate over the id column alone.
     """
     parts = []
     for name in WAREHOUSE_TABLES:
@@ -216,8 +217,6 @@ def check_warehouse(tables: dict[str, DataFrame]) -> DataFrame:
             if fact != name:
                 continue
             ids = tables[dim].select(F.col("id").alias(f"_m{i}"))
-            if DIMENSIONS[dim].bounded:
-                ids = F.broadcast(ids)
             scanned = scanned.join(ids, F.col(column) == F.col(f"_m{i}"), "left")
             missing = missing | (F.col(column).isNotNull() & F.col(f"_m{i}").isNull())
         rules.append(("foreign_key", missing))
@@ -396,7 +395,7 @@ _WAREHOUSES: dict[tuple, Warehouse] = {}
 
 def loaded_warehouse(spark: SparkSession, source_dir: str, mode: str = "truncate") -> Warehouse:
     """The warehouse of a full refresh from ``source_dir``, loaded once per session."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), mode)
+    key = spark.sparkContext.applicationId, source_dir.rstrip("/"), mode
     if key not in _WAREHOUSES:
         store = warehouse_store(spark, new_workspace(spark, "warehouse"))
         _WAREHOUSES[key] = full_refresh(checked_source(spark, source_dir), store, mode)

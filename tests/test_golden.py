@@ -31,50 +31,59 @@ def _fill(table: str, given: dict) -> tuple:
     return tuple(row)
 
 
-@pytest.fixture(scope="module")
-def golden(spark):
-    # Made-up source rows for the test: two suppliers sharing a name, a self-supervising
-    # employee, an order without lines, a 100% discount and a second December.
-    rows = {
-        "src_supplier": [dict(supplier_id=1, company_name="Acme", city="Lyon", country="France"),
-                         dict(supplier_id=2, company_name="Acme", city="Bonn", country="Germany")],
-        "src_category": [dict(category_id=1, category_name="toys"), dict(category_id=2, category_name="tools"),
-                         dict(category_id=3, category_name="foods")],
-        "src_product": [dict(product_id=1, supplier_id=1, category_id=1, product="kite"),
-                        dict(product_id=2, supplier_id=2, category_id=1, product="ball"),
-                        dict(product_id=3, supplier_id=1, category_id=2, product="hammer"),
-                        dict(product_id=4, supplier_id=2, category_id=3, product="rice")],
-        "src_customer": [dict(customer_id=10, company_name="Nord", city="Köln", country="Germany"),
-                         dict(customer_id=20, company_name="Nord", city="Évora", country="Portugal"),
-                         dict(customer_id=30, company_name="OHara", city="Cork", country="Ireland")],
-        "src_personnel": [dict(personnel_id=7, last_name="Adler", first_name="Kim"),
-                          dict(personnel_id=8, last_name="Zeller", first_name="Sam", supervisor_id=8)],
-        "src_shipper": [dict(shipper_id=1, company_name="fast"), dict(shipper_id=2, company_name="slow")],
-        "src_order": [
-            dict(order_id=100, customer_id=10, personnel_id=7, shipper_id=1, order_date=D(2021, 12, 5),
-                 required_date=D(2022, 1, 4), shipped_date=D(2022, 1, 3), freight_cost=10),
-            dict(order_id=101, customer_id=20, personnel_id=8, shipper_id=1, order_date=D(2022, 12, 31),
-                 required_date=D(2023, 1, 30), shipped_date=D(2022, 12, 31), freight_cost=20),
-            dict(order_id=102, customer_id=10, personnel_id=8, shipper_id=2, order_date=D(2022, 3, 31),
-                 required_date=D(2022, 4, 30), shipped_date=D(2022, 4, 1), freight_cost=0),
-            dict(order_id=103, customer_id=30, personnel_id=7, shipper_id=2, order_date=D(2022, 6, 1),
-                 required_date=D(2022, 7, 1), shipped_date=D(2022, 6, 2), freight_cost=99),
-        ],
-        "src_order_details": [
-            dict(order_id=100, product_id=1, price_per_unit=10, quantity=2, discount=0),
-            dict(order_id=100, product_id=3, price_per_unit=50, quantity=3, discount=7),
-            dict(order_id=101, product_id=1, price_per_unit=10, quantity=3, discount=25),
-            dict(order_id=101, product_id=2, price_per_unit=4, quantity=5, discount=100),
-            dict(order_id=102, product_id=3, price_per_unit=40, quantity=3, discount=99),
-        ],
-    }
+# Made-up source rows for the tests: two suppliers sharing a name, a self-supervising
+# employee, an order without lines, a 100% discount and a second December.
+GOLDEN_ROWS = {
+    "src_supplier": [dict(supplier_id=1, company_name="Acme", city="Lyon", country="France"),
+                     dict(supplier_id=2, company_name="Acme", city="Bonn", country="Germany")],
+    "src_category": [dict(category_id=1, category_name="toys"), dict(category_id=2, category_name="tools"),
+                     dict(category_id=3, category_name="foods")],
+    "src_product": [dict(product_id=1, supplier_id=1, category_id=1, product="kite"),
+                    dict(product_id=2, supplier_id=2, category_id=1, product="ball"),
+                    dict(product_id=3, supplier_id=1, category_id=2, product="hammer"),
+                    dict(product_id=4, supplier_id=2, category_id=3, product="rice")],
+    "src_customer": [dict(customer_id=10, company_name="Nord", city="Köln", country="Germany"),
+                     dict(customer_id=20, company_name="Nord", city="Évora", country="Portugal"),
+                     dict(customer_id=30, company_name="OHara", city="Cork", country="Ireland")],
+    "src_personnel": [dict(personnel_id=7, last_name="Adler", first_name="Kim"),
+                      dict(personnel_id=8, last_name="Zeller", first_name="Sam", supervisor_id=8)],
+    "src_shipper": [dict(shipper_id=1, company_name="fast"), dict(shipper_id=2, company_name="slow")],
+    "src_order": [
+        dict(order_id=100, customer_id=10, personnel_id=7, shipper_id=1, order_date=D(2021, 12, 5),
+             required_date=D(2022, 1, 4), shipped_date=D(2022, 1, 3), freight_cost=10),
+        dict(order_id=101, customer_id=20, personnel_id=8, shipper_id=1, order_date=D(2022, 12, 31),
+             required_date=D(2023, 1, 30), shipped_date=D(2022, 12, 31), freight_cost=20),
+        dict(order_id=102, customer_id=10, personnel_id=8, shipper_id=2, order_date=D(2022, 3, 31),
+             required_date=D(2022, 4, 30), shipped_date=D(2022, 4, 1), freight_cost=0),
+        dict(order_id=103, customer_id=30, personnel_id=7, shipper_id=2, order_date=D(2022, 6, 1),
+             required_date=D(2022, 7, 1), shipped_date=D(2022, 6, 2), freight_cost=99),
+    ],
+    "src_order_details": [
+        dict(order_id=100, product_id=1, price_per_unit=10, quantity=2, discount=0),
+        dict(order_id=100, product_id=3, price_per_unit=50, quantity=3, discount=7),
+        dict(order_id=101, product_id=1, price_per_unit=10, quantity=3, discount=25),
+        dict(order_id=101, product_id=2, price_per_unit=4, quantity=5, discount=100),
+        dict(order_id=102, product_id=3, price_per_unit=40, quantity=3, discount=99),
+    ],
+}
+
+
+def write_source(spark, rows: dict, drop: dict | None = None) -> str:
+    """Write ``rows`` as a folder of extracts; ``drop`` removes columns from a table."""
     folder = tempfile.mkdtemp(prefix="golden-")
     for table, given in rows.items():
-        spark.createDataFrame([_fill(table, g) for g in given], SOURCE[table].schema) \
-            .write.parquet(f"{folder}/{table}.parquet")
+        df = spark.createDataFrame([_fill(table, g) for g in given], SOURCE[table].schema)
+        for column in (drop or {}).get(table, []):
+            df = df.drop(column)
+        df.write.parquet(f"{folder}/{table}.parquet")
     return folder
 
 
+@pytest.fixture(scope="module")
+def golden(spark):
+    return write_source(spark, GOLDEN_ROWS)
+
+
 def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
