@@ -324,22 +324,51 @@ def late_arriving_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def top_pairs(baskets: DataFrame, k: int) -> DataFrame:
+    """The k product pairs on the most baskets, exactly, as (product_a, product_b, orders).
+
+    A pair on n baskets needs both products on at least n baskets. So only products reaching a
+    threshold t are paired within a basket, and once at least k pairs reach t those are the
+    top k. The threshold starts at the basket count of the m-th most frequent product (m
+    products give the first m(m-1)/2 >= k pairs) and drops to the k-th best pair count seen,
+    or halves, until k pairs reach it; t = 1 pairs every product. A basket holding many rarely
+    bought products therefore never has all of its pairs enumerated unless the answer needs it.
+    """
+    per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).persist()
+    m = 2
+    while m * (m - 1) // 2 < k:
+        m += 1
+    ranked = per_product.orderBy(F.desc("_n")).limit(m).collect()
+    threshold = ranked[-1]["_n"] if ranked else 1
+    order = [F.desc("orders"), F.asc("product_a"), F.asc("product_b")]
+    while True:
+        frequent = per_product.where(F.col("_n") >= threshold).select("product_id")
+        kept = baskets.join(frequent, "product_id", "left_semi")
+        a = kept.select("order_id", F.col("product_id").alias("product_a"))
+        b = kept.select("order_id", F.col("product_id").alias("product_b"))
+        pairs = (
+            a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).cast("long").alias("orders"))
+        )
+        best = pairs.orderBy(*order).limit(k).persist()
+        found = best.collect()
+        if threshold <= 1 or (len(found) == k and found[-1]["orders"] >= threshold):
+            per_product.unpersist()
+            return best
+        best.unpersist()
+        kth = found[-1]["orders"] if len(found) == k else 0
+        threshold = max(1, min(threshold - 1, kth) if kth else threshold // 2)
+
+
 def product_pairs_in_orders(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
     """The k product pairs found together on the most orders, with their support."""
-    lines = _valid(spark, source_dir)["src_order_details"].select("order_id", "product_id").distinct()
-    a = lines.select("order_id", F.col("product_id").alias("product_a"))
-    b = lines.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = (
-        a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).cast("long").alias("orders"))
-    )
-    baskets = lines.select("order_id").distinct().count()
+    baskets = _valid(spark, source_dir)["src_order_details"].select("order_id", "product_id").distinct()
+    total = baskets.select("order_id").distinct().count()
     order = [F.desc("orders"), F.asc("product_a"), F.asc("product_b")]
-    top = pairs.orderBy(*order).limit(k)
-    return top.select(
+    return top_pairs(baskets, k).select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "product_a", "product_b", "orders",
-        (F.col("orders").cast("double") / F.lit(float(baskets))).alias("support"),
+        (F.col("orders").cast("double") / F.lit(float(total))).alias("support"),
     )
 
 

@@ -96,3 +96,23 @@ def test_team_turnover_brute_force(spark, request, folder):
     got = {r.personnel_id: (r.own_turnover, r.team_size, r.team_turnover)
            for r in analytics.team_turnover(spark, source).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("k", [1, 5, 40])
+def test_top_pairs_equals_brute_force_with_a_huge_basket(spark, k):
+    from itertools import combinations
+
+    # Made-up baskets: order 1 holds 60 products bought nowhere else, the others are small.
+    rows = [(1, p) for p in range(1000, 1060)]
+    small = {o: [(o * 7 + j * 3) % 13 for j in range(1 + o % 5)] for o in range(2, 200)}
+    rows += [(o, p) for o, ps in small.items() for p in set(ps)]
+    baskets = spark.createDataFrame(rows, "order_id long, product_id long")
+    counts = {}
+    for o in {r[0] for r in rows}:
+        ps = sorted({p for oo, p in rows if oo == o})
+        for a, b in combinations(ps, 2):
+            counts[(a, b)] = counts.get((a, b), 0) + 1
+    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
+    got = analytics.top_pairs(baskets, k).collect()
+    assert [((r.product_a, r.product_b), r.orders) for r in
+            sorted(got, key=lambda r: (-r.orders, r.product_a, r.product_b))] == want
