@@ -85,8 +85,3 @@ def self_reference_breaks(personnel: DataFrame, id_col: str = "personnel_id",
         .join(ids, F.col(parent_col) == F.col("_id"), "left_anti")
         .select(F.col(id_col).alias("personnel_id"), F.col(parent_col).alias("supervisor_id"))
     )
-
-
-def key_status(checked: DataFrame, key: str) -> DataFrame:
-    """Per key of a checked parent table: whether all of its current rows are valid."""
-    return checked.groupBy(key).agg(F.bool_and("_valid").alias("_ok"))

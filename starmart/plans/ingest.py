@@ -35,7 +35,8 @@ FLAG_COLUMNS = ("conflict", "_nulls", "_ranges", "_dates", "_missing", "_self",
                 "_parent_bad", "_valid")
 
 
-def _rules(spec_name: str) -> F.Column:
+def _rules() -> F.Column:
+    """Names of the rules a checked row breaks, from its flag columns."""
     pairs = [
         ("not_null", F.size("_nulls") > 0),
         ("primary_key", F.col("conflict")),
@@ -168,7 +169,7 @@ def _check_table(table: str, raw: DataFrame, checked: dict[str, DataFrame]) -> D
     else:
         df = df.withColumn("_self", F.lit(False))
 
-    df = df.withColumn("_rules", _rules(table))
+    df = df.withColumn("_rules", _rules())
     df = df.withColumn("_valid", (F.size("_rules") == 0) & ~F.col("_parent_bad"))
     return df.select(*spec.columns, *FLAG_COLUMNS)
 

@@ -190,3 +190,40 @@ def text_variants(spark: SparkSession, source_dir: str) -> DataFrame:
              F.sum("_n").cast("long").alias("rows"))
         .where(F.size("variants") > 1)
     )
+
+
+DELIVERED_TABLES = ("src_customer", "src_order", "src_order_details")
+
+
+def delivery_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per extract with delivery times and per month of delivery: rows delivered, exact copies
+    among them, keys delivered for the first time, and keys delivered again after an earlier
+    month.
+
+    Rows are folded to distinct rows with their copy counts first (a map-side partial
+    aggregate), then to one row per key and month, so a hot key or a burst of copies never
+    concentrates in one task.
+    """
+    parts = []
+    for table in DELIVERED_TABLES:
+        spec = SOURCE[table]
+        df = read_extract(spark, source_dir, table)
+        month = (F.year("ingested_at") * 100 + F.month("ingested_at")).alias("_ym")
+        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")).select(
+            *spec.key, month, "_copies")
+        per_key = per_row.groupBy(*spec.key, "_ym").agg(
+            F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+        first = per_key.groupBy(*spec.key).agg(F.min("_ym").alias("_first"))
+        parts.append(
+            per_key.join(first, list(spec.key))
+            .groupBy("_ym").agg(
+                F.sum("_rows").cast("long").alias("rows"),
+                F.sum(F.col("_rows") - F.col("_distinct")).cast("long").alias("copies"),
+                F.count_if(F.col("_ym") == F.col("_first")).cast("long").alias("new_keys"),
+                F.count_if(F.col("_ym") > F.col("_first")).cast("long").alias("redelivered_keys"),
+            )
+            .select(F.lit(table).alias("table_name"), (F.col("_ym") / 100).cast("int").alias("year"),
+                    (F.col("_ym") % 100).cast("int").alias("month"),
+                    "rows", "copies", "new_keys", "redelivered_keys")
+        )
+    return _union(parts)

@@ -29,7 +29,7 @@ from starmart.model import (
 from starmart.operators.keys import assign_surrogate_keys, max_id, merge_dimension
 from starmart.plans.extract import extract_order_lines
 from starmart.plans.ingest import CheckedSource, checked_source
-from starmart.session import new_workspace
+from starmart.session import ensure_checkpoint_dir, new_workspace
 from starmart.sources.store import TableStore
 
 FACT_PARTITIONING = {"fact_turnover": "time_id", "fact_freight_cost": "time_id"}
@@ -373,8 +373,7 @@ def load_incremental(checked: CheckedSource, store: TableStore, mode: str = "tru
 
 
 def _stage(spark: SparkSession, df: DataFrame) -> DataFrame:
-    from starmart.session import ensure_checkpoint_dir
-
+    """Cut the lineage of the incoming lines before several jobs read them."""
     ensure_checkpoint_dir(spark)
     return df.checkpoint(eager=True)
 

@@ -23,6 +23,7 @@ JOBS = {
     "upsert_current_rows": source_checks.upsert_current_rows,
     "current_order_lines": source_checks.current_order_lines,
     "text_variants": source_checks.text_variants,
+    "delivery_summary": source_checks.delivery_summary,
 }
 
 
