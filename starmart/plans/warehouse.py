@@ -318,7 +318,7 @@ def load_incremental(checked: CheckedSource, store: TableStore, mode: str = "tru
     adds nothing. All new rows are staged before anything is published, and they become
     visible together.
     """
-    stored = {t: store.read(t) for t in WAREHOUSE_TABLES}
+    stored = Warehouse(store).tables()
     lines = extract_order_lines(valid_frames(checked))
     if skip_loaded:
         lines = lines.join(
