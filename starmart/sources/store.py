@@ -34,17 +34,30 @@ MANIFEST_SCHEMA = T.StructType([
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType],
-                 partitioning: dict[str, str] | None = None):
+                 partitioning: dict[str, str] | None = None, sole_writer: bool = False):
+        """``sole_writer``: this object is the only writer of the store (a streaming job's own
+        state), so the newest manifest row is kept in memory after each read or publish instead
+        of being read back from storage every time."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = schemas
         self.partitioning = partitioning or {}
+        self.sole_writer = sole_writer
+        self._known: tuple[int, dict[str, list[str]], dict] | None = None
 
     # -- manifest -------------------------------------------------------------------------
     def _manifest_path(self) -> str:
         return f"{self.root}/_manifest"
 
     def _latest(self) -> tuple[int, dict[str, list[str]], dict]:
+        if self.sole_writer and self._known is not None:
+            return self._known
+        latest = self._read_latest()
+        if self.sole_writer:
+            self._known = latest
+        return latest
+
+    def _read_latest(self) -> tuple[int, dict[str, list[str]], dict]:
         try:
             rows = (
                 self.spark.read.schema(MANIFEST_SCHEMA).json(self._manifest_path())
@@ -85,6 +98,8 @@ class TableStore:
         self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(
             self._manifest_path()
         )
+        if self.sole_writer:
+            self._known = (version + 1, tables, json.loads(row[0][3]))
         return version + 1
 
     # -- data -----------------------------------------------------------------------------
