@@ -101,20 +101,21 @@ def build_dimensions(lines: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]
     """Number the lines and build all five dimensions of a full refresh, ids from 1.
 
     Returns the numbered lines (their ``id`` is the product member's and the turnover fact's)
-    and the dimension frames.
+    and the dimension frames. The numbered lines are checkpointed by the numbering, and every
+    other dimension is read from them, so the line extract's joins run once.
     """
+    numbered = assign_surrogate_keys(lines, MEMBER_ORDER["dim_product"])
     members = {
-        "dim_customer": customer_members(lines),
-        "dim_personnel": personnel_members(lines),
-        "dim_shipper": shipper_members(lines),
-        "dim_time": time_members(lines),
+        "dim_customer": customer_members(numbered),
+        "dim_personnel": personnel_members(numbered),
+        "dim_shipper": shipper_members(numbered),
+        "dim_time": time_members(numbered),
     }
-    tasks = {"_lines": lambda: assign_surrogate_keys(lines, MEMBER_ORDER["dim_product"])}
-    for name, df in members.items():
-        tasks[name] = (lambda df=df, name=name: assign_surrogate_keys(
+    dims = run_together({
+        name: (lambda df=df, name=name: assign_surrogate_keys(
             df, MEMBER_ORDER[name], bounded=DIMENSIONS[name].bounded))
-    dims = run_together(tasks)
-    numbered = dims.pop("_lines")
+        for name, df in members.items()
+    })
     return numbered, {"dim_product": product_members(numbered, "id"), **dims}
 
 
