@@ -1,0 +1 @@
+"""Column expressions shared by the jobs: row keys, integer division and turnover."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over folders of extract deliveries."""
