@@ -148,3 +148,32 @@ class TableStore:
 
     def truncate(self, tables: list[str]) -> None:
         self.publish({t: [] for t in tables}, replace=True)
+
+    def unpublished_parts(self) -> list[tuple[str, str]]:
+        """(table, part) of every part folder that no manifest version ever named: the output
+        of writers that stopped before publishing. Readers never see these parts; they are
+        listed, not deleted."""
+        try:
+            files = (
+                self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                .load(f"{self.root}/data").select("path")
+            )
+            on_disk = {
+                (r.table, r.part) for r in files.select(
+                    F.regexp_extract("path", r"/data/([^/]+)/(part-[0-9a-f]+)/", 1).alias("table"),
+                    F.regexp_extract("path", r"/data/([^/]+)/(part-[0-9a-f]+)/", 2).alias("part"),
+                ).where(F.col("part") != "").distinct().collect()
+            }
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return []
+            raise
+        published = set()
+        try:
+            for row in self.spark.read.schema(MANIFEST_SCHEMA).json(self._manifest_path()).collect():
+                for table, parts in json.loads(row["tables"]).items():
+                    published.update((table, part.rstrip("/").rsplit("/", 1)[-1]) for part in parts)
+        except Exception as exc:
+            if not ("PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)):
+                raise
+        return sorted(on_disk - published)

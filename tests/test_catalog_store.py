@@ -29,8 +29,9 @@ def test_store_publishes_together_and_ignores_unpublished_parts(spark):
     schema = T.StructType([T.StructField("id", T.LongType())])
     store = TableStore(spark, tempfile.mkdtemp(prefix="store-"), {"a": schema, "b": schema})
     store.replace_all({"a": spark.range(3), "b": spark.range(5)})
-    store.write_part("a", spark.range(100))  # a stopped writer: never published
+    stray = store.write_part("a", spark.range(100))  # a stopped writer: never published
     assert store.read("a").count() == 3 and store.read("b").count() == 5
+    assert store.unpublished_parts() == [("a", stray.rsplit("/", 1)[-1])]
     store.append("a", spark.range(10, 12))
     assert sorted(r.id for r in store.read("a").collect()) == [0, 1, 2, 10, 11]
     store.truncate(["a"])
