@@ -74,3 +74,17 @@ def corpus_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def with_repeats_removed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The documents with repeated strings of 50 bytes cut out of their text. Characters that a cut
+    leaves incomplete go too; ``n_chars``, if there is such a column, is counted anew."""
+    readable = F.pandas_udf(lambda kept: kept.map(lambda data: data.decode("utf-8", "ignore")), "string")
+    cleaned = remove_repeated_bytes(docs.where("doc_id IS NOT NULL")).select("doc_id", readable("kept").alias("kept")).distinct()
+    others = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row"), (F.col("text").isNull()).alias("missing"), F.col("doc_id").alias("id"), F.when(F.col("doc_id").isNull(), F.col("text")).alias("own"))
+    joined = others.join(cleaned.withColumnRenamed("doc_id", "id"), "id", "left")
+    text = F.when(~F.col("missing"), F.coalesce("kept", "own"))
+    fields = {c: F.col("row").getField(c) for c in docs.columns if c != "text"} | {"text": text}
+    if "n_chars" in fields:
+        fields["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return joined.select(*(fields[c].alias(c) for c in docs.columns))
