@@ -8,7 +8,7 @@
 3. Where an anchor stands in different texts (at the ends of a repeated passage), the windows
    around it are looked up one by one in a second index of the same kind.
 
-Documents are compared through 128 bits of hash of the windows' text; nothing is capped or
+Documents are compared through 96 bits of hash of the windows' text; nothing is capped or
 sampled in the sense of being left out.
 """
 
@@ -153,11 +153,10 @@ def repeated_windows(docs: DataFrame, shape: WindowShape, units: Units, within:
     asked = known.join(first.select("doc_id", "unsure").where(F.size("unsure") > 0), "doc_id")
     second = indexed(asked, single).where("repeated").groupBy("doc_id").agg(stretches(True).alias("more"))
     none = F.array().cast("array<struct<start:long,count:int>>")
-    return (
-        docs.join(first.select("doc_id", "repeats"), "doc_id", "left")
-        .join(second, "doc_id", "left")
-        .select("doc_id", "text", F.concat(F.coalesce("repeats", none), F.coalesce("more", none)).alias("repeats"))
-    )
+    # joined with the same rows as above, so that Spark deals the texts out only once
+    joined = known.join(first.select("doc_id", "repeats"), "doc_id", "left").join(second, "doc_id", "left")
+    repeats = F.concat(F.coalesce("repeats", none), F.coalesce("more", none)).alias("repeats")
+    return joined.select("doc_id", "text", repeats).unionByName(docs.where("doc_id IS NULL").select("doc_id", "text", none.alias("repeats")))
 
 
 def covered(repeats: pa.ListArray, row: int, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -38,7 +38,7 @@ class Runs(NamedTuple):
 
 
 #: Types of the columns of Runs.
-RUN_TYPES = (np.uint64, np.uint64, np.int64, np.int64, np.int32)
+RUN_TYPES = (np.uint64, np.uint32, np.int64, np.int64, np.int32)
 
 
 def no_runs() -> Runs:
@@ -67,6 +67,11 @@ def follow(acc: np.ndarray, unit: np.ndarray) -> np.ndarray:
     return acc
 
 
+def upper_half(x: np.ndarray) -> np.ndarray:
+    """32 well-mixed bits of each hash."""
+    return (scramble(x) >> np.uint64(32)).astype(np.uint32)
+
+
 class WindowShape(NamedTuple):
     """``length`` units a window, ``gram`` units a gram; a unit hash covers ``stride`` units."""
 
@@ -151,7 +156,7 @@ def runs_of(shape: WindowShape, docs: np.ndarray, offsets: np.ndarray, units: Ca
         text += (stop - start).astype(np.uint64)
         key = scramble(grams[anchor[start]] + FACTOR_B)
         place = start + (parts.first - parts.begin + begin)[part]
-        found.append(Runs(key, scramble(text), docs[parts.row[part]], place, (stop - start).astype(np.int32)))
+        found.append(Runs(key, upper_half(text), docs[parts.row[part]], place, (stop - start).astype(np.int32)))
     return join_runs(found)
 
 
@@ -164,7 +169,8 @@ def windows_of(shape: WindowShape, docs: np.ndarray, offsets: np.ndarray, units:
         if a < b:
             grams = shape.gram_hashes(units(begin, end))
             key = scramble(shape.window_hashes(grams, at[a:b] - begin))
-            found.append(Runs(key, np.zeros(b - a, np.uint64), docs[row[a:b]], start[a:b], np.ones(b - a, np.int32)))
+            ends = follow(grams[at[a:b] - begin + shape.length - shape.gram], grams[at[a:b] - begin])
+            found.append(Runs(key, upper_half(ends), docs[row[a:b]], start[a:b], np.ones(b - a, np.int32)))
     return join_runs(found)
 
 
