@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.columns import text_slices, utf8
-from starmart.llm.repeat_index import covered, repeated_windows
+from starmart.llm.repeat_index import covered, repeated_windows, texts_of
 from starmart.llm.repeats import WindowShape, scramble
 
 #: Bytes of the gram that anchors are chosen by. A longer one is rarer by chance, but leaves
@@ -58,8 +58,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
                     ["doc_id", "n_bytes", "kept", "spans"],
                 )
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    repeats = repeated_windows(texts, WindowShape(length, GRAM_BYTES, 8), byte_units, within=False)
+    repeats = repeated_windows(texts_of(docs), WindowShape(length, GRAM_BYTES, 8), byte_units, within=False)
     return repeats.mapInArrow(cut, "doc_id long, n_bytes long, kept binary, spans array<struct<begin:long,end:long>>")
 
 

@@ -119,6 +119,12 @@ def merger(within: bool):
     return task
 
 
+def texts_of(docs: DataFrame) -> DataFrame:
+    """doc_id as a long, and text. A long is taken as it is: Spark reuses a shuffle of plain columns."""
+    kind = dict(docs.dtypes)["doc_id"]
+    return docs.select("doc_id" if kind == "bigint" else F.col("doc_id").cast("long"), "text")
+
+
 def repeated_windows(docs: DataFrame, shape: WindowShape, units: Units, within: bool) -> DataFrame:
     """Columns doc_id, text and ``repeats``: for each document the stretches (start, count) of
     windows that also start in a document of smaller id or, if ``within``, earlier in the same

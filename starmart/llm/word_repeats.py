@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.columns import text_slices, utf8
-from starmart.llm.repeat_index import covered, repeated_windows
+from starmart.llm.repeat_index import covered, repeated_windows, texts_of
 from starmart.llm.repeats import WindowShape
 
 #: Words of the gram that anchors are chosen by.
@@ -60,8 +60,7 @@ def remove_repeated_words(docs: DataFrame, length: int = 20) -> DataFrame:
                     ["doc_id", "n_words", "kept", "spans"],
                 )
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    repeats = repeated_windows(texts, WindowShape(length, GRAM_WORDS), word_units, within=True)
+    repeats = repeated_windows(texts_of(docs), WindowShape(length, GRAM_WORDS), word_units, within=True)
     return repeats.mapInArrow(cut, "doc_id long, n_words long, kept string, spans array<struct<begin:long,end:long>>")
 
 
