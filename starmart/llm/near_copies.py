@@ -26,8 +26,8 @@ from starmart.llm.storage import stored
 
 #: Seed of the shingle hashes.
 SHINGLE_SEED = 42
-#: Groups of bits; three take an exact match each, or fewer groups take wider ones.
-BIT_GROUPS = 3
+#: Groups of bits. Groups of 32 bits are seldom alike by chance, also among billions of fingerprints.
+BIT_GROUPS = 2
 
 
 def simhash(text: bytes, shingle: int) -> int:
