@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.columns import text_slices, utf8
-from starmart.llm.repeat_index import covered, repeated_windows, texts_of
+from starmart.llm.repeat_index import Units, covered, repeated_windows, texts_of
 from starmart.llm.repeats import WindowShape, scramble
 
 #: Bytes of the gram that anchors are chosen by. A longer one is rarer by chance, but leaves
@@ -18,17 +18,17 @@ from starmart.llm.repeats import WindowShape, scramble
 GRAM_BYTES = 24
 
 
-def byte_units(batch: pa.RecordBatch):
-    """Offsets of the texts, and hashes of the eight bytes that start at each position."""
+def text_bytes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = utf8(batch.column("text"))
+    return np.frombuffer(data, np.uint8), offsets
 
-    def hashes(begin: int, end: int) -> np.ndarray:
-        words = np.empty(max(0, end - begin - 7), np.uint64)
-        for at in range(min(8, len(words))):
-            words[at::8] = np.frombuffer(data, "<u8", -(-(len(words) - at) // 8), begin + at)
-        return scramble(words)
 
-    return offsets, hashes
+def hashed_eights(data: np.ndarray) -> np.ndarray:
+    """Hash of the eight bytes that start at each byte."""
+    words = np.empty(max(0, len(data) - 7), np.uint64)
+    for at in range(min(8, len(words))):
+        words[at::8] = np.frombuffer(data, "<u8", -(-(len(words) - at) // 8), at)
+    return scramble(words)
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -58,7 +58,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
                     ["doc_id", "n_bytes", "kept", "spans"],
                 )
 
-    repeats = repeated_windows(texts_of(docs), WindowShape(length, GRAM_BYTES, 8), byte_units, within=False)
+    repeats = repeated_windows(texts_of(docs), WindowShape(length, GRAM_BYTES, 8), Units(text_bytes, hashed_eights, np.uint8), within=False)
     return repeats.mapInArrow(cut, "doc_id long, n_bytes long, kept binary, spans array<struct<begin:long,end:long>>")
 
 

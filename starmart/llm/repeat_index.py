@@ -5,8 +5,8 @@
    third of all documents reaches the index once a task.
 2. The sorted samples are dealt by ranges of the anchor's hash. The task of a range adds them to
    an index of geometrically growing levels, whose merges find the repeats between tasks.
-3. Where an anchor stands in different texts (at the ends of a repeated passage), the windows
-   around it are looked up one by one in a second index of the same kind.
+3. Where an anchor stands in different texts (at the ends of a repeated passage), the text around
+   it is dealt out by the same ranges, and its windows are compared one by one.
 
 Documents are compared through 96 bits of hash of the windows' text; nothing is capped or
 sampled in the sense of being left out.
@@ -15,6 +15,7 @@ sampled in the sense of being left out.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +23,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.columns import text_slices
-from starmart.llm.repeats import RUN_TYPES, Levels, Runs, WindowShape, join_runs, neighbours_joined, runs_of, settle, unsure, windows_of
+from starmart.llm.repeats import RUN_TYPES, Levels, Runs, WindowShape, join_runs, neighbours_joined, ranges, runs_of, settle, unsure, windows_of
 
 #: Entries that a task sorts at once.
 BATCH_RUNS = 1 << 20
 #: Ranges of the hash for each shuffle partition; a task holds one range at a time.
-SLICES_PER_PARTITION = 16
+SLICES_PER_PARTITION = 4
 PACKED = "slice int, key binary, text binary, doc binary, start binary, count binary, settled boolean"
 FOUND = "doc_id long, start long, count int, repeated boolean"
 
-#: Turns a slice of documents into their offsets and the function that hashes a range of units.
-Units = Callable[[pa.RecordBatch], tuple[np.ndarray, Callable[[int, int], np.ndarray]]]
+COVERED = "slice int, units binary, doc binary, start binary, count binary"
+
+
+class Units(NamedTuple):
+    """How documents are read: ``read`` gives the units of a slice of rows and where each document
+    begins, ``hashed`` the hash of what starts at each unit."""
+
+    read: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+    hashed: Callable[[np.ndarray], np.ndarray]
+    kind: type
 
 
 def planes(column: np.ndarray) -> bytes:
@@ -45,6 +54,12 @@ def from_planes(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
+def slice_bounds(keys: np.ndarray, slices: int) -> np.ndarray:
+    """Where each range of the hash begins among sorted keys, and their number."""
+    width = (1 << 64) // slices + 1
+    return np.append(np.searchsorted(keys, np.array([i * width for i in range(slices)], np.uint64)), len(keys))
+
+
 def packed(runs: Runs, slices: int, settled: bool) -> Iterator[pa.RecordBatch]:
     """A row for each slice: of sorted runs by their key, of settled repeats by position."""
     if not len(runs.key):
@@ -53,9 +68,7 @@ def packed(runs: Runs, slices: int, settled: bool) -> Iterator[pa.RecordBatch]:
         bounds = np.arange(0, len(runs.key) + 4096, 4096).clip(max=len(runs.key))
         numbers = (int(runs.doc[0]) * 31 + np.arange(len(bounds) - 1) * 7) % slices
     else:
-        width = (1 << 64) // slices + 1
-        bounds = np.append(np.searchsorted(runs.key, np.array([i * width for i in range(slices)], np.uint64)), len(runs.key))
-        numbers = np.arange(slices)
+        numbers, bounds = np.arange(slices), slice_bounds(runs.key, slices)
     rows = [(int(n), a, b) for n, a, b in zip(numbers, bounds[:-1], bounds[1:], strict=True) if a < b]
     for at in range(0, len(rows), 512):
         some = rows[at : at + 512]
@@ -63,7 +76,7 @@ def packed(runs: Runs, slices: int, settled: bool) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([n for n, _, _ in some], pa.int32()), *columns, pa.array([settled] * len(some))], ["slice", *Runs._fields, "settled"])
 
 
-def sampler(read: Callable[[pa.RecordBatch], Runs], slices: int, within: bool):
+def sampler(shape: WindowShape, units: Units, slices: int, within: bool):
     """Task that samples documents and settles what repeats among them."""
 
     def settled(parts: list[Runs]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +88,7 @@ def sampler(read: Callable[[pa.RecordBatch], Runs], slices: int, within: bool):
         parts, held = [], 0
         for batch in batches:
             for some in text_slices(batch):
-                parts.append(read(some))
+                parts.append(runs_of(shape, some.column("doc_id").to_numpy(), *units.read(some), units.hashed))
                 held += len(parts[-1].key)
                 if held >= BATCH_RUNS:
                     yield from settled(parts)
@@ -125,6 +138,58 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id" if kind == "bigint" else F.col("doc_id").cast("long"), "text")
 
 
+def coverer(shape: WindowShape, units: Units, slices: int):
+    """Task that deals out the text of the runs in column ``unsure``."""
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in text_slices(batch):
+                text, offsets = units.read(some)
+                asked = some.column("unsure")
+                start, count = (asked.flatten().field(i).to_numpy() for i in range(2))
+                row = np.repeat(np.arange(some.num_rows), asked.value_lengths().to_numpy())
+                size = count + shape.length - 1
+                covered = text[ranges(offsets[row] + start, size)]
+                # each asked run has a single anchor, so it gives one run again, with its key
+                runs = runs_of(shape, np.arange(len(row)), covered, np.append(0, np.cumsum(size)), units.hashed)
+                order = np.argsort(runs.key)
+                asked_run = runs.doc[order]
+                bounds = slice_bounds(runs.key[order], slices)
+                begin = np.cumsum(size) - size
+                doc = some.column("doc_id").to_numpy()
+                rows = []
+                for number in np.flatnonzero(np.diff(bounds)):
+                    own = asked_run[bounds[number] : bounds[number + 1]]
+                    rows.append((int(number), covered[ranges(begin[own], size[own])].tobytes(), planes(doc[row[own]]), planes(start[own].astype(np.int64)), planes(count[own].astype(np.int32))))
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["slice", "units", "doc", "start", "count"]).cast(pa.schema([("slice", pa.int32()), *((c, pa.binary()) for c in ("units", "doc", "start", "count"))]))
+
+    return task
+
+
+def comparer(shape: WindowShape, units: Units, within: bool):
+    """Task that compares the single windows of one slice of runs after another."""
+
+    def settled(rows: list[dict]) -> Iterator[pa.RecordBatch]:
+        if rows:
+            doc, start, count = (np.concatenate([from_planes(row[c], kind) for row in rows]) for c, kind in (("doc", np.int64), ("start", np.int64), ("count", np.int32)))
+            runs = Runs(doc, doc, doc, start, count)
+            text = np.frombuffer(b"".join(row["units"] for row in rows), units.kind)
+            yield from found(neighbours_joined(settle(windows_of(shape, runs, text, units.hashed), within)[1]), True)
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[dict] = []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if rows and row["slice"] != rows[0]["slice"]:
+                    yield from settled(rows)
+                    rows = []
+                rows.append(row)
+        yield from settled(rows)
+
+    return task
+
+
 def repeated_windows(docs: DataFrame, shape: WindowShape, units: Units, within: bool) -> DataFrame:
     """Columns doc_id, text and ``repeats``: for each document the stretches (start, count) of
     windows that also start in a document of smaller id or, if ``within``, earlier in the same
@@ -132,32 +197,17 @@ def repeated_windows(docs: DataFrame, shape: WindowShape, units: Units, within:
     and have no repeats."""
     slices = SLICES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def sample(batch: pa.RecordBatch) -> Runs:
-        offsets, hashes = units(batch)
-        return runs_of(shape, batch.column("doc_id").to_numpy(), offsets, hashes)
-
-    def single(batch: pa.RecordBatch) -> Runs:
-        offsets, hashes = units(batch)
-        asked = batch.column("unsure")
-        values = asked.flatten()
-        start, count = (values.field(i).to_numpy() for i in range(2))
-        row = np.repeat(np.arange(batch.num_rows), asked.value_lengths().to_numpy())
-        order = np.lexsort((start, row))
-        row, start, count = row[order], start[order], count[order]
-        each = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        return windows_of(shape, batch.column("doc_id").to_numpy(), offsets, hashes, np.repeat(row, count), np.repeat(start, count) + each)
-
-    def indexed(rows: DataFrame, read: Callable[[pa.RecordBatch], Runs]) -> DataFrame:
-        samples = rows.mapInArrow(sampler(read, slices, within), PACKED)
-        return samples.repartition("slice").sortWithinPartitions("slice").mapInArrow(merger(within), FOUND)
-
     def stretches(repeated: bool):
         return F.collect_list(F.when(F.col("repeated") == repeated, F.struct("start", "count")))
 
     known = docs.where("doc_id IS NOT NULL")
-    first = indexed(known, sample).groupBy("doc_id").agg(stretches(True).alias("repeats"), stretches(False).alias("unsure"))
+    samples = known.mapInArrow(sampler(shape, units, slices, within), PACKED)
+    index = samples.repartition("slice").sortWithinPartitions("slice").mapInArrow(merger(within), FOUND)
+    first = index.groupBy("doc_id").agg(stretches(True).alias("repeats"), stretches(False).alias("unsure"))
     asked = known.join(first.select("doc_id", "unsure").where(F.size("unsure") > 0), "doc_id")
-    second = indexed(asked, single).where("repeated").groupBy("doc_id").agg(stretches(True).alias("more"))
+    covered = asked.mapInArrow(coverer(shape, units, slices), COVERED)
+    compared = covered.repartition("slice").sortWithinPartitions("slice").mapInArrow(comparer(shape, units, within), FOUND)
+    second = compared.groupBy("doc_id").agg(stretches(True).alias("more"))
     none = F.array().cast("array<struct<start:long,count:int>>")
     # joined with the same rows as above, so that Spark deals the texts out only once
     joined = known.join(first.select("doc_id", "repeats"), "doc_id", "left").join(second, "doc_id", "left")

@@ -135,11 +135,11 @@ def parts_of(shape: WindowShape, offsets: np.ndarray) -> Parts:
     return Parts(row, first, offsets[row] + first, np.minimum(windows[row] - first, BLOCK_UNITS))
 
 
-def runs_of(shape: WindowShape, docs: np.ndarray, offsets: np.ndarray, units: Callable[[int, int], np.ndarray]) -> Runs:
-    """Runs of all windows of a batch of documents; ``units(a, b)`` hashes the units from a to b."""
+def runs_of(shape: WindowShape, docs: np.ndarray, units: np.ndarray, offsets: np.ndarray, hashed: Callable[[np.ndarray], np.ndarray]) -> Runs:
+    """Runs of all windows of a batch of documents, whose units lie end to end."""
     found = []
     for parts, begin, end in parts_of(shape, offsets).blocks(shape):
-        grams = shape.gram_hashes(units(begin, end))
+        grams = shape.gram_hashes(hashed(units[begin:end]))
         anchor = shape.anchors(grams)
         cut = np.empty(len(anchor) + 1, bool)
         np.not_equal(anchor[1:], anchor[:-1], out=cut[1:-1])
@@ -160,17 +160,21 @@ def runs_of(shape: WindowShape, docs: np.ndarray, offsets: np.ndarray, units: Ca
     return join_runs(found)
 
 
-def windows_of(shape: WindowShape, docs: np.ndarray, offsets: np.ndarray, units: Callable[[int, int], np.ndarray], row: np.ndarray, start: np.ndarray) -> Runs:
-    """A run for each single window that starts at ``start`` in the document of ``row``; both
-    are sorted by row and start."""
-    found, at = [], offsets[row] + start
-    for parts, begin, end in parts_of(shape, offsets).blocks(shape):
-        a, b = np.searchsorted(at, [begin, begin + int(parts.begin[-1] - begin + parts.windows[-1])])
-        if a < b:
-            grams = shape.gram_hashes(units(begin, end))
-            key = scramble(shape.window_hashes(grams, at[a:b] - begin))
-            ends = follow(grams[at[a:b] - begin + shape.length - shape.gram], grams[at[a:b] - begin])
-            found.append(Runs(key, upper_half(ends), docs[row[a:b]], start[a:b], np.ones(b - a, np.int32)))
+def ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers ``first[i]``, ``first[i] + 1`` and so on, ``count[i]`` of them, for each i in turn."""
+    return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
+def windows_of(shape: WindowShape, runs: Runs, units: np.ndarray, hashed: Callable[[np.ndarray], np.ndarray]) -> Runs:
+    """The single windows of runs, from the units that each run covers, laid end to end."""
+    found = []
+    for parts, begin, end in parts_of(shape, np.append(0, np.cumsum(runs.count + shape.length - 1))).blocks(shape):
+        grams = shape.gram_hashes(hashed(units[begin:end]))
+        at = ranges(parts.begin - begin, parts.windows)
+        key = scramble(shape.window_hashes(grams, at))
+        ends = follow(grams[at + shape.length - shape.gram], grams[at])
+        start = ranges(runs.start[parts.row] + parts.first, parts.windows)
+        found.append(Runs(key, upper_half(ends), np.repeat(runs.doc[parts.row], parts.windows), start, np.ones(len(at), np.int32)))
     return join_runs(found)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.columns import text_slices, utf8
-from starmart.llm.repeat_index import covered, repeated_windows, texts_of
+from starmart.llm.repeat_index import Units, covered, repeated_windows, texts_of
 from starmart.llm.repeats import WindowShape
 
 #: Words of the gram that anchors are chosen by.
@@ -24,14 +24,13 @@ def words_of(column: pa.Array) -> list[list[bytes]]:
     return [bytes(data[a:b]).split() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
 
 
-def word_units(batch: pa.RecordBatch):
-    """Offsets in words, and a hash for each word."""
+def word_hashes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word, and where each text begins among them."""
     words = words_of(batch.column("text"))
     offsets = np.append(0, np.cumsum([len(x) for x in words]))
     flat = np.empty(offsets[-1], object)
     flat[:] = [w for x in words for w in x]
-    hashes = pd.util.hash_array(flat, categorize=False)
-    return offsets, lambda begin, end: hashes[begin:end]
+    return pd.util.hash_array(flat, categorize=False), offsets
 
 
 def remove_repeated_words(docs: DataFrame, length: int = 20) -> DataFrame:
@@ -60,7 +59,7 @@ def remove_repeated_words(docs: DataFrame, length: int = 20) -> DataFrame:
                     ["doc_id", "n_words", "kept", "spans"],
                 )
 
-    repeats = repeated_windows(texts_of(docs), WindowShape(length, GRAM_WORDS), word_units, within=True)
+    repeats = repeated_windows(texts_of(docs), WindowShape(length, GRAM_WORDS), Units(word_hashes, np.copy, np.uint64), within=True)
     return repeats.mapInArrow(cut, "doc_id long, n_words long, kept string, spans array<struct<begin:long,end:long>>")
 
 
