@@ -20,10 +20,12 @@ def profile_columns(df: DataFrame, table: str) -> DataFrame:
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
         for c in df.columns
     ])).alias("p")
+    none = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string").select(
+        "column_name", F.lit(None).cast("string").alias("value"), F.lit(0).cast("long").alias("_n"))
     counted = (
         df.select(pairs).select("p.column_name", "p.value")
         .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
-    )
+    ).unionByName(none)  # a column of an empty table has its row, too
     return counted.groupBy("column_name").agg(
         F.sum("_n").cast("long").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("nulls"),

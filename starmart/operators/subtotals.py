@@ -4,9 +4,8 @@ Spark expands every input row once per grouping set before aggregating. The inpu
 summed to its finest grain first (a partial aggregate on the map side, then one shuffle), and
 only the much smaller result is expanded and re-aggregated.
 
-SQL returns one all-null total row for a cube or rollup over no rows; Spark returns none. The
-``total_row_when_empty`` option restores that row with a global count that is exactly one row
-whatever the input size.
+SQL returns one all-null total row for a cube or rollup over no rows; Spark returns none. That row
+is restored here from a global count over the summed rows.
 """
 
 from __future__ import annotations
@@ -25,18 +24,15 @@ def subtotals(
     alias: str,
     kind: str = "cube",
     result_type: T.DataType = MONEY_SUM,
-    total_row_when_empty: bool = False,
 ) -> DataFrame:
     """Sum ``measure`` over every grouping set of ``groups`` (``cube``) or over its prefixes
     (``rollup``). Columns not grouped in a row are null; the all-null row is the grand total."""
     fine = df.groupBy(*groups).agg(F.sum(measure).alias("_part"))
     grouped = {"cube": fine.cube, "rollup": fine.rollup}[kind](*groups)
     out = grouped.agg(F.sum("_part").cast(result_type).alias(alias))
-    if total_row_when_empty:
-        schema_types = {f.name: f.dataType for f in df.schema.fields}
-        empty = df.agg(F.count(F.lit(1)).alias("_n")).where("_n = 0").select(
-            *[F.lit(None).cast(schema_types[g]).alias(g) for g in groups],
-            F.lit(None).cast(result_type).alias(alias),
-        )
-        out = out.unionByName(empty)
-    return out.select(*groups, alias)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    empty = fine.agg(F.count(F.lit(1)).alias("_n")).where("_n = 0").select(
+        *[F.lit(None).cast(types[g]).alias(g) for g in groups],
+        F.lit(None).cast(result_type).alias(alias),
+    )
+    return out.unionByName(empty).select(*groups, alias)

@@ -29,6 +29,7 @@ from starmart.operators.hierarchy import cascade_rejection
 from starmart.operators.quality import date_breaks, null_columns, range_breaks
 from starmart.sources.current import current_rows
 from starmart.sources.extracts import read_extracts
+from starmart.sources.store import TableStore
 from starmart.session import new_workspace
 
 FLAG_COLUMNS = ("conflict", "_nulls", "_ranges", "_dates", "_missing", "_self", "_rules",
@@ -105,8 +106,9 @@ class CheckedSource:
         return _union(parts)
 
     def counts(self) -> DataFrame:
-        parts = []
         zero = F.lit(0).cast("long")
+        parts = [self.spark.createDataFrame([(t,) for t in SOURCE_ORDER], "table_name string").select(
+            "table_name", *[zero.alias(c) for c in ("rows_read", "rows_valid", "rows_rejected")])]
         for table in SOURCE_ORDER:
             parts.append(self.raw[table].select(
                 F.lit(table).alias("table_name"), F.lit(1).cast("long").alias("rows_read"),
@@ -244,24 +246,33 @@ def check_source(spark: SparkSession, source_dir: str, workdir: str | None = Non
 _CACHE: dict[tuple, CheckedSource] = {}
 
 
+def source_state(spark: SparkSession, source_dir: str) -> tuple:
+    """Number, size and a checksum of the names and times of the extracts' files. It changes
+    whenever a file is added, removed or written again."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [f"{source_dir.rstrip('/')}/{table}.parquet" for table in SOURCE_ORDER])
+    return tuple(files.agg(
+        F.count(F.lit(1)), F.sum("length"),
+        F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")),
+    ).first())
+
+
 def checked_source(spark: SparkSession, source_dir: str, as_of: str | None = None) -> CheckedSource:
-    """``check_source`` once per session, source folder and cutoff."""
-    key = spark.sparkContext.applicationId, source_dir.rstrip("/"), as_of
+    """``check_source`` once per session, state of the source files and cutoff."""
+    key = spark.sparkContext.applicationId, source_dir.rstrip("/"), source_state(spark, source_dir), as_of
     if key not in _CACHE:
         _CACHE[key] = check_source(spark, source_dir, as_of=as_of)
     return _CACHE[key]
 
 
 def ingest(checked: CheckedSource, target_dir: str) -> dict[str, str]:
-    """Write the valid source tables (without delivery times) and the quarantine."""
-    paths = {table: f"{target_dir}/{table}" for table in SOURCE_ORDER}
-    paths["_quarantine"] = f"{target_dir}/_quarantine"
+    """Write the valid source tables (without delivery times) and the quarantine, and publish
+    them together in place of what the target held; returns the folder of each table."""
     frames = {table: checked.valid(table) for table in SOURCE_ORDER}
     frames["_quarantine"] = checked.quarantine_rows()
-    run_together({
-        name: (lambda name=name: frames[name].write.mode("errorifexists").parquet(paths[name]))
-        for name in frames
-    })
+    store = TableStore(checked.spark, target_dir, {})
+    paths = run_together({name: (lambda name=name: store.write_part(name, frames[name])) for name in frames})
+    store.publish({name: [path] for name, path in paths.items()})
     checked.outputs = paths
     return paths
 

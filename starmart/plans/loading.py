@@ -183,9 +183,9 @@ def append_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refresh_and_report(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Ingest and validate the source, fully refresh the warehouse, then compute and store the
-    six business reports. A failed ingest or load raises before any report is written."""
+    six business reports. Run again on one target, it replaces what is there. A failed ingest or load raises before any report is written."""
     root = target_dir or new_workspace(spark, "refresh")
-    checked = check_source(spark, source_dir, workdir=f"{root}/staging")
+    checked = check_source(spark, source_dir)
     ingest(checked, f"{root}/source")
     warehouse = full_refresh(checked, warehouse_store(spark, f"{root}/warehouse"))
     tables = warehouse.tables()

@@ -105,7 +105,6 @@ def turnover_cube_for_category_of(t: Tables, category: str = "toys") -> DataFram
     star = star.withColumnRenamed("name", "product_name")
     return subtotals(
         star, ["product_name", "month", "country"], "turnover", "total_turnover", "cube",
-        total_row_when_empty=True,
     )
 
 

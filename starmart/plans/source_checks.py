@@ -17,7 +17,8 @@ from starmart.operators.profile import profile_columns
 from starmart.operators.quality import primary_key_report, self_reference_breaks
 from starmart.plans.ingest import _union, checked_source
 from starmart.session import new_workspace
-from starmart.sources.current import current_order_lines as _current_lines
+from starmart.sources.current import newest_line_versions
+from starmart.sources.store import TableStore
 from starmart.sources.current import upsert_current_rows as _upsert
 from starmart.sources.extracts import read_extract, read_extracts
 
@@ -142,19 +143,26 @@ def scan_source(spark: SparkSession, source_dir: str, table: str = "src_order")
 
 
 def upsert_current_rows(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Newest delivery per order, written as the current order table (replacing older ones)."""
-    path = (target_dir or new_workspace(spark, "current-orders")) + "/src_order"
-    _upsert(read_extract(spark, source_dir, "src_order")).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Newest delivery per order, merged into the current order table of the target."""
+    delivered = read_extract(spark, source_dir, "src_order")
+    store = TableStore(spark, target_dir or new_workspace(spark, "current-orders"), {"src_order": delivered.schema})
+    stored = store.read_parts("src_order", store.parts().get("src_order", []))
+    store.publish({"src_order": [store.write_part("src_order", _upsert(stored.unionByName(delivered)))]})
+    return store.read("src_order")
 
 
 def current_order_lines(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """One current row per line key; keys whose newest deliveries disagree go to a side table."""
-    root = target_dir or new_workspace(spark, "current-lines")
-    settled, conflicts = _current_lines(read_extract(spark, source_dir, "src_order_details"))
-    settled.write.mode("overwrite").parquet(f"{root}/src_order_details")
-    conflicts.write.mode("overwrite").parquet(f"{root}/conflicting_line_keys")
-    return spark.read.parquet(f"{root}/src_order_details")
+    """One current row per line key, merged into the target's table; the rows of keys whose newest
+    deliveries disagree go to a side table, so that later deliveries can still settle them."""
+    delivered = read_extract(spark, source_dir, "src_order_details")
+    tables = ("src_order_details", "conflicting_lines")
+    store = TableStore(spark, target_dir or new_workspace(spark, "current-lines"), dict.fromkeys(tables, delivered.schema))
+    known = delivered
+    for table in tables:
+        known = known.unionByName(store.read_parts(table, store.parts().get(table, [])))
+    newest, _ = newest_line_versions(known, SOURCE["src_order_details"].key)
+    store.replace_all({"src_order_details": newest.where("NOT conflict"), "conflicting_lines": newest.where("conflict")})
+    return store.read("src_order_details")
 
 
 # Columns that reports group by as stored text: (table, column).

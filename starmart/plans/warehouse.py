@@ -28,7 +28,7 @@ from starmart.model import (
 )
 from starmart.operators.keys import assign_surrogate_keys, max_id, merge_dimension
 from starmart.plans.extract import extract_order_lines
-from starmart.plans.ingest import CheckedSource, checked_source
+from starmart.plans.ingest import CheckedSource, checked_source, source_state
 from starmart.session import ensure_checkpoint_dir, new_workspace
 from starmart.sources.store import TableStore
 
@@ -265,7 +265,8 @@ class Warehouse:
         return summarize(self.tables())
 
 
-def _publish_checked(store: TableStore, parts: dict[str, list[str]], replace: bool) -> None:
+def _publish_checked(store: TableStore, parts: dict[str, list[str]], replace: bool,
+                     meta: dict | None = None) -> None:
     """Check integrity of what would become current, then publish it in one step."""
     current = store.parts()
     tables = {}
@@ -274,15 +275,19 @@ def _publish_checked(store: TableStore, parts: dict[str, list[str]], replace: bo
         if replace and name not in parts:
             visible = current.get(name, [])
         tables[name] = store.read_parts(name, visible)
-    bad = check_warehouse(tables).limit(20).collect()
+    found = store.write_part("_violations", check_warehouse(tables))
+    bad = store.spark.read.parquet(found).count()
     if bad:
-        raise IntegrityError(f"warehouse integrity violated, nothing published: {bad}")
-    store.publish(parts, replace=replace)
+        raise IntegrityError(f"warehouse integrity violated {bad} times, nothing published; see {found}")
+    store.publish(parts, replace=replace, meta=meta)
 
 
 def full_refresh(checked: CheckedSource, store: TableStore, mode: str = "truncate") -> Warehouse:
     """Empty the star schema and load it from the valid source, publishing all seven tables
-    together once they are written and checked."""
+    together once they are written and checked. What stopped runs left in the store is recorded
+    as discarded and never read."""
+    meta = store.meta()
+    discarded = sorted({*meta.get("discarded", []), *(f"{t}/{part}" for t, part in store.unpublished_parts() if t != "_violations")})
     lines = extract_order_lines(valid_frames(checked))
     numbered, dims = build_dimensions(lines)
     parts = run_together({name: (lambda df=df, name=name: [store.write_part(name, df)])
@@ -298,7 +303,7 @@ def full_refresh(checked: CheckedSource, store: TableStore, mode: str = "truncat
         "fact_freight_cost": lambda: [store.write_part(
             "fact_freight_cost", _cluster(number_freight(freight_candidates(resolved))))],
     }))
-    _publish_checked(store, parts, replace=True)
+    _publish_checked(store, parts, replace=True, meta={**meta, "discarded": discarded})
     return Warehouse(store)
 
 
@@ -314,22 +319,23 @@ def load_incremental(checked: CheckedSource, store: TableStore, mode: str = "tru
 
     Every dimension gains the attribute tuples it does not hold yet (ids continue after the
     stored maximum); stored rows and ids never change. Each valid line appends a turnover fact,
-    unless ``skip_loaded`` and its (order_id, product_id) is already in the product dimension.
+    unless ``skip_loaded`` and its (order_id, product_id) is already in the product dimension:
+    such a line adds neither a product member nor a turnover fact, but still counts for the others.
     Freight appends one fact per (order, members, cost) not stored yet; a changed ship date alone
     adds nothing. All new rows are staged before anything is published, and they become
     visible together.
     """
     stored = Warehouse(store).tables()
-    lines = extract_order_lines(valid_frames(checked))
+    lines = _stage(checked.spark, extract_order_lines(valid_frames(checked)))
+    sold = lines
     if skip_loaded:
-        lines = lines.join(
+        sold = lines.join(
             stored["dim_product"].select("order_id", "product_id"), ["order_id", "product_id"],
             "left_anti",
         )
-    lines = _stage(checked.spark, lines)
 
     incoming = {
-        "dim_product": product_members(lines),
+        "dim_product": product_members(sold),
         "dim_customer": customer_members(lines),
         "dim_personnel": personnel_members(lines),
         "dim_shipper": shipper_members(lines),
@@ -346,7 +352,7 @@ def load_incremental(checked: CheckedSource, store: TableStore, mode: str = "tru
         members[name] = stored[name].unionByName(store.read_parts(name, [part]))
 
     prod = members["dim_product"]
-    keyed = lines.join(
+    keyed = sold.join(
         prod.select(
             F.col("id").alias("product_key"), "product_id", F.col("name").alias("product"),
             "order_id", "supplier_id", F.col("supplier").alias("supplier_name"),
@@ -364,7 +370,8 @@ def load_incremental(checked: CheckedSource, store: TableStore, mode: str = "tru
     parts["fact_turnover"] = [store.write_part(
         "fact_turnover", _cluster(turnover_facts(new_facts, mode, id_col="_fact_id"))
     )]
-    freight = freight_candidates(resolved).join(
+    shipped = resolve_member_keys(lines.withColumn("product_key", F.lit(None).cast("long")), members)
+    freight = freight_candidates(shipped).join(
         stored["fact_freight_cost"].select(*FREIGHT_IDENTITY), FREIGHT_IDENTITY, "left_anti"
     )
     freight = number_freight(freight, start=max_id(stored["fact_freight_cost"]))
@@ -394,8 +401,9 @@ _WAREHOUSES: dict[tuple, Warehouse] = {}
 
 
 def loaded_warehouse(spark: SparkSession, source_dir: str, mode: str = "truncate") -> Warehouse:
-    """The warehouse of a full refresh from ``source_dir``, loaded once per session."""
-    key = spark.sparkContext.applicationId, source_dir.rstrip("/"), mode
+    """The warehouse of a full refresh from ``source_dir``, loaded once per session and state of
+    the source files."""
+    key = spark.sparkContext.applicationId, source_dir.rstrip("/"), source_state(spark, source_dir), mode
     if key not in _WAREHOUSES:
         store = warehouse_store(spark, new_workspace(spark, "warehouse"))
         _WAREHOUSES[key] = full_refresh(checked_source(spark, source_dir), store, mode)

@@ -33,12 +33,15 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for lineage cuts and job output.
 
     It is the folder named by ``spark.checkpoint.dir``; when a session has none (as in local
-    tests) the session's warehouse folder is used instead.
+    tests) the session's warehouse folder is used instead. On a cluster that folder may be each
+    machine's own, so a session without the setting is refused there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_starmart"
     return root.rstrip("/")
 

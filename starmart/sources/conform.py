@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.model import TableSpec
 
@@ -28,11 +29,21 @@ def conform_types(text: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFram
     one error row per value that could not be cast without loss, with the row's key (cast),
     the column name and the raw text. A null is never an error.
     """
+    def fits(name: str) -> F.Column:
+        """Whether the text says no more than its typed value: a date has no time of day, a whole
+        number no fraction."""
+        kind, value = spec.type_of(name), F.col(name).try_cast(spec.type_of(name))
+        if isinstance(kind, T.DateType):
+            return value.isNotNull() & F.trim(name).rlike(r"^\d+(-\d+){0,2}$")
+        if isinstance(kind, T.IntegralType):
+            return value.isNotNull() & F.coalesce(F.col(name).try_cast("decimal(38,10)") == value, F.lit(False))
+        return value.isNotNull()
+
     typed = text.select(*[F.col(c).try_cast(spec.type_of(c)).alias(c) for c in spec.columns])
     key = spec.key[0]
     bad = F.filter(
         F.array(*[
-            F.when(F.col(c).isNotNull() & F.col(c).try_cast(spec.type_of(c)).isNull(),
+            F.when(F.col(c).isNotNull() & ~fits(c),
                    F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")))
             for c in spec.columns
         ]),

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from table_rows import assert_same_rows, duck
 from starmart.plans import analytics
 from starmart.plans.reference_sql import reference_sql
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import duck
+from table_rows import duck
 from starmart.plans import approx, models
 from starmart.plans.reference_sql import reference_sql
 
@@ -85,7 +85,7 @@ def test_late_shipment_model_ranks_held_out_orders(spark, sf0001):
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(fitted.transform(test))
     assert auc > 0.7
     scored = models.predict_late_shipment(spark, sf0001).collect()
-    assert scored and all(0.0 <= r.probability_late <= 1.0 for r in scored)
+    assert scored and all(0.0 <= r.probability <= 1.0 for r in scored)
 
 
 def test_customer_segments_cover_every_customer(spark, sf0001):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from table_rows import assert_same_rows, duck
 from starmart.plans import loading
 from starmart.plans.reference_sql import reference_sql
 

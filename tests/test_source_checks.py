@@ -3,7 +3,7 @@
 import pandas as pd
 import pytest
 
-from conftest import assert_same_rows, duck
+from table_rows import assert_same_rows, duck
 from starmart.plans import ingest, source_checks
 from starmart.plans.reference_sql import reference_sql
 
