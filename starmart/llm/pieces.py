@@ -19,6 +19,8 @@ SPACE = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Words longer than this are cut into chunks of so many characters.
 CHUNK = 64
+#: Characters of the words that are looked at together; it bounds the memory of a task.
+GROUP_CHARACTERS = 1 << 16
 
 
 def vocabulary_path(folder: str | None = None, name: str = "piece_bpe_32k.model") -> str:
@@ -84,9 +86,13 @@ def numbered(words: Iterable[str]) -> tuple[np.ndarray, list[str]]:
 
 
 def by_length(words: list[str]) -> list[np.ndarray]:
-    """Rows of ``words`` in groups of similar length, at most 16,384 each."""
+    """Rows of ``words`` in groups of similar length, with up to GROUP_CHARACTERS each."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     order = np.argsort(lengths, kind="stable")
     bounds = np.searchsorted(lengths[order], [5, 7, 9, 11, 13, 16, 20, 28, 40, CHUNK + 1])
-    groups = [g for g in np.split(order, bounds) if len(g)]
-    return [g[at : at + (1 << 14)] for g in groups for at in range(0, len(g), 1 << 14)]
+    groups = []
+    for group in np.split(order, bounds):
+        if len(group):
+            most = max(1, GROUP_CHARACTERS // max(1, int(lengths[group[-1]])))
+            groups += [group[at : at + most] for at in range(0, len(group), most)]
+    return groups
