@@ -6,8 +6,9 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.llm.columns import text_slices, utf8
 from starmart.llm.repeat_index import Units, covered, repeated_windows, texts_of
@@ -31,14 +32,15 @@ def hashed_eights(data: np.ndarray) -> np.ndarray:
     return scramble(words)
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 50, carried: Column | None = None, whole: bool = False) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts in a document
     of smaller ``doc_id``.
 
     Returns doc_id, n_bytes, ``kept`` (the remaining bytes, which may end inside a character)
     and ``spans`` (the maximal removed runs: begin and end in bytes). A null or empty text has no
-    bytes; a row without doc_id is kept whole; equal rows give equal results; other columns
-    are ignored. ``length`` must be at least 32."""
+    bytes; a row without doc_id is kept whole; equal rows give equal results; of other columns only the
+    expression ``carried`` is returned, under that name. With ``whole``, characters that a cut
+    leaves incomplete go too. ``length`` must be at least 32."""
     if length < GRAM_BYTES + 8:
         raise ValueError(f"length must be at least {GRAM_BYTES + 8}")
 
@@ -51,15 +53,19 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
                     begin, end = covered(some.column("repeats"), row, length)
                     text = data[offsets[row] : offsets[row + 1]]
                     edges = [0, *np.column_stack([begin, end]).ravel().tolist(), len(text)]
-                    kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
+                    left = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+                    kept.append(left.decode("utf-8", "ignore").encode() if whole and len(begin) else left)
                     spans.append([{"begin": a, "end": b} for a, b in zip(edges[1:-1:2], edges[2:-1:2], strict=True)])
                 yield pa.RecordBatch.from_arrays(
-                    [some.column("doc_id"), pa.array(np.diff(offsets)), pa.array(kept, pa.binary()), pa.array(spans, pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())])))],
-                    ["doc_id", "n_bytes", "kept", "spans"],
+                    [some.column("doc_id"), pa.array(np.diff(offsets)), pa.array(kept, pa.binary()), pa.array(spans, pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))), *(some.column(c) for c in names)],
+                    ["doc_id", "n_bytes", "kept", "spans", *names],
                 )
 
-    repeats = repeated_windows(texts_of(docs), WindowShape(length, GRAM_BYTES, 8), Units(text_bytes, hashed_eights, np.uint8), within=False)
-    return repeats.mapInArrow(cut, "doc_id long, n_bytes long, kept binary, spans array<struct<begin:long,end:long>>")
+    texts = texts_of(docs, *([] if carried is None else [carried.alias("carried")]))
+    names = texts.columns[2:]
+    schema = StructType.fromDDL("doc_id long, n_bytes long, kept binary, spans array<struct<begin:long,end:long>>")
+    schema = StructType([*schema, *texts.schema[2:]])
+    return repeated_windows(texts, WindowShape(length, GRAM_BYTES, 8), Units(text_bytes, hashed_eights, np.uint8), within=False).mapInArrow(cut, schema)
 
 
 def corpus_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,12 +84,11 @@ def corpus_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame
 def with_repeats_removed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with repeated strings of 50 bytes cut out of their text. Characters that a cut
     leaves incomplete go too; ``n_chars``, if there is such a column, is counted anew."""
-    readable = F.pandas_udf(lambda kept: kept.map(lambda data: data.decode("utf-8", "ignore")), "string")
-    cleaned = remove_repeated_bytes(docs.where("doc_id IS NOT NULL")).select("doc_id", readable("kept").alias("kept")).distinct()
-    others = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row"), (F.col("text").isNull()).alias("missing"), F.col("doc_id").alias("id"), F.when(F.col("doc_id").isNull(), F.col("text")).alias("own"))
-    joined = others.join(cleaned.withColumnRenamed("doc_id", "id"), "id", "left")
-    text = F.when(~F.col("missing"), F.coalesce("kept", "own"))
-    fields = {c: F.col("row").getField(c) for c in docs.columns if c != "text"} | {"text": text}
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    carried = F.struct(F.struct("doc_id", *others).alias("row"), F.col("text").isNull().alias("missing"))
+    cleaned = remove_repeated_bytes(docs, carried=carried, whole=True)
+    text = F.when(~F.col("carried.missing"), F.col("kept").cast("string"))
+    fields = {c: F.col("carried.row").getField(c) for c in ("doc_id", *others)} | {"text": text}
     if "n_chars" in fields:
         fields["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
-    return joined.select(*(fields[c].alias(c) for c in docs.columns))
+    return cleaned.select(*(fields[c].alias(c) for c in docs.columns))

@@ -19,14 +19,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.columns import text_slices
 from starmart.llm.repeats import RUN_TYPES, Levels, Runs, WindowShape, join_runs, neighbours_joined, ranges, runs_of, settle, unsure, windows_of
 
 #: Entries that a task sorts at once.
-BATCH_RUNS = 1 << 20
+BATCH_RUNS = 1 << 18
 #: Ranges of the hash for each shuffle partition; a task holds one range at a time.
 SLICES_PER_PARTITION = 4
 PACKED = "slice int, key binary, text binary, doc binary, start binary, count binary, settled boolean"
@@ -132,10 +132,11 @@ def merger(within: bool):
     return task
 
 
-def texts_of(docs: DataFrame) -> DataFrame:
-    """doc_id as a long, and text. A long is taken as it is: Spark reuses a shuffle of plain columns."""
+def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
+    """doc_id as a long, text, and ``more``. A long is taken as it is: Spark reuses a shuffle of
+    plain columns."""
     kind = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id" if kind == "bigint" else F.col("doc_id").cast("long"), "text")
+    return docs.select("doc_id" if kind == "bigint" else F.col("doc_id").cast("long"), "text", *more)
 
 
 def coverer(shape: WindowShape, units: Units, slices: int):
@@ -191,9 +192,9 @@ def comparer(shape: WindowShape, units: Units, within: bool):
 
 
 def repeated_windows(docs: DataFrame, shape: WindowShape, units: Units, within: bool) -> DataFrame:
-    """Columns doc_id, text and ``repeats``: for each document the stretches (start, count) of
+    """The columns of ``docs`` and ``repeats``: for each document the stretches (start, count) of
     windows that also start in a document of smaller id or, if ``within``, earlier in the same
-    document. ``docs`` has doc_id and text; rows without an id are left out of the comparison
+    document. ``docs`` has doc_id and text at least; rows without an id are left out of the comparison
     and have no repeats."""
     slices = SLICES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -201,7 +202,7 @@ def repeated_windows(docs: DataFrame, shape: WindowShape, units: Units, within:
         return F.collect_list(F.when(F.col("repeated") == repeated, F.struct("start", "count")))
 
     known = docs.where("doc_id IS NOT NULL")
-    samples = known.mapInArrow(sampler(shape, units, slices, within), PACKED)
+    samples = known.select("doc_id", "text").mapInArrow(sampler(shape, units, slices, within), PACKED)
     index = samples.repartition("slice").sortWithinPartitions("slice").mapInArrow(merger(within), FOUND)
     first = index.groupBy("doc_id").agg(stretches(True).alias("repeats"), stretches(False).alias("unsure"))
     asked = known.join(first.select("doc_id", "unsure").where(F.size("unsure") > 0), "doc_id")
@@ -212,7 +213,7 @@ def repeated_windows(docs: DataFrame, shape: WindowShape, units: Units, within:
     # joined with the same rows as above, so that Spark deals the texts out only once
     joined = known.join(first.select("doc_id", "repeats"), "doc_id", "left").join(second, "doc_id", "left")
     repeats = F.concat(F.coalesce("repeats", none), F.coalesce("more", none)).alias("repeats")
-    return joined.select("doc_id", "text", repeats).unionByName(docs.where("doc_id IS NULL").select("doc_id", "text", none.alias("repeats")))
+    return joined.select(*docs.columns, repeats).unionByName(docs.where("doc_id IS NULL").select("*", none.alias("repeats")))
 
 
 def covered(repeats: pa.ListArray, row: int, length: int) -> tuple[np.ndarray, np.ndarray]:
