@@ -253,16 +253,19 @@ def unordered_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def line_price_vs_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per ordered product: lines, lines priced off the catalog, and the mean price ratio."""
+    """Per ordered product: lines, lines priced off the catalog, and the mean price ratio.
+
+    Lines are counted per price before the join, so that a much sold product brings few rows to it."""
     valid = _valid(spark, source_dir)
+    prices = valid["src_order_details"].groupBy("product_id", "price_per_unit").agg(F.count(F.lit(1)).alias("n"))
+    ratio = F.col("price_per_unit").cast("double") / F.col("unit_price").cast("double")
     return (
-        valid["src_order_details"].select("product_id", "price_per_unit")
-        .join(valid["src_product"].select("product_id", "unit_price"), "product_id")
+        prices.join(valid["src_product"].select("product_id", "unit_price"), "product_id")
         .groupBy("product_id").agg(
-            F.count(F.lit(1)).cast("long").alias("lines"),
-            F.count_if(F.col("price_per_unit") != F.col("unit_price")).cast("long").alias("off_catalog_lines"),
-            F.avg(F.col("price_per_unit").cast("double") / F.col("unit_price").cast("double"))
-            .alias("mean_price_ratio"),
+            F.sum("n").alias("lines"),
+            F.sum(F.when(F.col("price_per_unit") != F.col("unit_price"), F.col("n")).otherwise(0))
+            .alias("off_catalog_lines"),
+            (F.sum(F.col("n") * ratio) / F.sum("n")).alias("mean_price_ratio"),
         )
     )
 
