@@ -131,15 +131,20 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _check_table(table: str, raw: DataFrame, checked: dict[str, DataFrame]) -> DataFrame:
+def with_value_checks(table: str, raw: DataFrame) -> DataFrame:
+    """Current rows with the columns that break a rule by their own value; reads no other table."""
     spec = SOURCE[table]
-    df = current_rows(raw, spec)
-    df = df.select(
+    return current_rows(raw, spec).select(
         "*",
         null_columns(spec).alias("_nulls"),
         range_breaks(table).alias("_ranges"),
         date_breaks(table).alias("_dates"),
     )
+
+
+def _check_table(table: str, raw: DataFrame, checked: dict[str, DataFrame]) -> DataFrame:
+    spec = SOURCE[table]
+    df = with_value_checks(table, raw)
     missing, parent_bad = [], []
     for i, fk in enumerate(spec.foreign_keys):
         parent_spec = SOURCE[fk.parent]

@@ -1,7 +1,7 @@
 """Source-level reports: constraint checks, profiles, change capture and current rows.
 
-All of them read the checked current rows staged by ``plans.ingest`` (or the raw extracts,
-where a report is about deliveries rather than current rows) and reduce them with set-based
+They read the checked current rows staged by ``plans.ingest``, or only the extracts they are
+about (deliveries, value ranges, date order), and reduce them with set-based
 aggregates; none of them moves a key's rows into one task.
 """
 
@@ -15,7 +15,7 @@ from starmart.model import DATE_ORDER_RULES, RANGE_RULES, SOURCE, SOURCE_ORDER
 from starmart.operators.changes import changed_versions
 from starmart.operators.profile import profile_columns
 from starmart.operators.quality import primary_key_report, self_reference_breaks
-from starmart.plans.ingest import _union, checked_source
+from starmart.plans.ingest import _union, checked_source, with_value_checks
 from starmart.session import new_workspace
 from starmart.sources.current import newest_line_versions
 from starmart.sources.store import TableStore
@@ -102,12 +102,14 @@ def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current values outside their allowed range."""
-    return range_report(checked_source(spark, source_dir).checked)
+    tables = {table for table, *_ in RANGE_RULES}
+    return range_report({t: with_value_checks(t, read_extract(spark, source_dir, t)) for t in tables})
 
 
 def check_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current orders whose required or shipped date lies before the order date."""
-    return date_order_report(checked_source(spark, source_dir).checked)
+    table = DATE_ORDER_RULES[0][0]
+    return date_order_report({table: with_value_checks(table, read_extract(spark, source_dir, table))})
 
 
 def check_self_reference(spark: SparkSession, source_dir: str) -> DataFrame:
