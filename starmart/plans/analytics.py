@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.measures import month_index, turnover_percent, turnover_truncate
+from starmart.functions.measures import line_value, month_index, turnover_percent, turnover_truncate
 from starmart.model import MONEY_SUM
 from starmart.operators.hierarchy import descendants, walk_to_top
 from starmart.operators.subtotals import subtotals
@@ -181,8 +181,47 @@ def discount_mode_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def freight_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freight beside turnover per category: an order's freight is divided among its lines by
+    their value before any discount.
+
+    Lines are summed per order and category first, so an order has no more rows than there are
+    categories."""
+    per = order_lines(spark, source_dir).groupBy("order_id", "category_name").agg(
+        F.sum(line_value()).alias("_value"), F.sum(turnover_truncate()).alias("_t"), F.max("freight_cost").alias("_cost")
+    )
+    whole = F.sum("_value").over(Window.partitionBy("order_id"))
+    return (
+        per.withColumn("_part", F.col("_cost").cast("double") * F.col("_value") / whole)
+        .groupBy(F.col("category_name").alias("category"))
+        .agg(F.count(F.lit(1)).cast("long").alias("orders"), F.sum("_part").alias("freight"),
+             F.sum("_t").cast(MONEY_SUM).alias("total_turnover"))
+        .withColumn("freight_ratio", F.when(F.col("total_turnover") != 0, F.col("freight") / F.col("total_turnover").cast("double")))
+    )
+
+
 # -- customers ----------------------------------------------------------------------------------
 
+def turnover_by_city_at_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Turnover by the country and city where customers were based when they ordered: the newest
+    version of the customer delivered by the order day (UTC), or the first one if none was.
+
+    Orders are summed per customer and day before they meet the customer's versions, so that a
+    customer with a large share of all orders brings few rows to the join."""
+    per_order = order_lines(spark, source_dir).groupBy("customer_id", "order_date", "order_id").agg(
+        F.sum(turnover_truncate()).alias("_t"))
+    days = per_order.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("_n"), F.sum("_t").alias("_t"))
+    versions = read_extract(spark, source_dir, "src_customer").select(
+        "customer_id", F.struct("ingested_at", "country", "city").alias("_version"),
+        F.date_from_unix_date(F.floor(F.unix_seconds("ingested_at") / 86400).cast("int")).alias("_day"),
+    )
+    by_then = F.max(F.when(F.col("_day") <= F.col("order_date"), F.col("_version")))
+    based = days.join(versions, "customer_id").groupBy("customer_id", "order_date", "_n", "_t").agg(
+        F.coalesce(by_then, F.min("_version")).alias("_at"))
+    return based.groupBy(F.col("_at.country").alias("country"), F.col("_at.city").alias("city")).agg(
+        F.sum("_n").cast("long").alias("orders"), F.sum("_t").cast(MONEY_SUM).alias("total_turnover"))
+
+
 def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer: last order date, days since it, number of orders and turnover."""
     lines = order_lines(spark, source_dir)

@@ -15,7 +15,7 @@ WITH_SQL = [
     "star_join_lines", "discount_mode_gap", "customer_rfm", "customer_cohorts",
     "inactive_customers", "orders_without_lines", "unordered_products", "line_price_vs_catalog",
     "late_shipments_by_shipper", "namesake_members", "late_arriving_lines",
-    "product_pairs_in_orders",
+    "product_pairs_in_orders", "freight_by_category", "turnover_by_city_at_order",
 ]
 
 
