@@ -267,7 +267,8 @@ class Warehouse:
 
 def _publish_checked(store: TableStore, parts: dict[str, list[str]], replace: bool,
                      meta: dict | None = None) -> None:
-    """Check integrity of what would become current, then publish it in one step."""
+    """Check integrity of what would become current, then publish it in one step, with the number
+    of rows in each table."""
     current = store.parts()
     tables = {}
     for name in WAREHOUSE_TABLES:
@@ -279,7 +280,8 @@ def _publish_checked(store: TableStore, parts: dict[str, list[str]], replace: bo
     bad = store.spark.read.parquet(found).count()
     if bad:
         raise IntegrityError(f"warehouse integrity violated {bad} times, nothing published; see {found}")
-    store.publish(parts, replace=replace, meta=meta)
+    rows = {r["table_name"]: r["row_count"] for r in summarize(tables).collect()}
+    store.publish(parts, replace=replace, meta={**(store.meta() if meta is None else meta), "rows": rows})
 
 
 def full_refresh(checked: CheckedSource, store: TableStore, mode: str = "truncate") -> Warehouse:
@@ -389,10 +391,20 @@ def _stage(spark: SparkSession, df: DataFrame) -> DataFrame:
 def truncate_cascade(store: TableStore, table: str) -> list[str]:
     """Empty ``table`` and every table whose keys reference it, in one publish."""
     emptied = [table, *dependents(table)]
-    store.truncate(emptied)
+    meta = store.meta()
+    rows = {**meta.get("rows", {}), **dict.fromkeys(emptied, 0)}
+    store.publish({t: [] for t in emptied}, meta={**meta, "rows": rows})
     return emptied
 
 
+def load_history(store: TableStore) -> DataFrame:
+    """Every version of the warehouse that was published, replaced ones included: when, and how
+    many rows each table had in it."""
+    counts = [F.get_json_object("meta", f"$.rows.{t}").cast("long").alias(t) for t in WAREHOUSE_TABLES]
+    return store.history().select(
+        F.col("version").cast("int").alias("version"), F.timestamp_millis("published_at_ms").alias("published_at"), *counts)
+
+
 # ---------------------------------------------------------------------------------------------
 # Session-level reuse of a loaded warehouse
 # ---------------------------------------------------------------------------------------------

@@ -82,6 +82,10 @@ class TableStore:
         """Small values published with the newest version (such as the last applied batch)."""
         return self._latest()[2]
 
+    def history(self) -> DataFrame:
+        """One row per published version: number, time, parts of each table, and metadata."""
+        return self.spark.read.schema(MANIFEST_SCHEMA).json(self._manifest_path())
+
     def publish(self, changes: dict[str, list[str]], replace: bool = True,
                 meta: dict | None = None, appends: dict[str, list[str]] | None = None) -> int:
         """Make ``changes`` current in one step: each named table gets exactly those parts
