@@ -8,8 +8,8 @@
 3. Where an anchor stands in different texts (at the ends of a repeated passage), the text around
    it is dealt out by the same ranges, and its windows are compared one by one.
 
-Documents are compared through 96 bits of hash of the windows' text; nothing is capped or
-sampled in the sense of being left out.
+Texts with the same anchor are told apart by 64 bits of hash of everything that their windows
+cover, single windows by 128 bits; nothing is capped or sampled in the sense of being left out.
 """
 
 from __future__ import annotations

@@ -37,8 +37,11 @@ class Runs(NamedTuple):
         return Runs(*(column[rows] for column in self))
 
 
+#: Bits of the key that are kept. The key only brings together what may be equal, and the text's
+#: hash covers the anchor too; the zeros take no room once compressed.
+KEY_BITS = ~np.uint64(0xFFFF)
 #: Types of the columns of Runs.
-RUN_TYPES = (np.uint64, np.uint32, np.int64, np.int64, np.int32)
+RUN_TYPES = (np.uint64, np.uint64, np.int64, np.int64, np.int32)
 
 
 def no_runs() -> Runs:
@@ -67,11 +70,6 @@ def follow(acc: np.ndarray, unit: np.ndarray) -> np.ndarray:
     return acc
 
 
-def upper_half(x: np.ndarray) -> np.ndarray:
-    """32 well-mixed bits of each hash."""
-    return (scramble(x) >> np.uint64(32)).astype(np.uint32)
-
-
 class WindowShape(NamedTuple):
     """``length`` units a window, ``gram`` units a gram; a unit hash covers ``stride`` units."""
 
@@ -154,9 +152,9 @@ def runs_of(shape: WindowShape, docs: np.ndarray, units: np.ndarray, offsets: np
             start, stop, part = start[inside], stop[inside], part[inside]
         text = follow(shape.window_hashes(grams, start), shape.window_hashes(grams, stop - 1))
         text += (stop - start).astype(np.uint64)
-        key = scramble(grams[anchor[start]] + FACTOR_B)
+        key = scramble(grams[anchor[start]] + FACTOR_B) & KEY_BITS
         place = start + (parts.first - parts.begin + begin)[part]
-        found.append(Runs(key, upper_half(text), docs[parts.row[part]], place, (stop - start).astype(np.int32)))
+        found.append(Runs(key, scramble(text), docs[parts.row[part]], place, (stop - start).astype(np.int32)))
     return join_runs(found)
 
 
@@ -174,7 +172,7 @@ def windows_of(shape: WindowShape, runs: Runs, units: np.ndarray, hashed: Callab
         key = scramble(shape.window_hashes(grams, at))
         ends = follow(grams[at + shape.length - shape.gram], grams[at])
         start = ranges(runs.start[parts.row] + parts.first, parts.windows)
-        found.append(Runs(key, upper_half(ends), np.repeat(runs.doc[parts.row], parts.windows), start, np.ones(len(at), np.int32)))
+        found.append(Runs(key, scramble(ends), np.repeat(runs.doc[parts.row], parts.windows), start, np.ones(len(at), np.int32)))
     return join_runs(found)
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
-from starmart.llm.byte_repeats import corpus_without_repeated_bytes, remove_repeated_bytes
+from starmart.llm.byte_repeats import GRAM_BYTES, corpus_without_repeated_bytes, hashed_eights, remove_repeated_bytes
+from starmart.llm.repeats import WindowShape, runs_of, settle
 from starmart.llm.word_repeats import corpus_without_repeated_words, remove_repeated_words
 
 
@@ -90,3 +92,14 @@ def test_corpus_digests(spark, tmp_path):
     by_byte = {r.doc_id: r for r in corpus_without_repeated_bytes(spark, str(tmp_path)).collect()}
     assert (by_byte[2].n_removed, by_byte[2].n_spans) == (len(text), 1)
     assert by_byte[2].kept_sha256 == hashlib.sha256(b" more").hexdigest()
+
+
+def test_many_texts_at_one_anchor_differ():
+    """A passage that 400,000 documents continue differently: no two runs have the same text."""
+    n, rng = 400_000, np.random.default_rng(5)
+    texts = np.empty((n, 50), np.uint8)
+    texts[:, :40] = rng.integers(0, 256, 40)
+    texts[:, 40:] = rng.integers(0, 256, (n, 10))
+    runs = runs_of(WindowShape(50, GRAM_BYTES, 8), np.arange(n), texts.ravel(), np.arange(n + 1) * 50, hashed_eights)
+    assert len(runs.key) == n and np.unique(runs.key, return_counts=True)[1].max() > n / 4
+    assert len(settle(runs, within=False)[1].key) == 0
