@@ -65,7 +65,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, carried: Column | N
     names = texts.columns[2:]
     schema = StructType.fromDDL("doc_id long, n_bytes long, kept binary, spans array<struct<begin:long,end:long>>")
     schema = StructType([*schema, *texts.schema[2:]])
-    return repeated_windows(texts, WindowShape(length, GRAM_BYTES, 8), Units(text_bytes, hashed_eights, np.uint8), within=False).mapInArrow(cut, schema)
+    return repeated_windows(texts, WindowShape(length, GRAM_BYTES, 8), Units(text_bytes, hashed_eights), within=False).mapInArrow(cut, schema)
 
 
 def corpus_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,11 +5,12 @@
    third of all documents reaches the index once a task.
 2. The sorted samples are dealt by ranges of the anchor's hash. The task of a range adds them to
    an index of geometrically growing levels, whose merges find the repeats between tasks.
-3. Where an anchor stands in different texts (at the ends of a repeated passage), the text around
-   it is dealt out by the same ranges, and its windows are compared one by one.
+3. Where an anchor stands in different texts (at the ends of a repeated passage), its windows are
+   compared one by one. They go through the same two steps, dealt by their own hash, so the ends of
+   a passage that many documents share are spread over all tasks.
 
 Texts with the same anchor are told apart by 64 bits of hash of everything that their windows
-cover, single windows by 128 bits; nothing is capped or sampled in the sense of being left out.
+cover, single windows by 80 bits; nothing is capped or sampled in the sense of being left out.
 """
 
 from __future__ import annotations
@@ -32,8 +33,6 @@ SLICES_PER_PARTITION = 4
 PACKED = "slice int, key binary, text binary, doc binary, start binary, count binary, settled boolean"
 FOUND = "doc_id long, start long, count int, repeated boolean"
 
-COVERED = "slice int, units binary, doc binary, start binary, count binary"
-
 
 class Units(NamedTuple):
     """How documents are read: ``read`` gives the units of a slice of rows and where each document
@@ -41,17 +40,18 @@ class Units(NamedTuple):
 
     read: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
     hashed: Callable[[np.ndarray], np.ndarray]
-    kind: type
 
 
 def planes(column: np.ndarray) -> bytes:
-    """The values' first bytes, then their second bytes and so on: small numbers then compress."""
-    return np.ascontiguousarray(column.view(np.uint8).reshape(len(column), -1).T).tobytes()
+    """The values' first bytes, then their second bytes and so on, compressed, after their length."""
+    data = np.ascontiguousarray(column.view(np.uint8).reshape(len(column), -1).T).tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
 def from_planes(data: bytes, kind: type) -> np.ndarray:
     width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+    plain = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
 def slice_bounds(keys: np.ndarray, slices: int) -> np.ndarray:
@@ -76,14 +76,16 @@ def packed(runs: Runs, slices: int, settled: bool) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([n for n, _, _ in some], pa.int32()), *columns, pa.array([settled] * len(some))], ["slice", *Runs._fields, "settled"])
 
 
+def settled(parts: list[Runs], slices: int, within: bool) -> Iterator[pa.RecordBatch]:
+    """What repeats among a task's own runs, and the first occurrences for the index."""
+    index, repeats = settle(join_runs(parts), within)
+    yield from packed(index, slices, False)
+    yield from packed(neighbours_joined(repeats), slices, True)
+
+
 def sampler(shape: WindowShape, units: Units, slices: int, within: bool):
     """Task that samples documents and settles what repeats among them."""
 
-    def settled(parts: list[Runs]) -> Iterator[pa.RecordBatch]:
-        index, repeats = settle(join_runs(parts), within)
-        yield from packed(index, slices, False)
-        yield from packed(neighbours_joined(repeats), slices, True)
-
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
         for batch in batches:
@@ -91,10 +93,10 @@ def sampler(shape: WindowShape, units: Units, slices: int, within: bool):
                 parts.append(runs_of(shape, some.column("doc_id").to_numpy(), *units.read(some), units.hashed))
                 held += len(parts[-1].key)
                 if held >= BATCH_RUNS:
-                    yield from settled(parts)
+                    yield from settled(parts, slices, within)
                     parts, held = [], 0
         if held:
-            yield from settled(parts)
+            yield from settled(parts, slices, within)
 
     return task
 
@@ -139,54 +141,30 @@ def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select("doc_id" if kind == "bigint" else F.col("doc_id").cast("long"), "text", *more)
 
 
-def coverer(shape: WindowShape, units: Units, slices: int):
-    """Task that deals out the text of the runs in column ``unsure``."""
+def coverer(shape: WindowShape, units: Units, slices: int, within: bool):
+    """Task that hashes the single windows of the runs in column ``unsure``, settles what repeats among
+    them, and deals out the first occurrences by the window's own hash."""
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
         for batch in batches:
             for some in text_slices(batch):
                 text, offsets = units.read(some)
                 asked = some.column("unsure")
                 start, count = (asked.flatten().field(i).to_numpy() for i in range(2))
                 row = np.repeat(np.arange(some.num_rows), asked.value_lengths().to_numpy())
-                size = count + shape.length - 1
-                covered = text[ranges(offsets[row] + start, size)]
-                # each asked run has a single anchor, so it gives one run again, with its key
-                runs = runs_of(shape, np.arange(len(row)), covered, np.append(0, np.cumsum(size)), units.hashed)
-                order = np.argsort(runs.key)
-                asked_run = runs.doc[order]
-                bounds = slice_bounds(runs.key[order], slices)
-                begin = np.cumsum(size) - size
-                doc = some.column("doc_id").to_numpy()
-                rows = []
-                for number in np.flatnonzero(np.diff(bounds)):
-                    own = asked_run[bounds[number] : bounds[number + 1]]
-                    rows.append((int(number), covered[ranges(begin[own], size[own])].tobytes(), planes(doc[row[own]]), planes(start[own].astype(np.int64)), planes(count[own].astype(np.int32))))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["slice", "units", "doc", "start", "count"]).cast(pa.schema([("slice", pa.int32()), *((c, pa.binary()) for c in ("units", "doc", "start", "count"))]))
-
-    return task
-
-
-def comparer(shape: WindowShape, units: Units, within: bool):
-    """Task that compares the single windows of one slice of runs after another."""
-
-    def settled(rows: list[dict]) -> Iterator[pa.RecordBatch]:
-        if rows:
-            doc, start, count = (np.concatenate([from_planes(row[c], kind) for row in rows]) for c, kind in (("doc", np.int64), ("start", np.int64), ("count", np.int32)))
-            runs = Runs(doc, doc, doc, start, count)
-            text = np.frombuffer(b"".join(row["units"] for row in rows), units.kind)
-            yield from found(neighbours_joined(settle(windows_of(shape, runs, text, units.hashed), within)[1]), True)
-
-    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[dict] = []
-        for batch in batches:
-            for row in batch.to_pylist():
-                if rows and row["slice"] != rows[0]["slice"]:
-                    yield from settled(rows)
-                    rows = []
-                rows.append(row)
-        yield from settled(rows)
+                doc = some.column("doc_id").to_numpy()[row]
+                batch_of = (np.cumsum(count, dtype=np.int64) - 1) // BATCH_RUNS
+                for own in np.split(np.arange(len(row)), np.flatnonzero(np.diff(batch_of)) + 1):
+                    runs = Runs(doc[own], doc[own], doc[own], start[own], count[own])
+                    covered = text[ranges(offsets[row[own]] + start[own], count[own] + shape.length - 1)]
+                    parts.append(windows_of(shape, runs, covered, units.hashed))
+                    held += len(parts[-1].key)
+                    if held >= BATCH_RUNS:
+                        yield from settled(parts, slices, within)
+                        parts, held = [], 0
+        if held:
+            yield from settled(parts, slices, within)
 
     return task
 
@@ -206,8 +184,8 @@ def repeated_windows(docs: DataFrame, shape: WindowShape, units: Units, within:
     index = samples.repartition("slice").sortWithinPartitions("slice").mapInArrow(merger(within), FOUND)
     first = index.groupBy("doc_id").agg(stretches(True).alias("repeats"), stretches(False).alias("unsure"))
     asked = known.join(first.select("doc_id", "unsure").where(F.size("unsure") > 0), "doc_id")
-    covered = asked.mapInArrow(coverer(shape, units, slices), COVERED)
-    compared = covered.repartition("slice").sortWithinPartitions("slice").mapInArrow(comparer(shape, units, within), FOUND)
+    windows = asked.mapInArrow(coverer(shape, units, slices, within), PACKED)
+    compared = windows.repartition("slice").sortWithinPartitions("slice").mapInArrow(merger(within), FOUND).where("repeated")
     second = compared.groupBy("doc_id").agg(stretches(True).alias("more"))
     none = F.array().cast("array<struct<start:long,count:int>>")
     # joined with the same rows as above, so that Spark deals the texts out only once

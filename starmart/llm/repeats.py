@@ -40,6 +40,8 @@ class Runs(NamedTuple):
 #: Bits of the key that are kept. The key only brings together what may be equal, and the text's
 #: hash covers the anchor too; the zeros take no room once compressed.
 KEY_BITS = ~np.uint64(0xFFFF)
+#: Bits of a second hash by which single windows are compared besides their key's 64.
+MORE_BITS = np.uint64(0xFFFF)
 #: Types of the columns of Runs.
 RUN_TYPES = (np.uint64, np.uint64, np.int64, np.int64, np.int32)
 
@@ -172,7 +174,7 @@ def windows_of(shape: WindowShape, runs: Runs, units: np.ndarray, hashed: Callab
         key = scramble(shape.window_hashes(grams, at))
         ends = follow(grams[at + shape.length - shape.gram], grams[at])
         start = ranges(runs.start[parts.row] + parts.first, parts.windows)
-        found.append(Runs(key, scramble(ends), np.repeat(runs.doc[parts.row], parts.windows), start, np.ones(len(at), np.int32)))
+        found.append(Runs(key, scramble(ends) & MORE_BITS, np.repeat(runs.doc[parts.row], parts.windows), start, np.ones(len(at), np.int32)))
     return join_runs(found)
 
 

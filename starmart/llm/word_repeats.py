@@ -59,7 +59,7 @@ def remove_repeated_words(docs: DataFrame, length: int = 20) -> DataFrame:
                     ["doc_id", "n_words", "kept", "spans"],
                 )
 
-    repeats = repeated_windows(texts_of(docs), WindowShape(length, GRAM_WORDS), Units(word_hashes, np.copy, np.uint64), within=True)
+    repeats = repeated_windows(texts_of(docs), WindowShape(length, GRAM_WORDS), Units(word_hashes, np.copy), within=True)
     return repeats.mapInArrow(cut, "doc_id long, n_words long, kept string, spans array<struct<begin:long,end:long>>")
 
 

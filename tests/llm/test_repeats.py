@@ -6,9 +6,11 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from starmart.llm.byte_repeats import GRAM_BYTES, corpus_without_repeated_bytes, hashed_eights, remove_repeated_bytes
+from starmart.llm.byte_repeats import GRAM_BYTES, corpus_without_repeated_bytes, hashed_eights, remove_repeated_bytes, text_bytes
+from starmart.llm.repeat_index import Units, coverer, from_planes
 from starmart.llm.repeats import WindowShape, runs_of, settle
 from starmart.llm.word_repeats import corpus_without_repeated_words, remove_repeated_words
 
@@ -103,3 +105,21 @@ def test_many_texts_at_one_anchor_differ():
     runs = runs_of(WindowShape(50, GRAM_BYTES, 8), np.arange(n), texts.ravel(), np.arange(n + 1) * 50, hashed_eights)
     assert len(runs.key) == n and np.unique(runs.key, return_counts=True)[1].max() > n / 4
     assert len(settle(runs, within=False)[1].key) == 0
+
+
+def test_ends_of_a_shared_passage_are_spread():
+    """Each document goes on differently after one passage; the windows over its end go to all slices."""
+    rng, slices = random.Random(6), 16
+    passage = "".join(rng.choices("abcdefgh", k=60))
+    texts = [passage + "".join(rng.choices("abcdefgh", k=40)) for _ in range(2000)]
+    asked = pa.array([[{"start": 5, "count": 20}]] * len(texts), pa.list_(pa.struct([("start", pa.int64()), ("count", pa.int32())])))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts)), pa.int64()), pa.array(texts), asked], ["doc_id", "text", "unsure"])
+    sizes, repeats = [0] * slices, 0
+    for out in coverer(WindowShape(50, GRAM_BYTES, 8), Units(text_bytes, hashed_eights), slices, False)([batch]):
+        for row in out.to_pylist():
+            if row["settled"]:
+                repeats += from_planes(row["count"], np.int32).sum()
+            else:
+                sizes[row["slice"]] += len(from_planes(row["key"], np.uint64))
+    assert sum(sizes) + repeats == 20 * len(texts) and repeats >= 6 * (len(texts) - 1)
+    assert max(sizes) < 2 * sum(sizes) / slices
