@@ -141,7 +141,10 @@ def corpus_languages(spark: SparkSession, folder: str, tokenizers: str | None =
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents whose text has a language; those without any letter go."""
+    """The documents whose text has a language; those without any letter go, and only those if no
+    document tells its language."""
     languages = learn_languages(docs, vocabulary_path())
+    if not languages.names:
+        return docs.where(F.col("text").rlike(r"[\p{L}\p{Nl}\p{No}]"))
     found = docs.select(F.struct("*").alias("row"), language_of("text", languages).alias("language"))
     return found.where(F.col("language.lang_pred") != UNDETERMINED).select("row.*")

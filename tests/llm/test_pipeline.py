@@ -29,6 +29,14 @@ def test_steps_keep_what_is_clean(spark, tmp_path):
     assert {r.doc_id for r in steps["piece encoding"](spark, kept, str(tmp_path)).where(F.size("ids") > 0).collect()} == {1, 6, 7}
 
 
+def test_documents_without_language_labels_stay(spark, tmp_path):
+    rows = [(1, "plain words", None), (2, "日本語", None), (3, "12 34 ##", None), (4, None, None), (5, "", None)]  # made up for the test
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = dict(corpus_pipeline.STAGES)["language"](spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {1, 2}
+
+
 @pytest.mark.parametrize("table", ["odd", "sf0.001"])
 def test_whole_run(spark, sf0001, odd, table):
     folder = odd if table == "odd" else sf0001
