@@ -1,183 +1,105 @@
-"""SentencePiece encoding and decoding by a max-plus scan.
-
-A text is cut into the pieces whose scores add up to the most. A piece's score is the logarithm of its
-expected frequency, taken from its rank in the vocabulary. Words up to 64 characters are solved
-whole. A longer one is split into chunks: for every way a piece can reach over a chunk's two
-boundaries, a matrix holds the best score between them. Such matrices combine in any grouping (a
-max-plus product), so a scan gives the best state at each boundary, and then each chunk is traced
-back by itself.
+"""SentencePiece encoding and decoding, equal to the model's own.
+
+No piece of the vocabulary has a space after another character, so merges never cross such a place: a
+text is cut before each run of spaces, and each part is encoded by itself. Equal parts are encoded
+once a task.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from starmart.llm.columns import lists_of, text_slices
-from starmart.llm.pieces import CHUNK, SPACE, Pieces, by_length, numbered, padded, vocabulary_path
-
-#: Stands for a ``▁`` of the text itself, which must not be read back as a space: no text has this
-#: half of a surrogate pair, nor has the vocabulary, so the mark is written as its bytes.
-LITERAL_MARK = "\ud800"
-
-
-def piece_scores(pieces: Pieces) -> np.ndarray:
-    """Log frequency of each piece, falling with its rank as word frequencies do; the last entry
-    is for a character outside the vocabulary, which is written as its bytes."""
-    rank = np.arange(pieces.size + 1) - (pieces.bytes_from + 256) + 3.0
-    scores = -np.log(np.maximum(rank, pieces.size)) - 1.0
-    known = rank >= 3
-    scores[known] = -np.log(rank[known])
-    scores[-1] = -4 * np.log(pieces.size)
-    return scores
-
-
-def best_steps(edges: list[np.ndarray], scores: np.ndarray, first: np.ndarray, until: int, over: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Best score of reaching each position from the start scores ``first`` (a row for each word and
-    position), and the length of the last piece. Pieces start before ``until`` and may end
-    ``over`` characters after it."""
-    best, step = np.full((until + over + 1, len(first)), -np.inf), np.zeros((until + over + 1, len(first)), np.int8)
-    best[: first.shape[1]] = first.T
-    for end in range(1, until + over + 1):
-        for length in range(max(1, end - until + 1), min(end, len(edges)) + 1):
-            piece = edges[length - 1][:, end - length]
-            score = best[end - length] + np.where((piece >= 0) | (length == 1), scores[piece], -np.inf)
-            better = score > best[end]
-            best[end][better], step[end][better] = score[better], length
-    return best, step
-
-
-def ends_of(step: np.ndarray, at: np.ndarray, floor: np.ndarray) -> np.ndarray:
-    """Marks where pieces end on the best way back from ``at`` to ``floor``."""
-    ends, at = np.zeros(step.shape, bool), at.copy()
-    rows = np.flatnonzero(at > floor)
-    while len(rows):
-        ends[at[rows], rows] = True
-        at[rows] -= step[at[rows], rows]
-        rows = rows[at[rows] > floor[rows]]
-    return ends
-
-
-def ends_by_chunks(word: str, pieces: Pieces, scores: np.ndarray) -> np.ndarray:
-    """Where the best pieces of a long word end, by a scan over its chunks."""
-    states = pieces.longest
-    n = -(-len(word) // CHUNK)
-    codes = np.zeros(n * CHUNK + states, np.uint32)
-    codes[: len(word)] = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), np.uint32) + 1
-    windows = np.lib.stride_tricks.sliding_window_view(codes, CHUNK + states)[:: CHUNK][:n]
-    last = len(word) - (n - 1) * CHUNK
-    edges = [np.repeat(e, states, axis=0) for e in pieces.edges(windows)]
-    first = np.where(np.tile(np.eye(states, dtype=bool), (n, 1)), 0.0, -np.inf)
-    best, step = best_steps(edges, scores, first, CHUNK, states - 1)
-    scan = best[CHUNK : CHUNK + states].T.reshape(n, states, states)  # chunk, state before, state after
-    prefix, span = scan[:-1].copy(), 1
-    while span < len(prefix):
-        joined = np.stack([(prefix[:-span, i, :, None] + prefix[span:]).max(axis=1) for i in range(states)], axis=1)
-        prefix = np.concatenate([prefix[:span], joined])
-        span *= 2
-    enter, leave = np.zeros(n, int), np.zeros(n, int)
-    reached = np.concatenate([np.where(np.arange(states) == 0, 0.0, -np.inf)[None], prefix[:, 0]]) if n > 1 else np.where(np.arange(states) == 0, 0.0, -np.inf)[None]
-    enter[-1] = int((reached[-1] + best[last].reshape(n, states)[-1]).argmax())
-    for chunk in range(n - 2, -1, -1):  # only a state for each chunk is handed on
-        leave[chunk] = enter[chunk + 1]
-        enter[chunk] = int((reached[chunk] + scan[chunk, :, leave[chunk]]).argmax())
-    rows = np.arange(n) * states + enter
-    goal = CHUNK + leave
-    goal[-1] = last
-    marks = ends_of(step[:, rows], goal, enter)
-    ends = np.zeros(n * CHUNK + states + 1, bool)
-    for chunk in range(n):
-        ends[chunk * CHUNK : chunk * CHUNK + len(marks)] |= marks[:, chunk]
-    return np.flatnonzero(ends[: len(word) + 1])
-
-
-def encode_words(words: list[str], pieces: Pieces, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Piece ids of all words, one after another, and how many each word has."""
-    found: dict[int, np.ndarray] = {}
-    ids_of, sizes = [], np.zeros(len(words), np.int64)
-    for rows in by_length(words):
-        if len(words[rows[0]]) > CHUNK:
-            for row in rows:
-                ends = ends_by_chunks(words[row], pieces, scores)
-                parts = [words[row][a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
-                found[int(row)] = encode_words(parts, pieces, scores)[0]
-                sizes[row] = len(found[int(row)])
-            continue
-        codes, lengths = padded([words[i] for i in rows])
-        edges = pieces.edges(codes)
-        first = np.zeros((len(rows), 1))
-        best, step = best_steps(edges, scores, first, codes.shape[1])
-        ends = ends_of(step, lengths, np.zeros(len(rows), int)).T
-        row, end = np.nonzero(ends)
-        length = step[end, row]
-        piece = np.stack([np.pad(e, ((0, 0), (0, codes.shape[1] - e.shape[1])), constant_values=-1) for e in edges])[length - 1, row, end - length]
-        for at in np.flatnonzero(piece < 0)[::-1]:  # characters outside the vocabulary
-            data = chr(codes[row[at], end[at] - 1] - 1).replace(LITERAL_MARK, SPACE).encode()
-            piece = np.concatenate([piece[:at], np.frombuffer(data, np.uint8) + np.int32(pieces.bytes_from), piece[at + 1 :]])
-            row = np.concatenate([row[:at], np.repeat(row[at], len(data)), row[at + 1 :]])
-        sizes[rows] = np.bincount(row, minlength=len(rows))
-        ids_of.append((rows, piece))
-    begin = np.cumsum(sizes) - sizes
-    out = np.empty(sizes.sum(), np.int32)
-    for rows, piece in ids_of:
-        own = sizes[rows]
-        out[np.repeat(begin[rows] - (np.cumsum(own) - own), own) + np.arange(own.sum())] = piece
-    for row, piece in found.items():
-        out[begin[row] : begin[row] + sizes[row]] = piece
-    return out, sizes
+from starmart.llm.pieces import SPACE, vocabulary_path
+
+#: Spaces with the word after them, or at the end of the text.
+PART = re.compile(" +[^ ]*")
+#: Parts whose pieces a task remembers; beyond it, it forgets them all and starts anew.
+REMEMBERED = 400_000
+
+
+def with_literal_marks(part: str, model: SentencePieceProcessor) -> list[int]:
+    """Pieces of a part that has a ``▁`` of its own. The model would read it as a space, so it is
+    written as its bytes: a character that the part and the vocabulary lack holds its place."""
+    zero = model.piece_to_id("<0x00>")
+    as_bytes = lambda c: [zero + b for b in c.encode()]
+    other = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in part and model.encode(c)[-3:] == as_bytes(c))
+    ids, held, mark, at = model.encode(part.replace(SPACE, other)), as_bytes(other), as_bytes(SPACE), 0
+    while at < len(ids):
+        if ids[at : at + 3] == held:
+            ids[at : at + 3] = mark
+            at += 2
+        at += 1
+    return ids
+
+
+def encode_parts(parts: list[str], model: SentencePieceProcessor) -> list[list[int]]:
+    """Piece ids of each part; a part begins with a space, which the model adds by itself."""
+    found = model.encode([p[1:] for p in parts], num_threads=1)
+    for i, part in enumerate(parts):
+        if part == " ":
+            found[i] = [model.piece_to_id(SPACE)]
+        elif SPACE in part:
+            found[i] = with_literal_marks(part[1:], model)
+    return found
 
 
 def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
-    """doc_id and ``ids``, the best pieces of each text; a null text has null ids, an empty one
-    none. Every id is one of the model's, so its own decoder reads them too. The cut has the best
-    total score, which may differ from the one a merge order gives. Other columns are ignored."""
-    pieces = Pieces.load(model_path)
-    scores = piece_scores(pieces)
-
-    def ids(some: pa.RecordBatch) -> pa.Array:
-        texts = some.column("text").to_pylist()
-        split = [t.replace(SPACE, LITERAL_MARK).split(" ") if t else [] for t in texts]
-        code, distinct = numbered(w for words in split for w in words)
-        piece, sizes = encode_words([SPACE + w for w in distinct], pieces, scores)
-        begin, own = (np.cumsum(sizes) - sizes)[code], sizes[code]
-        taken = piece[np.repeat(begin - (np.cumsum(own) - own), own) + np.arange(own.sum())]
-        per_text = np.add.reduceat(np.append(own, 0), np.minimum(np.cumsum([0, *map(len, split[:-1])]), len(own))) if split else np.empty(0, int)
-        per_text = np.where(np.fromiter(map(len, split), np.int64, len(split)) > 0, per_text, 0)
-        lists = lists_of(taken, per_text)
-        return pa.ListArray.from_arrays(lists.offsets, lists.values, mask=pa.array([t is None for t in texts], pa.bool_()))
+    """doc_id and ``ids``, the pieces that the model cuts each text into; a null text has null ids, an
+    empty one none. Only a ``▁`` in a text is written otherwise, as its bytes, so that it isn't read
+    back as a space. Other columns are ignored."""
+    with open(model_path, "rb") as file:
+        proto = file.read()
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, known = SentencePieceProcessor(model_proto=proto), {}
         for batch in batches:
             for some in text_slices(batch):
-                yield pa.RecordBatch.from_arrays([some.column("doc_id"), ids(some)], ["doc_id", "ids"])
+                texts = some.column("text").to_pylist()
+                parts = [PART.findall(" " + t) if t else [] for t in texts]
+                if len(known) > REMEMBERED:
+                    known.clear()
+                new = [*{p for own in parts for p in own if p not in known}]
+                known.update(zip(new, map(tuple, encode_parts(new, model)), strict=True))
+                ids = [[*chain.from_iterable(map(known.__getitem__, own))] for own in parts]
+                lists = lists_of(np.fromiter(chain.from_iterable(ids), np.int32), np.array([*map(len, ids)], np.int64))
+                ids = pa.ListArray.from_arrays(lists.offsets, lists.values, mask=pa.array([t is None for t in texts], pa.bool_()))
+                yield pa.RecordBatch.from_arrays([some.column("doc_id"), ids], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(task, "doc_id long, ids array<int>")
 
 
-def decode_texts(encoded: DataFrame, model_path: str) -> DataFrame:
-    """doc_id and the ``text`` that ids stand for; the inverse of encode_texts. Ids outside the
-    vocabulary raise an error."""
+def text_of(ids: str | Column, model_path: str) -> Column:
+    """The text that piece ids stand for; null for null. Ids outside the vocabulary raise an error."""
     with open(model_path, "rb") as file:
-        model = file.read()
+        proto = file.read()
 
-    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = SentencePieceProcessor(model_proto=model)
+    @F.arrow_udf("string")
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = SentencePieceProcessor(model_proto=proto)
         for batch in batches:
-            texts = [None if ids is None else decoder.decode(ids) if ids else "" for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+            yield pa.array([None if own is None else model.decode(own) if own else "" for own in batch.to_pylist()], pa.string())
 
-    return encoded.select("doc_id", "ids").mapInArrow(task, "doc_id long, text string")
+    return decoded(ids)
+
+
+def decode_texts(encoded: DataFrame, model_path: str) -> DataFrame:
+    """doc_id and the ``text`` that ids stand for; the inverse of encode_texts."""
+    return encoded.select("doc_id", text_of("ids", model_path).alias("text"))
 
 
 def corpus_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Piece ids of every document: doc_id, ids and n_pieces."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return encode_texts(docs, vocabulary_path(tokenizers)).select("doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).cast("long").alias("n_pieces"))
+    """Piece ids of every document, and the text decoded from them: doc_id, ids, n_pieces and text."""
+    docs, model = spark.read.parquet(f"{folder}/documents.parquet"), vocabulary_path(tokenizers)
+    return encode_texts(docs, model).select("doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).cast("long").alias("n_pieces"), text_of("ids", model).alias("text"))
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

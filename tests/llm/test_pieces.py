@@ -1,4 +1,4 @@
-"""Piece segmentations against listing all of them, exact round trips and held-out languages."""
+"""Piece segmentations against listing all of them, ids against the library, exact round trips and held-out languages."""
 
 from __future__ import annotations
 
@@ -9,9 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from starmart.llm import piece_encoding
 from starmart.llm.language import Languages, corpus_languages, language_of, learn_languages, word_chances
-from starmart.llm.piece_encoding import decode_texts, encode_texts, encode_words, piece_scores
+from starmart.llm.piece_encoding import corpus_pieces, decode_texts, encode_texts
 from starmart.llm.pieces import Pieces, vocabulary_path
 
 #: Texts made up for the test.
@@ -42,15 +41,22 @@ def test_forward_pass_sums_all_cuts(pieces):
         assert np.allclose(got, np.log(total))
 
 
-def test_chunks_give_the_best_score(pieces, monkeypatch):
-    scores, rng = piece_scores(pieces), random.Random(4)
-    words = ["▁" + "".join(rng.choice(["the", "tion", "a", "qx", "ing"]) for _ in range(n)) for n in (3, 9, 18)]
-    total = lambda ids: scores[ids].sum()
-    whole = [total(encode_words([w], pieces, scores)[0]) for w in words]
-    for module in ("pieces", "piece_encoding"):
-        monkeypatch.setattr(f"starmart.llm.{module}.CHUNK", 17)
-    assert np.allclose(whole, [total(encode_words([w], pieces, scores)[0]) for w in words])
-    assert piece_encoding.CHUNK == 17
+def test_ids_equal_the_library(spark, sf001):
+    model = SentencePieceProcessor(model_file=vocabulary_path())
+    rng = random.Random(4)
+    made = ["".join(rng.choice(["the", "tion", "a", "qx", "ing", " ", "  ", "\n"]) for _ in range(n)) for n in (3, 9, 18, 900)]
+    corpus = [r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text").collect()]
+    texts = dict(enumerate([*made, *(t for t in ODD if t is None or "▁" not in t), *corpus]))
+    rows = encode_texts(spark.createDataFrame([*texts.items()], "doc_id long, text string"), vocabulary_path()).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        text = texts[row.doc_id]
+        assert row.ids == (None if text is None else model.encode(text)), text[:80]
+
+
+def test_query_decodes(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
+    assert docs.exceptAll(corpus_pieces(spark, sf0001).select("doc_id", "text")).count() == 0
 
 
 def test_round_trip(spark, sf0001):
