@@ -2,14 +2,17 @@
 
 A byte-level tokenizer never joins bytes over a single space between two other characters, so a text
 can be cut there and each part counted by itself. The count at the end of a part is the count before it
-plus its own: a prefix table, from which the tokens of any beginning, or the longest beginning
-within a budget, are read without encoding again. Equal parts are encoded once a task.
+plus its own. Within a part, a beginning that ends with one of the part's tokens has just the tokens up to
+there, unless it ends with white space. So a prefix table has an entry at each such place, also in texts
+without spaces, and how much fits a budget is read without encoding again. Equal parts are encoded
+once a task.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,9 +46,31 @@ def cut_at_spaces(text: str) -> list[str]:
     return joined
 
 
+def steps_of(part: str, widths: list[int]) -> tuple[tuple[int, ...], tuple[int, ...]]:
+    """Characters and tokens from each place where the part may end to the next, for tokens of
+    ``widths`` bytes: not within a character, nor after white space but at the part's end."""
+    if len(widths) == 1:
+        return (len(part),), (1,)
+    if part.isascii() and widths[0] > 1 and sum(widths) == len(part) and part[1:].split() == [part[1:]]:
+        return tuple(widths), (1,) * len(widths)
+    data = part.encode()
+    if sum(widths) != len(data):  # the tokenizer changed the text
+        return (len(part),), (len(widths),)
+    characters, tokens, at, chars, last, seen = [], [], 0, 0, 0, 0
+    for n, width in enumerate(widths, 1):
+        piece = data[at : at + width]
+        at += width
+        chars += len(piece) - sum(b & 0xC0 == 0x80 for b in piece)
+        if at == len(data) or data[at] & 0xC0 != 0x80 and not part[chars - 1].isspace():
+            characters.append(chars - last)
+            tokens.append(n - seen)
+            last, seen = chars, n
+    return tuple(characters), tuple(tokens)
+
+
 def prefix_counts(docs: DataFrame, path: str) -> DataFrame:
-    """doc_id, n_bytes, and the prefix table of each text: ``ends`` (characters up to the end of
-    each part) and ``counts`` (tokens up to there). Special tokens aren't added; their strings in a
+    """doc_id, n_bytes, and the prefix table of each text: ``ends`` (characters up to
+    each place where a token ends) and ``counts`` (tokens up to there). Special tokens aren't added; their strings in a
     text are handled as the tokenizer does by default. A null or empty text has an empty table. Other columns are ignored."""
     with open(path, encoding="utf-8") as file:
         settings = file.read()
@@ -55,22 +80,27 @@ def prefix_counts(docs: DataFrame, path: str) -> DataFrame:
         tokenizer = Tokenizer.from_str(settings)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        known: dict[str, int] = {}
+        widths = [0] * (max(tokenizer.get_vocab().values(), default=0) + 1)
+        for token, number in tokenizer.get_vocab().items():  # byte-level tokens have a character a byte
+            widths[number] = len(token)
+        known: tuple[dict[str, tuple[int, ...]], ...] = ({}, {})
         for batch in batches:
             for some in text_slices(batch):
                 texts = [t or "" for t in some.column("text").to_pylist()]
                 parts = [cut_at_spaces(t) if t else [] for t in texts]
-                if len(known) > REMEMBERED:
-                    known.clear()
-                new = [*{p for own in parts for p in own if p not in known}]
+                if len(known[0]) > REMEMBERED:
+                    for steps in known:
+                        steps.clear()
+                new = [*{p for own in parts for p in own if p not in known[0]}]
                 for at in range(0, len(new), 20_000):
                     asked = new[at : at + 20_000]
-                    known.update(zip(asked, map(len, tokenizer.encode_batch_fast(asked, add_special_tokens=False)), strict=True))
-                sizes = np.array([len(own) for own in parts])
+                    for part, encoded in zip(asked, tokenizer.encode_batch_fast(asked, add_special_tokens=False), strict=True):
+                        known[0][part], known[1][part] = steps_of(part, [widths[i] for i in encoded.ids])
+                sizes = np.array([sum(map(len, map(known[0].__getitem__, own))) for own in parts])
                 starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
                 columns = []
-                for measure in (len, known.__getitem__):
-                    total = np.append(0, np.cumsum(np.fromiter((measure(p) for own in parts for p in own), np.int64, sizes.sum())))
+                for steps in known:
+                    total = np.append(0, np.cumsum(np.fromiter(chain.from_iterable(steps[p] for own in parts for p in own), np.int64, sizes.sum())))
                     columns.append(lists_of((total[1:] - total[starts]).astype(np.int32), sizes))
                 n_bytes = pa.array([len(t.encode()) for t in texts], pa.int64())
                 yield pa.RecordBatch.from_arrays([some.column("doc_id"), n_bytes, *columns], ["doc_id", "n_bytes", "ends", "counts"])
@@ -84,7 +114,7 @@ def token_count() -> Column:
 
 
 def characters_within(budget: int) -> Column:
-    """Length of the longest beginning, at the end of a part, that has ``budget`` tokens or fewer."""
+    """Length of the longest beginning in the prefix table that has ``budget`` tokens or fewer."""
     fitting = F.size(F.filter("counts", lambda n: n <= budget))
     return F.when(fitting > 0, F.try_element_at("ends", fitting)).otherwise(0)
 

@@ -26,6 +26,17 @@ def test_counts_equal_the_tokenizer(spark, odd):
         assert [count(text[:e]) for e in row.ends[:20]] == row.counts[:20]
 
 
+def test_budget_ends_inside_texts_without_spaces(spark):
+    """Texts made up for the test: each has far more tokens than the budget."""
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    texts = dict(enumerate(["日本語の文章です。" * 100, "one\nword\na line\n\n" * 100, "aGVsbG8gd29ybGQ" * 100, "x" * 3000, "é\t" * 500]))
+    table = prefix_counts(spark.createDataFrame([*texts.items()], "doc_id long, text string"), tokenizer_path())
+    for row in table.select("*", characters_within(100).alias("fit")).collect():
+        count = lambda t: len(tokenizer.encode(t, add_special_tokens=False).ids)
+        assert 95 <= count(texts[row.doc_id][: row.fit]) <= 100, row.doc_id
+        assert [count(texts[row.doc_id][:e]) for e in row.ends] == row.counts
+
+
 ARTICLE = "<article><h1>Title &amp; more</h1><p>First, a long\n  paragraph,<br>with commas, and words.<p><b>Unclosed <i>text</i><p>Last &lt;one&gt;.</p></article>"
 TEXT = "Title & more\nFirst, a long paragraph, with commas, and words.\nUnclosed text\nLast <one>."
 
