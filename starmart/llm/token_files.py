@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +26,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starmart.llm.columns import SLICE_BYTES, text_slices
+from starmart.llm.columns import SLICE_BYTES, text_slices, utf8
 from starmart.llm.key_index import KeyIndex, build, find
-from starmart.llm.token_counts import cut_at_spaces, tokenizer_path
+from starmart.llm.token_counts import tokenizer_path
 from starmart.session import new_workspace
 
-#: Parts of texts, and ids of them, that a task remembers; beyond either, it forgets them all and starts anew.
-REMEMBERED = 400_000
+#: Parts of texts, and ids of them, that a Python worker remembers; beyond either, it forgets them all and starts anew.
+REMEMBERED = 1_000_000
 REMEMBERED_IDS = 8_000_000
-#: White space at an end of the text or beside a space: such a text can't be cut at each of its spaces.
-WHITE = r"\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
-UNEVEN = f"^ | $| [{WHITE}]|[{WHITE}] "
+#: Texts with white space beyond ASCII's are encoded whole, as are those with special strings.
+RARE_SPACE = r"[\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+#: 0: digit or sign, 1: letter, 2: blank, 3: other white space, 4: part of a character beyond ASCII, 5: apostrophe.
+KINDS = bytes(4 if b > 127 else 2 if b == 32 else 3 if 9 <= b < 14 else 5 if b == 39 else int(chr(b).isalpha()) for b in range(256))
+#: Kinds of a byte and the next between which a token always ends, as 8 times the first plus the second.
+ENDS = bytes(pair in {1, 2, 3, 8, 10, 11, 13, 24, 25, 28, 29, 34, 35, 42, 43} for pair in range(256))
 SHARD_TYPES = "part int, name string, first_key long, last_key long, n_docs long, n_ids long"
 
 
@@ -45,30 +50,47 @@ def pieces_of(pool: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nda
 
 
 class TextEncoder:
-    """Ids of whole texts by a byte-level tokenizer. Texts are cut at single spaces, over which it never joins,
-    and each distinct part is encoded once."""
+    """Ids of whole texts by a byte-level tokenizer that keeps words, numbers and signs apart. Texts are cut
+    where a token always ends, and each distinct part is encoded once."""
 
     def __init__(self, settings: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(settings)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        (self.line_end,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.whole = "|".join([RARE_SPACE, *(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())])
         self.forget()
 
     def forget(self) -> None:
         self.places: dict[str, int] = {}
         self.pool, self.starts, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+    def ids_of(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts end to end, and how many each has. Words are encoded together, a line each: a line end is
+        a token of its own there."""
+        every = pa.array(parts, pa.large_string())
+        lines = pc.and_not(pc.match_substring_regex(every, r"^ ?[^\s\x0b]+$"), pc.match_substring_regex(every, self.whole)).to_numpy(zero_copy_only=False)
+        texts = ["\n".join([*every.filter(pa.array(lines)).to_pylist(), ""]), *every.filter(pa.array(~lines)).to_pylist()]
+        together, *others = (np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        ends = np.flatnonzero(together == self.line_end)
+        sizes, starts = np.zeros(len(parts), np.int64), np.zeros(len(parts), np.int64)
+        starts[lines] = np.append(-1, ends)[:-1] + 1 if len(ends) else 0
+        sizes[lines] = ends - starts[lines]
+        sizes[~lines] = [len(i) for i in others]
+        starts[~lines] = len(together) + np.cumsum(sizes[~lines]) - sizes[~lines]
+        return pieces_of(np.concatenate([together, *others]), starts, sizes), sizes
+
     def places_of(self, parts: list[str]) -> np.ndarray:
-        """Where the pool lists each of the parts; new ones are encoded."""
-        new = list(dict.fromkeys(p for p in parts if p not in self.places))
-        ids = [e.ids for at in range(0, len(new), 20_000) for e in self.tokenizer.encode_batch_fast(new[at : at + 20_000], add_special_tokens=False)]
-        if new:
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        """Where the pool lists each of the distinct parts; new ones are encoded."""
+        new = [p for p in parts if p not in self.places]
+        for at in range(0, len(new), 20_000):
+            some = new[at : at + 20_000]
+            ids, sizes = self.ids_of(some)
             self.starts = np.append(self.starts, len(self.pool) + np.cumsum(sizes) - sizes)
             self.sizes = np.append(self.sizes, sizes)
-            self.pool = np.concatenate([self.pool, *(np.array(i, np.uint32) for i in ids)])
-            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
+            self.pool = np.append(self.pool, ids)
+            self.places.update(zip(some, range(len(self.places), len(self.places) + len(some)), strict=True))
         return np.fromiter(map(self.places.__getitem__, parts), np.int64, len(parts))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,23 +98,27 @@ class TextEncoder:
         if len(self.places) > REMEMBERED or len(self.pool) > REMEMBERED_IDS:
             self.forget()
         texts = texts.fill_null("")
-        uneven = pc.match_substring_regex(texts, UNEVEN)
-        words = pc.split_pattern(pc.if_else(uneven, "", texts), " ")
-        edges = words.offsets.to_numpy()
-        flat = words.flatten().dictionary_encode()
-        codes = flat.indices.to_numpy()
-        distinct = flat.dictionary.to_pylist()
-        places = self.places_of([" " + w for w in distinct])[codes]
-        firsts = edges[:-1] - edges[0]
-        places[firsts] = self.places_of([distinct[c] for c in codes[firsts].tolist()])
-        counts = np.diff(edges)
-        for row in np.flatnonzero(uneven.to_numpy(zero_copy_only=False))[::-1].tolist():
-            own = self.places_of(cut_at_spaces(texts[row].as_py()))
-            places = np.concatenate([places[: firsts[row]], own, places[firsts[row] + 1 :]])
-            counts[row] = len(own)
+        data, offsets = utf8(texts)
+        offsets, data = offsets - offsets[0], bytes(data[offsets[0] : offsets[-1]])
+        kinds = np.frombuffer(data.translate(KINDS), np.uint8)
+        cut = np.zeros(len(data), bool)
+        cut[1:] = np.frombuffer((8 * kinds[:-1] + kinds[1:]).tobytes().translate(ENDS), bool)
+        white = (kinds == 2) | (kinds == 3)
+        cut[2:] &= ~(white[:-2] & white[1:-1])  # how several blanks are read depends on what follows
+        cut &= ~np.repeat(pc.match_substring_regex(texts, self.whole).to_numpy(zero_copy_only=False), np.diff(offsets))
+        cut[offsets[:-1][np.diff(offsets) > 0]] = True
+        begins = np.flatnonzero(cut)
+        edges = pa.py_buffer(np.append(begins, len(data)).astype(np.int64))
+        parts = pa.Array.from_buffers(pa.large_string(), len(begins), [None, edges, pa.py_buffer(data)]).dictionary_encode()
+        places = self.places_of(parts.dictionary.to_pylist())[parts.indices.to_numpy()]
         total = np.append(0, np.cumsum(self.sizes[places]))
-        ends = np.cumsum(counts)
-        return pieces_of(self.pool, self.starts[places], self.sizes[places]), total[ends] - total[ends - counts]
+        return pieces_of(self.pool, self.starts[places], self.sizes[places]), np.diff(total[np.searchsorted(begins, offsets)])
+
+
+@lru_cache(maxsize=1)
+def text_encoder(settings: str) -> TextEncoder:
+    """The encoder of this worker, with what it remembers from earlier tasks."""
+    return TextEncoder(settings)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int = 0) -> str:
@@ -109,7 +135,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int = 0
     store.create_dir(inside)
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, out, keys, sizes = TextEncoder(settings), None, [], []
+        encoder, out, keys, sizes = text_encoder(settings), None, [], []
         store, inside = fs.FileSystem.from_uri(folder)
         name = uuid.uuid4().hex
         for batch in batches:

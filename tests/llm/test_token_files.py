@@ -7,6 +7,7 @@ from pathlib import Path
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -37,6 +38,16 @@ def expected(tokenizer, texts):
     return [np.array(i, "<u4").tobytes() for i in ids]
 
 
+def test_cutting_texts_changes_no_id(tokenizer):
+    rng = random.Random(8)
+    bits = ["the", " ", " ", "\n", "é", "'ll", "'", "'s", "...", "42", "\t", "\x0b", "…", "日本", "\u00a0", "½", "S", '!"', "\r\n", "\u2003", "<|endoftext|>", "\x1c", "_", "I", "\x00"]
+    texts = ["".join(rng.choice(bits[: rng.choice([14, 18, 25])]) for _ in range(rng.randrange(14))) for _ in range(40_000)]
+    ids, counts = token_files.text_encoder(Path(tokenizer_path()).read_text()).encode(pa.array([None, *texts]))
+    want = [e.ids for e in tokenizer.encode_batch_fast(["", *texts], add_special_tokens=False)]
+    assert counts.tolist() == list(map(len, want))
+    assert ids.tolist() == [i for own in want for i in own]
+
+
 def test_lookups_return_what_was_written(spark, tmp_path, tokenizer, monkeypatch):
     monkeypatch.setattr(token_files, "SLICE_BYTES", 2000)
     rng = random.Random(4)
