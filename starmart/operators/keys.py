@@ -7,8 +7,9 @@ that order, whatever the partitioning of the input or the order in which rows ar
 A global ``row_number()`` window would move every row through one task. For tables that grow
 with the data the rows are instead range-partitioned on the ordering columns (the sample-based
 boundaries split even a key that holds a large share of the rows, because the ordering columns
-identify single rows), sorted within each range, and checkpointed so that a recomputed task can
-never move a row to another range. The row counts of the ranges form a table with one row per
+identify single rows), sorted within each range, and written as column files: a recomputed task can
+never move a row to another range, and what reads the numbered rows later reads only the columns
+it needs. The row counts of the ranges form a table with one row per
 partition; its running sum gives each range's offset, and a row's id is its range offset plus
 its position in the range.
 """
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.session import ensure_checkpoint_dir
+from starmart.session import new_workspace
 
 
 def assign_surrogate_keys(
@@ -41,14 +42,15 @@ def assign_surrogate_keys(
             id_col, (start_col + F.row_number().over(Window.orderBy(*order))).cast("long")
         )
 
-    ensure_checkpoint_dir(df.sparkSession)
-    ranged = (
+    path = new_workspace(df.sparkSession, "numbered")
+    dealt = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_range", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    dealt.write.parquet(path)
+    ranged = df.sparkSession.read.schema(dealt.schema).parquet(path)
     # One row per range: bounded by the number of partitions, never by the data.
     ranges = ranged.groupBy("_range").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")

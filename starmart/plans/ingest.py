@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.concurrency import run_together
 from starmart.functions.measures import row_key
@@ -124,6 +125,21 @@ class CheckedSource:
         )
 
 
+@dataclass
+class StoredSource:
+    """The valid source tables as ``ingest`` stored them in a folder, with the deliveries added since."""
+
+    spark: SparkSession
+    root: str
+
+    def __post_init__(self) -> None:
+        self.parts = TableStore(self.spark, self.root, {}).parts()
+
+    def valid(self, table: str) -> DataFrame:
+        columns = [f for f in SOURCE[table].schema.fields if f.name != "ingested_at"]
+        return self.spark.read.schema(StructType(columns)).parquet(*self.parts[table])
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

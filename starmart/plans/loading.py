@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.concurrency import run_together
 from starmart.functions.measures import turnover_truncate
 from starmart.model import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 from starmart.operators.keys import assign_surrogate_keys as _assign
 from starmart.plans.extract import extract_order_lines as _extract
-from starmart.plans.ingest import check_source, checked_source, ingest
+from starmart.plans.ingest import StoredSource, check_source, checked_source, ingest
 from starmart.plans.reports import BUSINESS_REPORTS
 from starmart.plans.warehouse import (
     check_warehouse as _check_warehouse, full_refresh, load_incremental, loaded_warehouse,
@@ -81,10 +82,11 @@ def resolve_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_full_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
                       mode: str = "truncate") -> DataFrame:
-    """Validate the source, then empty and reload the star schema; per table its row count
-    and measure total."""
-    store = warehouse_store(spark, warehouse_dir or new_workspace(spark, "warehouse"))
-    return full_refresh(checked_source(spark, source_dir), store, mode).summary()
+    """Validate the extracts and store the valid source tables below the warehouse, then empty the star schema
+    and load it from them; per table its row count and measure total."""
+    root = warehouse_dir or new_workspace(spark, "warehouse")
+    ingest(checked_source(spark, source_dir), f"{root}/source")
+    return full_refresh(StoredSource(spark, f"{root}/source"), warehouse_store(spark, root), mode).summary()
 
 
 def load_on_top(spark: SparkSession, source_dir: str, stored_as_of: str, skip_loaded: bool = False,
@@ -181,23 +183,31 @@ def append_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read("fact_turnover")
 
 
+def report_store(spark: SparkSession, root: str) -> TableStore:
+    return TableStore(spark, f"{root}/reports", {})
+
+
+def refresh_stored(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """Load the warehouse from the source tables stored below ``root``, deliveries added since the last load
+    included, then replace the six stored reports together. Returns the parts of each report. Until
+    then readers see the earlier warehouse and reports, and earlier versions stay readable."""
+    tables = full_refresh(StoredSource(spark, f"{root}/source"), warehouse_store(spark, f"{root}/warehouse")).tables()
+    reports = report_store(spark, root)
+    written = run_together({name: (lambda name=name, report=report: [reports.write_part(name, report(tables))])
+                            for name, report in BUSINESS_REPORTS.items()})
+    reports.publish(written)
+    return written
+
+
 def refresh_and_report(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Ingest and validate the source, fully refresh the warehouse, then compute and store the
     six business reports. Run again on one target, it replaces what is there. A failed ingest or load raises before any report is written."""
     root = target_dir or new_workspace(spark, "refresh")
-    checked = check_source(spark, source_dir)
-    ingest(checked, f"{root}/source")
-    warehouse = full_refresh(checked, warehouse_store(spark, f"{root}/warehouse"))
-    tables = warehouse.tables()
-    reports = TableStore(spark, f"{root}/reports", {})
-    written = {}
-    for name, report in BUSINESS_REPORTS.items():
-        written[name] = [reports.write_part(name, report(tables))]
-    reports.publish(written)
+    ingest(check_source(spark, source_dir), f"{root}/source")
     parts = [
         spark.read.parquet(*paths).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
         .select(F.lit(name).alias("report_name"), "row_count")
-        for name, paths in written.items()
+        for name, paths in refresh_stored(spark, root).items()
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -2,8 +2,8 @@
 
 Reports join facts to dimensions by surrogate key only. Spark broadcasts the dimensions whose
 measured size is small (months, employees, shippers); the product dimension has one row per
-order line and is joined by shuffle like a second fact table; the customer dimension grows
-with the data and is joined by shuffle too, with adaptive execution splitting a hot customer. Names, months and
+order line like the turnover fact, and the two are joined bucket by bucket, without a shuffle; the
+customer dimension grows with the data and is joined by shuffle, with adaptive execution splitting a hot customer. Names, months and
 countries are grouped as stored, so namesakes merge and months pool across years.
 
 Each report exists twice: as a function of warehouse tables, and as a job of

@@ -10,7 +10,11 @@ joins the others by shuffle.
 
 Every table is written as an invisible part first, integrity is checked on the written parts,
 and only then are all seven published together (see ``sources.store``). The incremental load
-stages all new members and facts the same way and publishes them as appended parts.
+stages all new members and facts the same way and publishes them as appended parts; only the new rows
+are checked then. The number of rows and the last id of each table are taken while it is written.
+
+The turnover fact and the product dimension have a row for each order line. Both are stored in buckets of
+the product key, so that reports join them without a shuffle; within them the fact lies by month.
 """
 
 from __future__ import annotations
@@ -23,16 +27,17 @@ from pyspark.sql import functions as F
 from starmart.concurrency import run_together
 from starmart.functions.measures import turnover
 from starmart.model import (
-    DIMENSIONS, FACT_MEASURES, MONEY, MONEY_SUM, WAREHOUSE_FOREIGN_KEYS, WAREHOUSE_SCHEMAS,
-    WAREHOUSE_TABLES, dependents,
+    DIMENSIONS, FACT_MEASURES, MONEY, MONEY_SUM, SOURCE_ORDER, WAREHOUSE_FOREIGN_KEYS,
+    WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES, dependents,
 )
 from starmart.operators.keys import assign_surrogate_keys, max_id, merge_dimension
 from starmart.plans.extract import extract_order_lines
-from starmart.plans.ingest import CheckedSource, checked_source, source_state
+from starmart.plans.ingest import CheckedSource, StoredSource, checked_source, source_state
 from starmart.session import ensure_checkpoint_dir, new_workspace
 from starmart.sources.store import TableStore
 
 FACT_PARTITIONING = {"fact_turnover": "time_id", "fact_freight_cost": "time_id"}
+BUCKETING = {"dim_product": "id", "fact_turnover": "product_id"}
 
 
 class IntegrityError(RuntimeError):
@@ -40,11 +45,12 @@ class IntegrityError(RuntimeError):
 
 
 def warehouse_store(spark: SparkSession, root: str) -> TableStore:
-    return TableStore(spark, root, WAREHOUSE_SCHEMAS, FACT_PARTITIONING)
+    measures = {name: {"rows": F.count(F.lit(1)), "last_id": F.max("id")} for name in WAREHOUSE_TABLES}
+    return TableStore(spark, root, WAREHOUSE_SCHEMAS, FACT_PARTITIONING, bucketing=BUCKETING, measures=measures)
 
 
-def valid_frames(checked: CheckedSource) -> dict[str, DataFrame]:
-    return {t: checked.valid(t) for t in checked.checked}
+def valid_frames(source: CheckedSource | StoredSource) -> dict[str, DataFrame]:
+    return {t: source.valid(t) for t in SOURCE_ORDER}
 
 
 # ---------------------------------------------------------------------------------------------
@@ -191,23 +197,27 @@ def number_freight(df: DataFrame, start: int = 0) -> DataFrame:
 # Integrity and summaries
 # ---------------------------------------------------------------------------------------------
 
-def check_warehouse(tables: dict[str, DataFrame]) -> DataFrame:
+def check_warehouse(tables: dict[str, DataFrame], last_ids: dict[str, int] | None = None) -> DataFrame:
     """Key, reference, null and range violations of the star schema.
 
     One row per (table_name, rule, row_id): repeated ids, facts whose surrogate matches no
     member, null columns, and months or quarters out of range. Each table is scanned once for
     its row rules (a fact's references are left joins in that same pass) and once more for id
     uniqueness, an aggregate over the id column alone.
-    """
+
+    With ``last_ids``, ``tables`` are the new rows of a load on top of a stored warehouse, which passed its own
+    check: its ids run from 1 to the last one of each table. So a new id must lie beyond that, and a
+    reference up to it is met. No stored row is read."""
+    stored = last_ids or dict.fromkeys(WAREHOUSE_TABLES, 0)
     parts = []
     for name in WAREHOUSE_TABLES:
         df = tables[name]
-        parts.append(
-            df.select("id").groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(
-                F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"),
-                F.col("id").alias("row_id"),
-            )
-        )
+        ids = df.groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
+        taken = F.col("_n") > 1
+        if last_ids:
+            taken = taken | (F.col("id") <= stored[name])
+        parts.append(ids.where(taken).select(
+            F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"), F.col("id").alias("row_id")))
         any_null = F.lit(False)
         for c in df.columns:
             any_null = any_null | F.col(c).isNull()
@@ -217,9 +227,9 @@ def check_warehouse(tables: dict[str, DataFrame]) -> DataFrame:
         for i, (fact, column, dim) in enumerate(WAREHOUSE_FOREIGN_KEYS):
             if fact != name:
                 continue
-            ids = tables[dim].select(F.col("id").alias(f"_m{i}"))
-            scanned = scanned.join(ids, F.col(column) == F.col(f"_m{i}"), "left")
-            missing = missing | (F.col(column).isNotNull() & F.col(f"_m{i}").isNull())
+            members = tables[dim].select(F.col("id").alias(f"_m{i}"))
+            scanned = scanned.join(members, F.col(column) == F.col(f"_m{i}"), "left")
+            missing = missing | (~F.col(column).between(1, stored[dim]) & F.col(f"_m{i}").isNull())
         rules.append(("foreign_key", missing))
         if name == "dim_time":
             rules.append(("range", ~F.col("month").between(1, 12) | ~F.col("quarter").between(1, 4)))
@@ -265,32 +275,43 @@ class Warehouse:
         return summarize(self.tables())
 
 
-def _publish_checked(store: TableStore, parts: dict[str, list[str]], replace: bool,
+def last_ids(store: TableStore) -> dict[str, int]:
+    """The last id given in each stored table."""
+    noted = store.meta().get("last_ids", {})
+    parts = store.parts()
+    return {t: noted[t] if t in noted else max_id(store.read_parts(t, parts[t])) if t in parts else 0 for t in WAREHOUSE_TABLES}
+
+
+def _publish_checked(store: TableStore, parts: dict[str, list[str]], before: dict[str, int] | None = None,
                      meta: dict | None = None) -> None:
-    """Check integrity of what would become current, then publish it in one step, with the number
-    of rows in each table."""
-    current = store.parts()
-    tables = {}
-    for name in WAREHOUSE_TABLES:
-        visible = parts.get(name, []) if replace else current.get(name, []) + parts.get(name, [])
-        if replace and name not in parts:
-            visible = current.get(name, [])
-        tables[name] = store.read_parts(name, visible)
-    found = store.write_part("_violations", check_warehouse(tables))
+    """Check integrity of what would become current, then publish it in one step, with the number of rows and the last id
+    of each table. The parts replace what is stored, or add to it if ``before`` has its last ids."""
+    tables = {name: store.read_parts(name, parts[name]) for name in WAREHOUSE_TABLES}
+    found = store.write_part("_violations", check_warehouse(tables, before))
     bad = store.spark.read.parquet(found).count()
     if bad:
         raise IntegrityError(f"warehouse integrity violated {bad} times, nothing published; see {found}")
-    rows = {r["table_name"]: r["row_count"] for r in summarize(tables).collect()}
-    store.publish(parts, replace=replace, meta={**(store.meta() if meta is None else meta), "rows": rows})
+    meta = store.meta() if meta is None else meta
+    rows, last = {}, {}
+    for name in WAREHOUSE_TABLES:
+        seen = [store.measured[part] for part in parts[name]]
+        rows[name] = sum(m.get("rows") or 0 for m in seen) + (stored_rows(store, name) if before else 0)
+        last[name] = max([m.get("last_id") or 0 for m in seen] + [before[name] if before else 0])
+    store.publish(parts, replace=before is None, meta={**meta, "rows": rows, "last_ids": last})
+
+
+def stored_rows(store: TableStore, table: str) -> int:
+    noted = store.meta().get("rows", {})
+    return noted[table] if table in noted else store.read(table).count()
 
 
-def full_refresh(checked: CheckedSource, store: TableStore, mode: str = "truncate") -> Warehouse:
-    """Empty the star schema and load it from the valid source, publishing all seven tables
-    together once they are written and checked. What stopped runs left in the store is recorded
+def full_refresh(source: CheckedSource | StoredSource, store: TableStore, mode: str = "truncate") -> Warehouse:
+    """Empty the star schema and load it from the valid source, just checked or stored earlier, publishing all seven
+    tables together once they are written and checked. What stopped runs left in the store is recorded
     as discarded and never read."""
     meta = store.meta()
     discarded = sorted({*meta.get("discarded", []), *(f"{t}/{part}" for t, part in store.unpublished_parts() if t != "_violations")})
-    lines = extract_order_lines(valid_frames(checked))
+    lines = extract_order_lines(valid_frames(source))
     numbered, dims = build_dimensions(lines)
     parts = run_together({name: (lambda df=df, name=name: [store.write_part(name, df)])
                           for name, df in dims.items()})
@@ -301,11 +322,11 @@ def full_refresh(checked: CheckedSource, store: TableStore, mode: str = "truncat
     )
     facts = turnover_facts(resolved, mode)
     parts.update(run_together({
-        "fact_turnover": lambda: [store.write_part("fact_turnover", _cluster(facts))],
+        "fact_turnover": lambda: [store.write_part("fact_turnover", facts)],
         "fact_freight_cost": lambda: [store.write_part(
             "fact_freight_cost", _cluster(number_freight(freight_candidates(resolved))))],
     }))
-    _publish_checked(store, parts, replace=True, meta={**meta, "discarded": discarded})
+    _publish_checked(store, parts, meta={**meta, "discarded": discarded})
     return Warehouse(store)
 
 
@@ -315,9 +336,9 @@ def _cluster(facts: DataFrame) -> DataFrame:
     return facts.repartitionByRange("time_id", "id")
 
 
-def load_incremental(checked: CheckedSource, store: TableStore, mode: str = "truncate",
+def load_incremental(source: CheckedSource | StoredSource, store: TableStore, mode: str = "truncate",
                      skip_loaded: bool = False) -> Warehouse:
-    """Load the checked source on top of the stored warehouse.
+    """Load the valid source on top of the stored warehouse.
 
     Every dimension gains the attribute tuples it does not hold yet (ids continue after the
     stored maximum); stored rows and ids never change. Each valid line appends a turnover fact,
@@ -328,7 +349,8 @@ def load_incremental(checked: CheckedSource, store: TableStore, mode: str = "tru
     visible together.
     """
     stored = Warehouse(store).tables()
-    lines = _stage(checked.spark, extract_order_lines(valid_frames(checked)))
+    before = last_ids(store)
+    lines = _stage(store.spark, extract_order_lines(valid_frames(source)))
     sold = lines
     if skip_loaded:
         sold = lines.join(
@@ -366,19 +388,19 @@ def load_incremental(checked: CheckedSource, store: TableStore, mode: str = "tru
     )
     resolved = resolve_member_keys(keyed, members)
     new_facts = assign_surrogate_keys(
-        resolved, ["order_id", "product_id", "product_key"], start=max_id(stored["fact_turnover"]),
+        resolved, ["order_id", "product_id", "product_key"], start=before["fact_turnover"],
         id_col="_fact_id",
     )
     parts["fact_turnover"] = [store.write_part(
-        "fact_turnover", _cluster(turnover_facts(new_facts, mode, id_col="_fact_id"))
+        "fact_turnover", turnover_facts(new_facts, mode, id_col="_fact_id")
     )]
     shipped = resolve_member_keys(lines.withColumn("product_key", F.lit(None).cast("long")), members)
     freight = freight_candidates(shipped).join(
         stored["fact_freight_cost"].select(*FREIGHT_IDENTITY), FREIGHT_IDENTITY, "left_anti"
     )
-    freight = number_freight(freight, start=max_id(stored["fact_freight_cost"]))
+    freight = number_freight(freight, start=before["fact_freight_cost"])
     parts["fact_freight_cost"] = [store.write_part("fact_freight_cost", _cluster(freight))]
-    _publish_checked(store, parts, replace=False)
+    _publish_checked(store, parts, before)
     return Warehouse(store)
 
 
@@ -392,8 +414,8 @@ def truncate_cascade(store: TableStore, table: str) -> list[str]:
     """Empty ``table`` and every table whose keys reference it, in one publish."""
     emptied = [table, *dependents(table)]
     meta = store.meta()
-    rows = {**meta.get("rows", {}), **dict.fromkeys(emptied, 0)}
-    store.publish({t: [] for t in emptied}, meta={**meta, "rows": rows})
+    zero = dict.fromkeys(emptied, 0)
+    store.publish({t: [] for t in emptied}, meta={**meta, "rows": meta.get("rows", {}) | zero, "last_ids": meta.get("last_ids", {}) | zero})
     return emptied
 
 

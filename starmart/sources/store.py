@@ -11,16 +11,21 @@ row through Spark's job commit. Readers only follow the newest manifest row, so:
 * an append adds a part and publishes; earlier parts stay untouched;
 * emptying a table publishes it with no parts.
 
+Tables that are joined with each other on every read can be bucketed by their join key, so that Spark
+joins them bucket by bucket without moving a row. Spark keeps bucketing in its catalog only, so each such part
+has a table there; a session that lacks it declares it again from the part's folder.
+
 One writer per store is assumed.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,17 +37,28 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
+def catalog_name(path: str) -> str:
+    """Name of a bucketed part in Spark's catalog."""
+    return "starmart_" + path.rsplit("part-", 1)[1]
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType],
-                 partitioning: dict[str, str] | None = None, sole_writer: bool = False):
+                 partitioning: dict[str, str] | None = None, sole_writer: bool = False,
+                 bucketing: dict[str, str] | None = None, measures: dict[str, dict[str, Column]] | None = None):
         """``sole_writer``: this object is the only writer of the store (a streaming job's own
         state), so the newest manifest row is kept in memory after each read or publish instead
-        of being read back from storage every time."""
+        of being read back from storage every time. ``bucketing`` names the join key of tables that
+        are stored in buckets. ``measures`` are aggregates of each table that are taken while a part is
+        written, without another scan; ``measured`` then holds them by part."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = schemas
         self.partitioning = partitioning or {}
         self.sole_writer = sole_writer
+        self.bucketing = bucketing or {}
+        self.measures = measures or {}
+        self.measured: dict[str, dict] = {}
         self._known: tuple[int, dict[str, list[str]], dict] | None = None
 
     # -- manifest -------------------------------------------------------------------------
@@ -109,16 +125,45 @@ class TableStore:
     # -- data -----------------------------------------------------------------------------
     def write_part(self, table: str, df: DataFrame) -> str:
         """Write ``df`` as a new, not yet visible part of ``table``; returns its folder."""
-        path = f"{self.root}/data/{table}/part-{uuid.uuid4().hex[:16]}"
+        name = f"part-{uuid.uuid4().hex[:16]}"
         schema = self.schemas.get(table)
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        if table in self.bucketing:
+            number, key = self.buckets(), self.bucketing[table]
+            path = f"{self.root}/data/{table}/{number}-buckets/{name}"
+            df = df.repartition(number, key)
+        else:
+            path = f"{self.root}/data/{table}/{name}"
+        seen = Observation() if table in self.measures else None
+        if seen is not None:
+            df = df.observe(seen, *[c.alias(n) for n, c in self.measures[table].items()])
         writer = df.write.mode("errorifexists")
         if table in self.partitioning:
             writer = writer.partitionBy(self.partitioning[table])
-        writer.parquet(path)
+        if table in self.bucketing:
+            writer.bucketBy(number, key).sortBy(key).format("parquet").option("path", path).saveAsTable(catalog_name(path))
+        else:
+            writer.parquet(path)
+        if seen is not None:
+            self.measured[path] = seen.get
         return path
 
+    def buckets(self) -> int:
+        """Buckets of each bucketed table: those of the parts that are current, else as many as a shuffle has partitions."""
+        held = [int(n) for table, parts in self.parts().items() if table in self.bucketing
+                for n in re.findall(r"/(\d+)-buckets/", " ".join(parts))]
+        return max(held, default=int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def _bucketed(self, table: str, path: str) -> DataFrame:
+        name = catalog_name(path)
+        if not self.spark.catalog.tableExists(name):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schemas[table].fields)
+            number, key = re.search(r"/(\d+)-buckets/", path)[1], self.bucketing[table]
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) "
+                           f"INTO {number} BUCKETS LOCATION '{path}'")
+        return self.spark.table(name)
+
     def read(self, table: str) -> DataFrame:
         parts = self.parts().get(table)
         if parts is None:
@@ -129,10 +174,11 @@ class TableStore:
         schema = self.schemas[table]
         if not parts:
             return self.spark.createDataFrame([], schema)
-        if table not in self.partitioning:
+        if table not in self.partitioning and table not in self.bucketing:
             return self.spark.read.schema(schema).parquet(*parts).select(*schema.names)
-        # Each part is its own partitioned folder; read them one by one and union.
-        frames = [self.spark.read.schema(schema).parquet(p).select(*schema.names) for p in parts]
+        # Each part is its own partitioned folder or bucketed table; read them one by one and union.
+        read = (lambda p: self._bucketed(table, p)) if table in self.bucketing else self.spark.read.schema(schema).parquet
+        frames = [read(p).select(*schema.names) for p in parts]
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
@@ -164,8 +210,8 @@ class TableStore:
             )
             on_disk = {
                 (r.table, r.part) for r in files.select(
-                    F.regexp_extract("path", r"/data/([^/]+)/(part-[0-9a-f]+)/", 1).alias("table"),
-                    F.regexp_extract("path", r"/data/([^/]+)/(part-[0-9a-f]+)/", 2).alias("part"),
+                    F.regexp_extract("path", r"/data/([^/]+)/(?:\d+-buckets/)?(part-[0-9a-f]+)/", 1).alias("table"),
+                    F.regexp_extract("path", r"/data/([^/]+)/(?:\d+-buckets/)?(part-[0-9a-f]+)/", 2).alias("part"),
                 ).where(F.col("part") != "").distinct().collect()
             }
         except Exception as exc:

@@ -6,8 +6,13 @@ import io
 
 import pytest
 
+from pyspark.sql import functions as F
+from test_golden import GOLDEN_ROWS, write_source
+
+from starmart.model import WAREHOUSE_TABLES
 from starmart.plans import analytics, loading, reports
-from starmart.plans.warehouse import loaded_warehouse
+from starmart.plans.ingest import check_source
+from starmart.plans.warehouse import check_warehouse, full_refresh, load_incremental, loaded_warehouse, warehouse_store
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "PythonUDF")
@@ -60,3 +65,51 @@ def test_cube_sums_before_expanding(spark, sf0001):
     expand_at = plan.index("Expand")
     # The fine-grained partial aggregate sits below the Expand of the grouping sets.
     assert plan.count("HashAggregate") >= 4 and expand_at > 0
+
+
+@pytest.fixture
+def small_broadcasts(spark):
+    """Months are broadcast, tables with a row for each order line aren't."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_facts_and_products_are_joined_where_they_lie(spark, sf0001, small_broadcasts):
+    tables = loaded_warehouse(spark, sf0001).tables()
+    joined = reports.turnover_star(tables)
+    plan = plan_of(joined)
+    assert "SortMergeJoin" in plan and "Bucketed: true" in plan
+    assert "Exchange hashpartitioning" not in plan
+    assert joined.count() == tables["fact_turnover"].count()
+
+
+def test_increment_is_checked_without_stored_rows(spark, tmp_path, small_broadcasts):
+    store = warehouse_store(spark, str(tmp_path))
+    source = check_source(spark, write_source(spark, GOLDEN_ROWS))
+    full_refresh(source, store)
+    first = store.parts()
+    loaded = load_incremental(source, store)
+    rows = {t: loaded.table(t).count() for t in WAREHOUSE_TABLES}
+    assert rows == store.meta()["rows"]
+    assert rows["fact_turnover"] == 2 * rows["dim_product"]
+    assert check_warehouse(loaded.tables()).count() == 0
+    new = {t: store.read_parts(t, [p for p in parts if p not in first[t]]) for t, parts in store.parts().items() if t in WAREHOUSE_TABLES}
+    last = dict.fromkeys(WAREHOUSE_TABLES, 5)
+    stored = [p for parts in first.values() for p in parts]
+    read = check_warehouse(new, last).inputFiles()
+    assert read and not [f for f in read if any(p in f for p in stored)]
+    wrong = new["fact_turnover"].withColumn("product_id", F.when(F.col("id") == 6, 6).otherwise(F.col("product_id"))).withColumn("id", F.col("id") - F.when(F.col("id") == 7, 3).otherwise(0))
+    assert {tuple(r) for r in check_warehouse({**new, "fact_turnover": wrong}, last).collect()} == {("fact_turnover", "foreign_key", 6), ("fact_turnover", "primary_key", 4)}
+
+
+def test_bucketed_parts_are_read_by_another_session(spark, tmp_path):
+    store = warehouse_store(spark, str(tmp_path))
+    full_refresh(check_source(spark, write_source(spark, GOLDEN_ROWS)), store)
+    rows = sorted(store.read("dim_product").collect())
+    other = spark.newSession()
+    for name in [t.name for t in spark.catalog.listTables() if t.name.startswith("starmart_")]:
+        spark.sql(f"DROP TABLE {name}")  # external: the files stay
+    assert sorted(warehouse_store(other, str(tmp_path)).read("dim_product").collect()) == rows
+    assert warehouse_store(other, str(tmp_path)).read("fact_turnover").count() == 5
