@@ -20,6 +20,10 @@ def int_div(c: str | Column, divisor: int) -> Column:
     return F.when(x >= 0, F.floor(x / divisor)).otherwise(-F.floor(-x / divisor)).cast("long")
 
 
+#: What a line's turnover is computed from.
+TURNOVER_COLUMNS = ("price_per_unit", "quantity", "discount")
+
+
 def row_key(*keys: str) -> Column:
     """A row's key as decimal text, composite keys joined by ``|`` in key order."""
     return F.concat_ws("|", *[F.col(k).cast("string") for k in keys])

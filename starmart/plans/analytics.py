@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.measures import line_value, month_index, turnover_percent, turnover_truncate
+from starmart.functions.measures import TURNOVER_COLUMNS, line_value, month_index, turnover_percent, turnover_truncate
 from starmart.model import MONEY_SUM
 from starmart.operators.hierarchy import descendants, walk_to_top
 from starmart.operators.subtotals import subtotals
@@ -168,7 +168,7 @@ def star_join_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def discount_mode_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per category (and overall): turnover under the integer discount rule, with the real
     percentage discount, and the gap between them."""
-    lines = order_lines(spark, source_dir).select(
+    lines = order_lines(spark, source_dir, "category_name", *TURNOVER_COLUMNS).select(
         "category_name", turnover_truncate().alias("t"), turnover_percent().alias("p")
     )
     per = lines.groupBy("category_name").agg(F.sum("t").alias("t"), F.sum("p").alias("p"))
@@ -187,7 +187,8 @@ def freight_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Lines are summed per order and category first, so an order has no more rows than there are
     categories."""
-    per = order_lines(spark, source_dir).groupBy("order_id", "category_name").agg(
+    lines = order_lines(spark, source_dir, "order_id", "category_name", "freight_cost", *TURNOVER_COLUMNS)
+    per = lines.groupBy("order_id", "category_name").agg(
         F.sum(line_value()).alias("_value"), F.sum(turnover_truncate()).alias("_t"), F.max("freight_cost").alias("_cost")
     )
     whole = F.sum("_value").over(Window.partitionBy("order_id"))
@@ -208,7 +209,8 @@ def turnover_by_city_at_order(spark: SparkSession, source_dir: str) -> DataFrame
 
     Orders are summed per customer and day before they meet the customer's versions, so that a
     customer with a large share of all orders brings few rows to the join."""
-    per_order = order_lines(spark, source_dir).groupBy("customer_id", "order_date", "order_id").agg(
+    lines = order_lines(spark, source_dir, "customer_id", "order_date", "order_id", *TURNOVER_COLUMNS)
+    per_order = lines.groupBy("customer_id", "order_date", "order_id").agg(
         F.sum(turnover_truncate()).alias("_t"))
     days = per_order.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("_n"), F.sum("_t").alias("_t"))
     versions = read_extract(spark, source_dir, "src_customer").select(
@@ -224,13 +226,13 @@ def turnover_by_city_at_order(spark: SparkSession, source_dir: str) -> DataFrame
 
 def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer: last order date, days since it, number of orders and turnover."""
-    lines = order_lines(spark, source_dir)
+    lines = order_lines(spark, source_dir, "customer_id", "order_date", "order_id", *TURNOVER_COLUMNS)
     per = lines.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date"),
         F.count_distinct("order_id").alias("orders"),
         F.sum(turnover_truncate()).cast(MONEY_SUM).alias("turnover"),
     )
-    reference_day = lines.agg(F.max("order_date")).first()[0]
+    reference_day = order_lines(spark, source_dir, "order_date").agg(F.max("order_date")).first()[0]
     return per.select(
         "customer_id", "last_order_date",
         F.datediff(F.lit(reference_day), F.col("last_order_date")).cast("int").alias("recency_days"),
@@ -240,7 +242,7 @@ def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers grouped by the month of their first order: how many order in each later month."""
-    lines = order_lines(spark, source_dir)
+    lines = order_lines(spark, source_dir, "customer_id", "order_date")
     active = lines.select(
         "customer_id", month_index(F.year("order_date"), F.month("order_date")).alias("_m")
     ).distinct()
@@ -261,7 +263,7 @@ def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
 def inactive_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid customers without any loaded order line, with their number of valid orders."""
     valid = _valid(spark, source_dir)
-    loaded = order_lines(spark, source_dir).select("customer_id").distinct()
+    loaded = order_lines(spark, source_dir, "customer_id").distinct()
     orders = valid["src_order"].groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
     return (
         valid["src_customer"].join(loaded, "customer_id", "left_anti")
@@ -366,6 +368,20 @@ def late_arriving_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def basket_pairs(baskets: DataFrame, block: int = 256) -> DataFrame:
+    """Every pair of products in each basket, as (order_id, product_a, product_b) with product_a < product_b.
+
+    The products of a basket are dealt into blocks of about ``block``, and each block meets every other one in a join
+    group of its own. So the pairs of a huge basket are spread over all tasks."""
+    sizes = baskets.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_blocks"))
+    dealt = baskets.join(sizes, "order_id").select(
+        "order_id", "product_id", F.pmod(F.xxhash64("product_id"), F.col("_blocks")).cast("int").alias("_own"),
+        F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_other"))
+    a = dealt.select("order_id", F.col("product_id").alias("product_a"), F.col("_own").alias("_a"), F.col("_other").alias("_b"))
+    b = dealt.select("order_id", F.col("product_id").alias("product_b"), F.col("_other").alias("_a"), F.col("_own").alias("_b"))
+    return a.join(b, ["order_id", "_a", "_b"]).where(F.col("product_a") < F.col("product_b")).select("order_id", "product_a", "product_b")
+
+
 def top_pairs(baskets: DataFrame, k: int) -> DataFrame:
     """The k product pairs on the most baskets, exactly, as (product_a, product_b, orders).
 
@@ -385,11 +401,8 @@ def top_pairs(baskets: DataFrame, k: int) -> DataFrame:
     order = [F.desc("orders"), F.asc("product_a"), F.asc("product_b")]
     while True:
         frequent = per_product.where(F.col("_n") >= threshold).select("product_id")
-        kept = baskets.join(frequent, "product_id", "left_semi")
-        a = kept.select("order_id", F.col("product_id").alias("product_a"))
-        b = kept.select("order_id", F.col("product_id").alias("product_b"))
         pairs = (
-            a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+            basket_pairs(baskets.join(frequent, "product_id", "left_semi"))
             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).cast("long").alias("orders"))
         )
         best = pairs.orderBy(*order).limit(k).persist()
@@ -402,9 +415,8 @@ def top_pairs(baskets: DataFrame, k: int) -> DataFrame:
         threshold = max(1, min(threshold - 1, kth) if kth else threshold // 2)
 
 
-def product_pairs_in_orders(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
-    """The k product pairs found together on the most orders, with their support."""
-    baskets = _valid(spark, source_dir)["src_order_details"].select("order_id", "product_id").distinct()
+def ranked_pairs(baskets: DataFrame, k: int) -> DataFrame:
+    """The k product pairs of ``top_pairs`` with their rank and their share of all baskets."""
     total = baskets.select("order_id").distinct().count()
     order = [F.desc("orders"), F.asc("product_a"), F.asc("product_b")]
     return top_pairs(baskets, k).select(
@@ -414,6 +426,18 @@ def product_pairs_in_orders(spark: SparkSession, source_dir: str, k: int = 100)
     )
 
 
+def product_pairs_in_orders(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
+    """The k product pairs found together on the most orders, with their support."""
+    return ranked_pairs(_valid(spark, source_dir)["src_order_details"].select("order_id", "product_id").distinct(), k)
+
+
+def product_pairs_in_delivery(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
+    """The k product pairs found together on the most orders of a new delivery, as delivered. One order, such as the
+    first stock of a store, may hold nearly every product."""
+    lines = spark.read.parquet(f"{source_dir.rstrip('/')}/src_new_order_details.parquet")
+    return ranked_pairs(lines.select("order_id", "product_id").distinct(), k)
+
+
 # -- hierarchy ----------------------------------------------------------------------------------
 
 def supervisor_chain(spark: SparkSession, source_dir: str) -> DataFrame:

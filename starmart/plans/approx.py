@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.measures import line_value
+from starmart.functions.measures import TURNOVER_COLUMNS, line_value
 from starmart.plans.loading import order_lines
 from starmart.sources.extracts import read_extract
 
@@ -33,7 +33,7 @@ def approx_distinct_customers_per_month(spark: SparkSession, source_dir: str,
 def approx_line_turnover_quantiles(spark: SparkSession, source_dir: str,
                                    accuracy: int = 10000) -> DataFrame:
     """Median, 90th and 99th percentile of line value (percentage discount) per category."""
-    lines = order_lines(spark, source_dir)
+    lines = order_lines(spark, source_dir, "category_name", *TURNOVER_COLUMNS)
     value = (line_value() * (F.lit(100) - F.col("discount").cast("long"))).cast("double") / 100.0
     q = F.percentile_approx(value, [0.5, 0.9, 0.99], accuracy)
     return lines.groupBy(F.col("category_name").alias("category")).agg(

@@ -3,9 +3,12 @@
 Join order follows the sizes: products are first completed with their category (a fixed-size
 table) and supplier, orders with their customer, employee and shipper (the latter two fixed),
 and only then are the two sides joined to the lines, the largest table. The lines therefore
-take part in exactly two shuffle joins, one on ``order_id`` and one on ``product_id``; adaptive
+take part in two shuffle joins at most, one on ``order_id`` and one on ``product_id``; adaptive
 execution broadcasts a side that turns out small and splits hot keys (a product on a tenth of
 all lines) across tasks.
+
+A valid line has exactly one row in each table it refers to, so a table none of whose columns is asked for can be
+left out without changing the lines.
 """
 
 from __future__ import annotations
@@ -22,42 +25,42 @@ LINE_COLUMNS = [
 ]
 
 
-def extract_order_lines(valid: dict[str, DataFrame]) -> DataFrame:
-    """One row per valid line with its order, customer, employee, shipper, product, category
-    and supplier. City and country are the customer's and the supplier's, never the ship-to
-    address of the order."""
-    category = valid["src_category"].select("category_id", "category_name")
-    supplier = valid["src_supplier"].select(
-        "supplier_id",
-        F.col("company_name").alias("supplier_name"),
-        F.col("city").alias("supplier_city"),
-        F.col("country").alias("supplier_country"),
-    )
-    products = (
-        valid["src_product"].select("product_id", "supplier_id", "category_id", "product")
-        .join(category, "category_id")
-        .join(supplier, "supplier_id")
-    )
-    customer = valid["src_customer"].select(
-        "customer_id",
-        F.col("company_name").alias("customer_name"),
-        F.col("city").alias("customer_city"),
-        F.col("country").alias("customer_country"),
-    )
-    personnel = valid["src_personnel"].select("personnel_id", "first_name", "last_name")
-    shipper = (
-        valid["src_shipper"].select("shipper_id", F.col("company_name").alias("shipper_name"))
-    )
-    orders = (
-        valid["src_order"].select(
-            "order_id", "customer_id", "personnel_id", "shipper_id", "order_date",
-            "shipped_date", "freight_cost",
-        )
-        .join(customer, "customer_id")
-        .join(personnel, "personnel_id")
-        .join(shipper, "shipper_id")
-    )
-    lines = valid["src_order_details"].select(
-        "order_id", "product_id", "price_per_unit", "quantity", "discount"
-    )
-    return lines.join(orders, "order_id").join(products, "product_id").select(*LINE_COLUMNS)
+#: Columns of the lines themselves, and of each table that is joined on a key: table, key, and its columns by their name here.
+OWN_COLUMNS = ("order_id", "product_id", "price_per_unit", "quantity", "discount")
+PRODUCT_SIDE = (
+    ("src_category", "category_id", {"category_name": "category_name"}),
+    ("src_supplier", "supplier_id", {"supplier_name": "company_name", "supplier_city": "city", "supplier_country": "country"}),
+)
+ORDER_SIDE = (
+    ("src_customer", "customer_id", {"customer_name": "company_name", "customer_city": "city", "customer_country": "country"}),
+    ("src_personnel", "personnel_id", {"first_name": "first_name", "last_name": "last_name"}),
+    ("src_shipper", "shipper_id", {"shipper_name": "company_name"}),
+)
+
+
+def _completed(valid: dict[str, DataFrame], table: str, key: str, own: tuple[str, ...], side: tuple, asked: set[str]) -> DataFrame | None:
+    """The rows of ``table`` with the columns asked for, its own and those of the tables it refers to; None if there is none."""
+    rows, wanted = valid[table], [c for c in own if c in asked]
+    for parent, parent_key, columns in side:
+        names = [c for c in columns if c in asked]
+        if names:
+            rows = rows.join(valid[parent].select(F.col(parent_key).alias("_parent"), *[F.col(columns[c]).alias(f"_{c}") for c in names]),
+                             F.col(parent_key) == F.col("_parent")).drop("_parent")
+            wanted += [F.col(f"_{c}").alias(c) for c in names]
+    return rows.select(key, *wanted) if wanted else None
+
+
+def extract_order_lines(valid: dict[str, DataFrame], *columns: str) -> DataFrame:
+    """One row per valid line with the ``columns`` asked for (all 24 if none is named), of the line and its order, customer,
+    employee, shipper, product, category and supplier. Only tables that hold one of them are read. City and
+    country are the customer's and the supplier's, never the ship-to address of the order."""
+    names = columns or LINE_COLUMNS
+    asked = set(names)
+    lines = valid["src_order_details"].select(*OWN_COLUMNS)
+    orders = _completed(valid, "src_order", "order_id", ("order_date", "shipped_date", "freight_cost", "customer_id", "personnel_id", "shipper_id"), ORDER_SIDE, asked)
+    products = _completed(valid, "src_product", "product_id", ("product", "category_id", "supplier_id"), PRODUCT_SIDE, asked)
+    if orders is not None:
+        lines = lines.join(orders, "order_id")
+    if products is not None:
+        lines = lines.join(products, "product_id")
+    return lines.select(*names)

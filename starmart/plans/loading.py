@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.concurrency import run_together
-from starmart.functions.measures import turnover_truncate
+from starmart.functions.measures import TURNOVER_COLUMNS, turnover_truncate
 from starmart.model import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 from starmart.operators.keys import assign_surrogate_keys as _assign
 from starmart.plans.extract import extract_order_lines as _extract
@@ -29,8 +29,8 @@ from starmart.sources.store import TableStore
 RECONCILE_TYPE = "decimal(38,2)"
 
 
-def order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _extract(valid_frames(checked_source(spark, source_dir)))
+def order_lines(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    return _extract(valid_frames(checked_source(spark, source_dir)), *columns)
 
 
 def extract_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def extract_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def assign_surrogate_keys(spark: SparkSession, source_dir: str, start: int = 0) -> DataFrame:
     """Dense ids after ``start`` for the order lines in (order_id, product_id) order."""
-    lines = order_lines(spark, source_dir).select("order_id", "product_id")
+    lines = order_lines(spark, source_dir, "order_id", "product_id")
     return _assign(lines, ["order_id", "product_id"], start=start).select("order_id", "product_id", "id")
 
 
@@ -106,7 +106,7 @@ def check_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Line counts, units, turnover, orders and freight: valid source against warehouse."""
-    lines = order_lines(spark, source_dir)
+    lines = order_lines(spark, source_dir, "order_id", "freight_cost", *TURNOVER_COLUMNS)
     t = loaded_warehouse(spark, source_dir).tables()
     dec = RECONCILE_TYPE
     orders = lines.select("order_id", "freight_cost").distinct()

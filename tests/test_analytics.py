@@ -15,7 +15,7 @@ WITH_SQL = [
     "star_join_lines", "discount_mode_gap", "customer_rfm", "customer_cohorts",
     "inactive_customers", "orders_without_lines", "unordered_products", "line_price_vs_catalog",
     "late_shipments_by_shipper", "namesake_members", "late_arriving_lines",
-    "product_pairs_in_orders", "freight_by_category", "turnover_by_city_at_order",
+    "product_pairs_in_orders", "product_pairs_in_delivery", "freight_by_category", "turnover_by_city_at_order",
 ]
 
 
@@ -116,3 +116,11 @@ def test_top_pairs_equals_brute_force_with_a_huge_basket(spark, k):
     got = analytics.top_pairs(baskets, k).collect()
     assert [((r.product_a, r.product_b), r.orders) for r in
             sorted(got, key=lambda r: (-r.orders, r.product_a, r.product_b))] == want
+
+
+def test_pairs_of_a_huge_basket_are_spread(spark):
+    rows = [(1, p) for p in range(40)] + [(2, 5), (2, 9), (3, 9)]
+    baskets = spark.createDataFrame(rows, "order_id long, product_id long")
+    pairs = [tuple(r) for r in analytics.basket_pairs(baskets, block=4).collect()]
+    assert sorted(pairs) == sorted([(1, a, b) for b in range(40) for a in range(b)] + [(2, 5, 9)])
+    assert [tuple(r) for r in analytics.top_pairs(baskets, 3).collect()] == [(5, 9, 2), (0, 1, 1), (0, 2, 1)]

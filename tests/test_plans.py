@@ -113,3 +113,11 @@ def test_bucketed_parts_are_read_by_another_session(spark, tmp_path):
         spark.sql(f"DROP TABLE {name}")  # external: the files stay
     assert sorted(warehouse_store(other, str(tmp_path)).read("dim_product").collect()) == rows
     assert warehouse_store(other, str(tmp_path)).read("fact_turnover").count() == 5
+
+
+@pytest.mark.parametrize(("job", "tables"), [
+    (analytics.customer_rfm, {"src_order", "src_order_details"}),
+    (analytics.discount_mode_gap, {"src_category", "src_product", "src_order_details"}),
+])
+def test_line_reports_read_only_the_tables_they_need(spark, sf0001, job, tables):
+    assert {f.split("/checked/")[1].split("/")[0] for f in job(spark, sf0001).inputFiles()} == tables
