@@ -7,7 +7,6 @@ them; that of a text is the product over its words.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -24,7 +23,6 @@ from starmart.llm.pieces import CHUNK, SPACE, Pieces, by_length, numbered, padde
 
 #: What a text without any letter gets.
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 #: Documents a language that piece probabilities are learned from, about.
 SAMPLE_DOCUMENTS = 1500
 
@@ -108,7 +106,7 @@ def language_of(text: str | Column, languages: Languages) -> Column:
         yield own[at:]
 
     def scored(own: list[str]) -> pd.DataFrame:
-        letters = np.array([bool(LETTER.search(t)) for t in own], bool)
+        letters = np.array([any(map(str.isalpha, t)) for t in own], bool)
         if not languages.names or not len(own):
             return pd.DataFrame({"lang_pred": [UNDETERMINED] * len(own), "score": [0.0] * len(own)})
         split = [t.lower().split() for t in own]
@@ -145,6 +143,6 @@ def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     document tells its language."""
     languages = learn_languages(docs, vocabulary_path())
     if not languages.names:
-        return docs.where(F.col("text").rlike(r"[\p{L}\p{Nl}\p{No}]"))
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.select(F.struct("*").alias("row"), language_of("text", languages).alias("language"))
     return found.where(F.col("language.lang_pred") != UNDETERMINED).select("row.*")

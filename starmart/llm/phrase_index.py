@@ -39,16 +39,15 @@ def bounded(terms: DataFrame) -> DataFrame:
 
 
 def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """term, doc_id and position of each place where a document has one of ``terms``. Terms are
-    compared in lower case, also beyond A-Z."""
-    placed = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split(F.lower("text"), BETWEEN_WORDS)).alias("position", "term"))
+    """term, doc_id and position of each place where a document has one of ``terms``."""
+    placed = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(words("text")).alias("position", "term"))
     return placed.join(bounded(terms), "term")
 
 
 def rarest_terms(own: DataFrame, counts: DataFrame) -> DataFrame:
     """The two rarest terms of each window that the documents can hold: item_id, ``pair`` (their
     places in the item), and term and place of each. A window of one term has it alone."""
-    placed = own.select("item_id", "item", "width", F.posexplode("item").alias("place", "word")).withColumn("term", F.lower("word"))
+    placed = own.select("item_id", "item", "width", F.posexplode("item").alias("place", "term"))
     ranked = placed.join(counts, "term", "left").groupBy("item_id", "item", "width").agg(F.sort_array(F.collect_list(F.struct("place", F.coalesce("n", F.lit(0)).alias("n"), "term"))).alias("terms"))
     starts = F.sequence(F.lit(0), F.size("item") - F.col("width"))
     chosen = F.transform(starts, lambda at: F.slice(F.array_sort(F.transform(F.slice("terms", at + 1, F.col("width")), lambda x: F.struct(x["n"].alias("n"), x["place"].alias("place"), x["term"].alias("term")))), 1, 2))
@@ -85,7 +84,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 13, slack
     share their places. Other columns are ignored."""
     texts = docs.select("doc_id", "text")
     own = item_windows(items, window)
-    vocabulary = own.select(F.explode("item").alias("word")).select(F.lower("word").alias("term")).distinct()
+    vocabulary = own.select(F.explode("item").alias("term")).distinct()
     counts = postings(texts, vocabulary).groupBy("term").agg(F.count("*").alias("n"))
     rare = stored(rarest_terms(own, counts), "rare-terms")
     index = stored(postings(texts, rare.select("term").distinct()), "phrase-index")

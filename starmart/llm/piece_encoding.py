@@ -52,10 +52,11 @@ def encode_parts(parts: list[str], model: SentencePieceProcessor) -> list[list[i
     return found
 
 
-def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_texts(docs: DataFrame, model_path: str, read_back: bool = False) -> DataFrame:
     """doc_id and ``ids``, the pieces that the model cuts each text into; a null text has null ids, an
     empty one none. Only a ``▁`` in a text is written otherwise, as its bytes, so that it isn't read
-    back as a space. Other columns are ignored."""
+    back as a space. With ``read_back`` also ``text``, decoded from the ids in the same task, a few texts at a
+    time. Other columns are ignored."""
     with open(model_path, "rb") as file:
         proto = file.read()
 
@@ -70,11 +71,12 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
                 new = [*{p for own in parts for p in own if p not in known}]
                 known.update(zip(new, map(tuple, encode_parts(new, model)), strict=True))
                 ids = [[*chain.from_iterable(map(known.__getitem__, own))] for own in parts]
+                decoded = [pa.array([None if t is None else model.decode(i) if i else "" for t, i in zip(texts, ids, strict=True)], pa.string())] if read_back else []
                 lists = lists_of(np.fromiter(chain.from_iterable(ids), np.int32), np.array([*map(len, ids)], np.int64))
                 ids = pa.ListArray.from_arrays(lists.offsets, lists.values, mask=pa.array([t is None for t in texts], pa.bool_()))
-                yield pa.RecordBatch.from_arrays([some.column("doc_id"), ids], ["doc_id", "ids"])
+                yield pa.RecordBatch.from_arrays([some.column("doc_id"), ids, *decoded], ["doc_id", "ids", "text"][: 2 + read_back])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(task, "doc_id long, ids array<int>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(task, "doc_id long, ids array<int>" + ", text string" * read_back)
 
 
 def text_of(ids: str | Column, model_path: str) -> Column:
@@ -99,7 +101,7 @@ def decode_texts(encoded: DataFrame, model_path: str) -> DataFrame:
 def corpus_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Piece ids of every document, and the text decoded from them: doc_id, ids, n_pieces and text."""
     docs, model = spark.read.parquet(f"{folder}/documents.parquet"), vocabulary_path(tokenizers)
-    return encode_texts(docs, model).select("doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).cast("long").alias("n_pieces"), text_of("ids", model).alias("text"))
+    return encode_texts(docs, model, read_back=True).select("doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).cast("long").alias("n_pieces"), "text")
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
-Each rule rejects a document whose measure is over a cutoff. Cutoffs are chosen for each stratum (the
-language) on labelled good documents: going from the loosest to stricter ones, a cutoff is accepted as
-long as an exact binomial bound says that it rejects no more than the allowed share of good documents.
-Testing in that fixed order needs no correction over cutoffs; the risk is divided over rules and
-strata. A stratum with too few labels certifies nothing, so its rules reject nothing.
+Each rule rejects a document whose measure is over a cutoff. Steps from loose to strict cutoffs are tried in one fixed
+order, each on top of the ones before it. In each stratum (the language) a step is taken as long as an exact binomial
+bound says that all steps so far reject no more than the allowed share of good documents; the first
+one that fails ends the stratum's sequence. Testing in a fixed order needs no correction over steps, so the
+risk is divided over the strata alone. A stratum with too few labels certifies nothing, so its rules reject nothing.
+
+Words of toxic documents are learned on one half of the labels, steps are certified on the other.
 """
 
 from __future__ import annotations
@@ -24,13 +26,15 @@ SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 #: Measures that the rules compare with a cutoff, and the cutoffs tried, loosest first.
 RULES = {
+    "toxic_words": [0.1, 0.05, 0.02, 0.01, 0.005, 0.002, 0.001, 0.0],
     "symbols_per_word": [3.0, 2.5, 2.0, 1.5, 1.0, 0.7, 0.5, 0.3, 0.2, 0.1],
     "duplicate_lines": [0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3],
     "repeated_words": [0.95, 0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3],
     "upper_case": [0.95, 0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3],
     "word_length": [15.0, 12.0, 10.0, 9.0],
-    "toxic_words": [0.1, 0.05, 0.02, 0.01, 0.005, 0.002, 0.001, 0.0],
 }
+#: The order of the steps: toxic words first, then the other rules in turn.
+STEPS = sorted(((rule, cutoff) for rule in RULES for cutoff in RULES[rule]), key=lambda step: (step[0] != "toxic_words", RULES[step[0]].index(step[1])))
 #: Largest share of good documents that all rules together may reject, and the risk of being wrong.
 FALSE_REJECTIONS, RISK = 0.03, 0.05
 #: Labelled documents of each class that toxic words are learned from, about.
@@ -85,10 +89,10 @@ def learn_toxic_words(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_D
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", (F.col("toxic") > 0).alias("toxic")).distinct()
     share = {toxic: sample / n for toxic, n in known.groupBy("toxic").count().collect()}
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    chosen = known.where(place < F.when(F.col("toxic"), share.get(True, 0.0)).otherwise(share.get(False, 0.0)))
+    chosen = F.broadcast(known.where(place < F.when(F.col("toxic"), share.get(True, 0.0)).otherwise(share.get(False, 0.0))))  # bounded by ``sample``
     words = F.array_distinct(F.transform(F.split("text", r"\s+"), lambda w: F.lower(F.regexp_replace(w, r"^[^\p{L}]+|[^\p{L}]+$", ""))))
     counts = docs.join(chosen, "doc_id").select("toxic", F.explode(words).alias("word")).where("word <> ''").groupBy("word").agg(F.count_if("toxic").alias("bad"), F.count("*").alias("n"))
-    return frozenset(row.word for row in counts.where("bad >= 5 AND bad >= 0.95 * n").orderBy(F.desc("bad"), "word").limit(1000).collect())
+    return frozenset(row.word for row in counts.where("bad >= 5 AND bad >= 0.95 * n").collect())
 
 
 def at_most(rejected: int, n: int, risk: float) -> float:
@@ -123,15 +127,19 @@ def certified_cutoffs(rows: DataFrame, labels: DataFrame, allowed: float = FALSE
     """The strictest certified cutoff of each stratum and rule, from documents that are labelled
     good (quality 1) and not toxic."""
     good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct()
-    over = [F.count_if(value > cutoff).alias(f"{name}_{i}") for name, value in rule_values().items() for i, cutoff in enumerate(RULES[name])]
-    strata = rows.join(good, "doc_id").groupBy(F.coalesce("lang", F.lit("")).alias("stratum")).agg(F.count("*").alias("n"), *over).collect()
+    values = rule_values()
+    rejected_at = F.coalesce(*[F.when(values[rule] > cutoff, number) for number, (rule, cutoff) in enumerate(STEPS)], F.lit(len(STEPS)))
+    counts: dict[str, Counter] = {}
+    for row in rows.join(good, "doc_id").groupBy(F.coalesce("lang", F.lit("")).alias("stratum"), rejected_at.alias("step")).count().collect():
+        counts.setdefault(row.stratum, Counter())[row.step] = row["count"]
     chosen = {}
-    for row in strata:
-        for name, cutoffs in RULES.items():
-            for i, cutoff in enumerate(cutoffs):
-                if at_most(row[f"{name}_{i}"], row.n, risk / len(RULES) / len(strata)) > allowed / len(RULES):
-                    break
-                chosen[row.stratum, name] = cutoff
+    for stratum, by_step in counts.items():
+        n, rejected = by_step.total(), 0
+        for number, (rule, cutoff) in enumerate(STEPS):
+            rejected += by_step[number]
+            if rejected > allowed * n or at_most(rejected, n, risk / len(counts)) > allowed:
+                break
+            chosen[stratum, rule] = cutoff
     return chosen
 
 
@@ -152,10 +160,11 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     repeated), ``failed`` (certified rules that reject it) and ``kept``. Documents with a null text
     fail; those with null language are a stratum of their own; labels with nulls are ignored. Of
     ``docs`` only doc_id, lang and text count."""
-    toxic = learn_toxic_words(docs, labels)
+    half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
+    toxic = learn_toxic_words(docs, labels.where(half == 0))
     rows = stored(measured(docs, toxic), "text-measures")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return judged(rows, certified_cutoffs(rows, labels)).withColumn("base_failed", failed).withColumn("kept", ~failed & (F.size("failed") == 0))
+    return judged(rows, certified_cutoffs(rows, labels.where(half == 1))).withColumn("base_failed", failed).withColumn("kept", ~failed & (F.size("failed") == 0))
 
 
 def corpus_quality(spark: SparkSession, folder: str) -> DataFrame:

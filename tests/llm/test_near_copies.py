@@ -10,8 +10,8 @@ import numpy as np
 import xxhash
 
 from starmart.llm.components import connected_components
-from starmart.llm.near_copies import bit_groups, corpus_near_copies, near_copy_groups, thresholds
-from starmart.llm.phrase_index import benchmark_overlap
+from starmart.llm.near_copies import bit_groups, near_copy_groups, thresholds
+from starmart.llm.phrase_index import benchmark_overlap, corpus_benchmark_overlap
 
 
 def lowered(text: str) -> str:
@@ -101,6 +101,11 @@ def test_overlap_equals_direct_search(spark):
         assert row.contaminated == (len(hit) > 0 and 20 * len(hit) >= len(own))
 
 
-def test_corpus_digest_of_no_items():
-    assert hashlib.sha256(b"").hexdigest().startswith("e3b0c442")
-    assert corpus_near_copies.__doc__
+def test_corpus_overlap_names_its_items(spark, tmp_path):
+    """Capital letters beyond ASCII stay as they are, whatever stands beside them."""
+    docs = [(1, "ΟΔΟΣ'Α b"), (2, "ΟΔΟΣ.Α"), (3, "οδος"), (4, None)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(10, "ΟΔΟΣ"), (9, "B"), (8, "")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = {r.doc_id: (r.n_words, r.n_hit, r.n_items, r.items_sha256, r.contaminated) for r in corpus_benchmark_overlap(spark, str(tmp_path)).collect()}
+    digest = lambda items: hashlib.sha256(items.encode()).hexdigest()
+    assert rows == {1: (3, 2, 2, digest("10,9"), True), 2: (2, 1, 1, digest("10"), True), 3: (1, 0, 0, digest(""), False), 4: (0, 0, 0, digest(""), False)}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -50,11 +52,25 @@ TEXT = "Title & more\nFirst, a long paragraph, with commas, and words.\nUnclosed
     (f"<body><header>Site</header><div id='main'>{ARTICLE}<section class='comments'><p>Nice, very, very nice, indeed, thanks.</p></section></div><aside>More</aside><form><p>Mail, name, age</p></form></body>", TEXT),
     ("<body><div><div class='menu'><a>x</a></div><div class='text'><p>One, two, three, and some more words to read here.</p><ul><li>item<li>other</ul></div></div><div class='cookie-notice'><p>We use, as all do, cookies.</p></div></body>", "One, two, three, and some more words to read here.\nitem\nother"),
     ("<div>" * 3000 + "deep, text", "deep, text"),
+    (f"<![if IE]><body>5 <![ 6 > <![ endif]><![foo bar]><![CDATA[x <b>]]>{ARTICLE}<![endif]", TEXT),
+    (f"<div class='layout has-sidebar'><div class='content-sidebar-wrap'>{ARTICLE}</div><div class='sidebar'><p>Some, other, things.</p></div></div>", TEXT),
+    (f"<form id='aspnet'>{ARTICLE}<input></form>", TEXT),
+    ("<div class='elementor-widget-container'><p>One, two, three, and some more words to read here.</p></div>", "One, two, three, and some more words to read here."),
+    ("<article><p>One, two.</p><p class='notice'>Important, too.</p></article><div class='comments'><p>" + "So, many, words. " * 40 + "</p></div>", "One, two.\nImportant, too."),
+    ("<div><h1>Title</h1><div><p>One, two, three, four, and some more words.</p></div><h2>Part</h2><div><p>Short.</p></div><div><p>Five, six, seven, eight, nine, ten, and so on.</p></div><div><a>More</a></div></div>",
+     "Title\nOne, two, three, four, and some more words.\nPart\nShort.\nFive, six, seven, eight, nine, ten, and so on."),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("tag", ["div", "b", "p><b", "li"])
+def test_deep_pages_take_little_time(tag):
+    begin = time.perf_counter()
+    assert "deep, text" in main_text(f"<{tag}>x</i>" * 20_000 + "deep, text")
+    assert time.perf_counter() - begin < 2
+
+
 def test_page_texts(spark, odd):
     rows = page_texts(spark.read.parquet(f"{odd}/pages.parquet").withColumn("text", F.lit(1)))
     assert rows.columns == ["page_id", "url", "text"]
