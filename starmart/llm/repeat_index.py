@@ -31,7 +31,9 @@ BATCH_RUNS = 1 << 18
 #: Ranges of the hash for each shuffle partition; a task holds one range at a time.
 SLICES_PER_PARTITION = 4
 PACKED = "slice int, key binary, text binary, doc binary, start binary, count binary, settled boolean"
-FOUND = "doc_id long, start long, count int, repeated boolean"
+#: A stretch of windows in one number: start, count and whether it repeats.
+FOUND = "doc_id long, stretch long"
+COUNT_BITS = 20
 
 
 class Units(NamedTuple):
@@ -102,9 +104,23 @@ def sampler(shape: WindowShape, units: Units, slices: int, within: bool):
 
 
 def found(runs: Runs, repeated: bool) -> Iterator[pa.RecordBatch]:
+    """A row for each run; one of more windows than COUNT_BITS can tell gets several."""
+    most = (1 << COUNT_BITS) - 1
     for at in range(0, len(runs.doc), 1 << 16):
         some = runs.take(slice(at, at + (1 << 16)))
-        yield pa.RecordBatch.from_arrays([pa.array(some.doc), pa.array(some.start), pa.array(some.count), pa.array(np.full(len(some.doc), repeated))], ["doc_id", "start", "count", "repeated"])
+        count = some.count.astype(np.int64)
+        parts = -(-count // most)
+        row = np.repeat(np.arange(len(count)), parts)
+        before = (np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)) * most
+        stretch = (some.start[row] + before) << (COUNT_BITS + 1) | np.minimum(count[row] - before, most) << 1 | int(repeated)
+        yield pa.RecordBatch.from_arrays([pa.array(some.doc[row]), pa.array(stretch)], ["doc_id", "stretch"])
+
+
+def stretches(column: str, repeated: bool) -> Column:
+    """The start and count of the stretches that repeat, or of those that may."""
+    chosen = F.filter(column, lambda x: x.bitwiseAND(F.lit(1)) == int(repeated))
+    count = lambda x: F.shiftright(x, 1).bitwiseAND(F.lit((1 << COUNT_BITS) - 1)).cast("int")
+    return F.transform(chosen, lambda x: F.struct(F.shiftright(x, COUNT_BITS + 1).alias("start"), count(x).alias("count")))
 
 
 def merger(within: bool):
@@ -176,22 +192,19 @@ def repeated_windows(docs: DataFrame, shape: WindowShape, units: Units, within:
     and have no repeats."""
     slices = SLICES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def stretches(repeated: bool):
-        return F.collect_list(F.when(F.col("repeated") == repeated, F.struct("start", "count")))
-
     known = docs.where("doc_id IS NOT NULL")
     samples = known.select("doc_id", "text").mapInArrow(sampler(shape, units, slices, within), PACKED)
     index = samples.repartition("slice").sortWithinPartitions("slice").mapInArrow(merger(within), FOUND)
-    first = index.groupBy("doc_id").agg(stretches(True).alias("repeats"), stretches(False).alias("unsure"))
-    asked = known.join(first.select("doc_id", "unsure").where(F.size("unsure") > 0), "doc_id")
+    # both joins read the same column, so that Spark merges the index and deals the texts out only once
+    first = known.join(index.groupBy("doc_id").agg(F.collect_list("stretch").alias("first")), "doc_id", "left")
+    asked = first.select("doc_id", "text", stretches("first", False).alias("unsure")).where(F.size("unsure") > 0)
     windows = asked.mapInArrow(coverer(shape, units, slices, within), PACKED)
-    compared = windows.repartition("slice").sortWithinPartitions("slice").mapInArrow(merger(within), FOUND).where("repeated")
-    second = compared.groupBy("doc_id").agg(stretches(True).alias("more"))
+    compared = windows.repartition("slice").sortWithinPartitions("slice").mapInArrow(merger(within), FOUND).where("stretch % 2 = 1")
+    second = compared.groupBy("doc_id").agg(F.collect_list("stretch").alias("second"))
     none = F.array().cast("array<struct<start:long,count:int>>")
-    # joined with the same rows as above, so that Spark deals the texts out only once
-    joined = known.join(first.select("doc_id", "repeats"), "doc_id", "left").join(second, "doc_id", "left")
-    repeats = F.concat(F.coalesce("repeats", none), F.coalesce("more", none)).alias("repeats")
-    return joined.select(*docs.columns, repeats).unionByName(docs.where("doc_id IS NULL").select("*", none.alias("repeats")))
+    every = F.concat(F.coalesce("first", F.array().cast("array<long>")), F.coalesce("second", F.array().cast("array<long>")))
+    joined = first.join(second, "doc_id", "left").withColumn("every", every)
+    return joined.select(*docs.columns, stretches("every", True).alias("repeats")).unionByName(docs.where("doc_id IS NULL").select("*", none.alias("repeats")))
 
 
 def covered(repeats: pa.ListArray, row: int, length: int) -> tuple[np.ndarray, np.ndarray]:
