@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.llm.columns import text_slices, utf8
+from starmart.llm.columns import unpacked_slices, utf8
 from starmart.llm.repeat_index import Units, covered, repeated_windows, texts_of
 from starmart.llm.repeats import WindowShape, scramble
 
@@ -46,7 +46,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, carried: Column | N
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in text_slices(batch):
+            for some in unpacked_slices(batch):
                 data, offsets = utf8(some.column("text"))
                 kept, spans = [], []
                 for row in range(some.num_rows):

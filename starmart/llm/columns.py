@@ -6,6 +6,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 #: Bytes of text that a task works on at once, so that its memory doesn't grow with the batch.
 SLICE_BYTES = 4 << 20
@@ -31,6 +34,25 @@ def text_slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.Record
         at = until
 
 
+@F.arrow_udf(BinaryType())
+def packed_text(texts: pa.Array) -> pa.Array:
+    """Each text compressed by itself, for texts that a shuffle moves; null stays null."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    return pa.array((None if t is None else pack(t) for t in map(pa.BinaryScalar.as_py, texts.cast(pa.binary()))), pa.binary())
+
+
+def unpacked_slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
+    """What text_slices gives, for a batch whose texts are packed. Sizes count as unpacked."""
+    unpack, at = zstandard.ZstdDecompressor().decompress, batch.schema.get_field_index(text)
+    begin, held, texts = 0, 0, []
+    for row, packed in enumerate(batch.column(at), 1):
+        texts.append(None if (data := packed.as_py()) is None else unpack(data))
+        held += len(texts[-1] or b"")
+        if held >= SLICE_BYTES or row == batch.num_rows:
+            yield batch.slice(begin, row - begin).set_column(at, text, pa.array(texts, pa.binary()).cast(pa.string()))
+            begin, held, texts = row, 0, []
+
+
 def lists_of(values: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     """A list for each row, of the next ``sizes[i]`` values."""
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values) if isinstance(values, np.ndarray) else values)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.columns import text_slices
+from starmart.llm.columns import packed_text, text_slices, unpacked_slices
 from starmart.llm.repeats import RUN_TYPES, Levels, Runs, WindowShape, join_runs, neighbours_joined, ranges, runs_of, settle, unsure, windows_of
 
 #: Entries that a task sorts at once.
@@ -164,7 +164,7 @@ def coverer(shape: WindowShape, units: Units, slices: int, within: bool):
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
         for batch in batches:
-            for some in text_slices(batch):
+            for some in unpacked_slices(batch):
                 text, offsets = units.read(some)
                 asked = some.column("unsure")
                 start, count = (asked.flatten().field(i).to_numpy() for i in range(2))
@@ -186,24 +186,26 @@ def coverer(shape: WindowShape, units: Units, slices: int, within: bool):
 
 
 def repeated_windows(docs: DataFrame, shape: WindowShape, units: Units, within: bool) -> DataFrame:
-    """The columns of ``docs`` and ``repeats``: for each document the stretches (start, count) of
+    """The columns of ``docs``, with packed texts, and ``repeats``: for each document the stretches (start, count) of
     windows that also start in a document of smaller id or, if ``within``, earlier in the same
     document. ``docs`` has doc_id and text at least; rows without an id are left out of the comparison
     and have no repeats."""
     slices = SLICES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    known = docs.where("doc_id IS NOT NULL")
-    samples = known.select("doc_id", "text").mapInArrow(sampler(shape, units, slices, within), PACKED)
+    samples = docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(sampler(shape, units, slices, within), PACKED)
     index = samples.repartition("slice").sortWithinPartitions("slice").mapInArrow(merger(within), FOUND)
-    # both joins read the same column, so that Spark merges the index and deals the texts out only once
-    first = known.join(index.groupBy("doc_id").agg(F.collect_list("stretch").alias("first")), "doc_id", "left")
-    asked = first.select("doc_id", "text", stretches("first", False).alias("unsure")).where(F.size("unsure") > 0)
+    docs = docs.withColumn("text", packed_text("text"))
+    known = docs.where("doc_id IS NOT NULL")
+    # Both uses read the same columns, so that Spark merges the index and deals the texts out only once. Stretches are
+    # dealt out as plain numbers: nearly every list would have one entry before that.
+    lists = lambda found, name: found.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("stretch").alias(name))
+    first = known.join(lists(index, "first"), "doc_id", "left")
+    asked = first.withColumn("unsure", stretches("first", False)).where(F.size("unsure") > 0)
     windows = asked.mapInArrow(coverer(shape, units, slices, within), PACKED)
     compared = windows.repartition("slice").sortWithinPartitions("slice").mapInArrow(merger(within), FOUND).where("stretch % 2 = 1")
-    second = compared.groupBy("doc_id").agg(F.collect_list("stretch").alias("second"))
     none = F.array().cast("array<struct<start:long,count:int>>")
     every = F.concat(F.coalesce("first", F.array().cast("array<long>")), F.coalesce("second", F.array().cast("array<long>")))
-    joined = first.join(second, "doc_id", "left").withColumn("every", every)
+    joined = first.join(lists(compared, "second"), "doc_id", "left").withColumn("every", every)
     return joined.select(*docs.columns, stretches("every", True).alias("repeats")).unionByName(docs.where("doc_id IS NULL").select("*", none.alias("repeats")))
 
 

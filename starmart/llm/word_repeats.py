@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.columns import text_slices, utf8
+from starmart.llm.columns import unpacked_slices, utf8
 from starmart.llm.repeat_index import Units, covered, repeated_windows, texts_of
 from starmart.llm.repeats import WindowShape
 
@@ -46,7 +46,7 @@ def remove_repeated_words(docs: DataFrame, length: int = 20) -> DataFrame:
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in text_slices(batch):
+            for some in unpacked_slices(batch):
                 kept, spans, sizes = [], [], []
                 for row, words in enumerate(words_of(some.column("text"))):
                     begin, end = covered(some.column("repeats"), row, length)

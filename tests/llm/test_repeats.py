@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 import pytest
 
 from starmart.llm.byte_repeats import GRAM_BYTES, corpus_without_repeated_bytes, hashed_eights, remove_repeated_bytes, text_bytes
@@ -113,7 +114,7 @@ def test_ends_of_a_shared_passage_are_spread():
     passage = "".join(rng.choices("abcdefgh", k=60))
     texts = [passage + "".join(rng.choices("abcdefgh", k=40)) for _ in range(2000)]
     asked = pa.array([[{"start": 5, "count": 20}]] * len(texts), pa.list_(pa.struct([("start", pa.int64()), ("count", pa.int32())])))
-    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts)), pa.int64()), pa.array(texts), asked], ["doc_id", "text", "unsure"])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts)), pa.int64()), pa.array([zstandard.compress(t.encode()) for t in texts]), asked], ["doc_id", "text", "unsure"])
     sizes, repeats = [0] * slices, 0
     for out in coverer(WindowShape(50, GRAM_BYTES, 8), Units(text_bytes, hashed_eights), slices, False)([batch]):
         for row in out.to_pylist():
