@@ -196,8 +196,7 @@ def repeated_windows(docs: DataFrame, shape: WindowShape, units: Units, within:
     index = samples.repartition("slice").sortWithinPartitions("slice").mapInArrow(merger(within), FOUND)
     docs = docs.withColumn("text", packed_text("text"))
     known = docs.where("doc_id IS NOT NULL")
-    # Both uses read the same columns, so that Spark merges the index and deals the texts out only once. Stretches are
-    # dealt out as plain numbers: nearly every list would have one entry before that.
+    # Both uses read the same columns, so that Spark merges the index and deals the texts out only once.
     lists = lambda found, name: found.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("stretch").alias(name))
     first = known.join(lists(index, "first"), "doc_id", "left")
     asked = first.withColumn("unsure", stretches("first", False)).where(F.size("unsure") > 0)
