@@ -99,7 +99,7 @@ def language_of(text: str | Column, languages: Languages) -> Column:
     def slices(own: list[str]) -> Iterator[list[str]]:
         at, size = 0, 0
         for i, text in enumerate(own):
-            if size and size + len(text) > SLICE_BYTES // 2:
+            if size and size + len(text) > SLICE_BYTES // 16:
                 yield own[at:i]
                 at, size = i, 0
             size += len(text)
