@@ -99,7 +99,7 @@ def language_of(text: str | Column, languages: Languages) -> Column:
     def slices(own: list[str]) -> Iterator[list[str]]:
         at, size = 0, 0
         for i, text in enumerate(own):
-            if size and size + len(text) > SLICE_BYTES // 16:
+            if size and size + len(text) > SLICE_BYTES // 2:
                 yield own[at:i]
                 at, size = i, 0
             size += len(text)
@@ -144,5 +144,5 @@ def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     languages = learn_languages(docs, vocabulary_path())
     if not languages.names:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.select(F.struct("*").alias("row"), language_of("text", languages).alias("language"))
-    return found.where(F.col("language.lang_pred") != UNDETERMINED).select("row.*")
+    name = "language_" + "_".join(docs.columns)  # unlike any of the documents' own columns
+    return docs.withColumn(name, language_of("text", languages)).where(F.col(f"`{name}`.lang_pred") != UNDETERMINED).drop(name)
