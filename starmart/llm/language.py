@@ -144,5 +144,5 @@ def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     languages = learn_languages(docs, vocabulary_path())
     if not languages.names:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    name = "language_" + "_".join(docs.columns)  # unlike any of the documents' own columns
-    return docs.withColumn(name, language_of("text", languages)).where(F.col(f"`{name}`.lang_pred") != UNDETERMINED).drop(name)
+    name = "l" * (1 + max(map(len, docs.columns)))  # longer than any of the documents' own columns
+    return docs.withColumn(name, language_of("text", languages)).where(F.col(f"{name}.lang_pred") != UNDETERMINED).drop(name)
