@@ -34,6 +34,10 @@ def text_slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.Record
         at = until
 
 
+#: How a packed text begins; no UTF-8 text has a byte like its second one after the first.
+PACKED_BEGIN = bytes.fromhex("28B52FFD")
+
+
 @F.arrow_udf(BinaryType())
 def packed_text(texts: pa.Array) -> pa.Array:
     """Each text compressed by itself, for texts that a shuffle moves; null stays null."""
@@ -42,11 +46,12 @@ def packed_text(texts: pa.Array) -> pa.Array:
 
 
 def unpacked_slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
-    """What text_slices gives, for a batch whose texts are packed. Sizes count as unpacked."""
+    """What text_slices gives, for a batch whose texts are bytes, packed or plain. Sizes count as unpacked."""
     unpack, at = zstandard.ZstdDecompressor().decompress, batch.schema.get_field_index(text)
     begin, held, texts = 0, 0, []
     for row, packed in enumerate(batch.column(at), 1):
-        texts.append(None if (data := packed.as_py()) is None else unpack(data))
+        data = packed.as_py()
+        texts.append(unpack(data) if data and data.startswith(PACKED_BEGIN) else data)
         held += len(texts[-1] or b"")
         if held >= SLICE_BYTES or row == batch.num_rows:
             yield batch.slice(begin, row - begin).set_column(at, text, pa.array(texts, pa.binary()).cast(pa.string()))

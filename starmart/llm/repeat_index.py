@@ -186,7 +186,7 @@ def coverer(shape: WindowShape, units: Units, slices: int, within: bool):
 
 
 def repeated_windows(docs: DataFrame, shape: WindowShape, units: Units, within: bool) -> DataFrame:
-    """The columns of ``docs``, with packed texts, and ``repeats``: for each document the stretches (start, count) of
+    """The columns of ``docs``, with texts as bytes that are mostly packed, and ``repeats``: for each document the stretches (start, count) of
     windows that also start in a document of smaller id or, if ``within``, earlier in the same
     document. ``docs`` has doc_id and text at least; rows without an id are left out of the comparison
     and have no repeats."""
@@ -194,8 +194,7 @@ def repeated_windows(docs: DataFrame, shape: WindowShape, units: Units, within:
 
     samples = docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(sampler(shape, units, slices, within), PACKED)
     index = samples.repartition("slice").sortWithinPartitions("slice").mapInArrow(merger(within), FOUND)
-    docs = docs.withColumn("text", packed_text("text"))
-    known = docs.where("doc_id IS NOT NULL")
+    known = docs.where("doc_id IS NOT NULL").withColumn("text", packed_text("text"))
     # Both uses read the same columns, so that Spark merges the index and deals the texts out only once.
     lists = lambda found, name: found.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("stretch").alias(name))
     first = known.join(lists(index, "first"), "doc_id", "left")
@@ -204,8 +203,10 @@ def repeated_windows(docs: DataFrame, shape: WindowShape, units: Units, within:
     compared = windows.repartition("slice").sortWithinPartitions("slice").mapInArrow(merger(within), FOUND).where("stretch % 2 = 1")
     none = F.array().cast("array<struct<start:long,count:int>>")
     every = F.concat(F.coalesce("first", F.array().cast("array<long>")), F.coalesce("second", F.array().cast("array<long>")))
+    # not packed: that would take a second Python worker in the tasks that read the result
+    rest = docs.where("doc_id IS NULL").withColumn("text", F.col("text").cast("binary")).withColumn("repeats", none)
     joined = first.join(lists(compared, "second"), "doc_id", "left").withColumn("every", every)
-    return joined.select(*docs.columns, stretches("every", True).alias("repeats")).unionByName(docs.where("doc_id IS NULL").select("*", none.alias("repeats")))
+    return joined.select(*docs.columns, stretches("every", True).alias("repeats")).unionByName(rest)
 
 
 def covered(repeats: pa.ListArray, row: int, length: int) -> tuple[np.ndarray, np.ndarray]:
