@@ -12,13 +12,12 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from starmart.llm.columns import SLICE_BYTES
+from starmart.llm.columns import text_slices
 from starmart.llm.pieces import CHUNK, SPACE, Pieces, by_length, numbered, padded, vocabulary_path
 
 #: What a text without any letter gets.
@@ -65,17 +64,50 @@ def learn_languages(docs: DataFrame, model_path: str, sample: int = SAMPLE_DOCUM
     return Languages(names, pieces, counts / counts.sum(axis=0))
 
 
+#: A factor for each character that keeps long products within the range of floats.
+LIFT = 100.0
+
+
+def long_word_chances(word: str, languages: Languages) -> np.ndarray:
+    """What word_chances gives for one word of any length: the sums of the last characters are carried
+    from chunk to chunk, scaled anew each time."""
+    reach, total = languages.pieces.longest, np.zeros(len(languages.names))
+    carried = np.ones((1, len(languages.names)))
+    for at in range(0, len(word), CHUNK):
+        back = len(carried) - 1
+        edges = languages.pieces.edges(padded([word[at - back : at + CHUNK]])[0])
+        size = back + min(CHUNK, len(word) - at)
+        ending: list[list[tuple[int, int]]] = [[] for _ in range(size + 1)]
+        for length, row in enumerate(edges, 1):
+            for start in np.flatnonzero(row[0] >= 0).tolist() if length > 1 else range(size):
+                ending[start + length].append((start, int(row[0][start])))
+        reached = np.zeros((size + 1, len(languages.names)))
+        reached[: back + 1] = carried
+        for end in range(back + 1, size + 1):
+            starts, pieces = map(list, zip(*ending[end], strict=True))
+            reached[end] = (reached[starts] * languages.chances[pieces] * LIFT ** (end - np.array(starts))[:, None]).sum(axis=0)
+        scale = np.maximum(reached[-1], 1e-300)
+        total += np.log(scale)
+        carried = reached[-min(reach, size + 1) :] / scale
+    return total - len(word) * np.log(LIFT)
+
+
 def word_chances(words: list[str], languages: Languages) -> np.ndarray:
-    """Log probability of each word in each language, summed over its segmentations. Words of
-    over 64 characters are scored in parts."""
-    long = [i for i, w in enumerate(words) if len(w) > CHUNK]
+    """Log probability of each word in each language, summed over its segmentations. Long words are
+    cut where no piece reaches over, which leaves the sum as it is."""
     out = np.zeros((len(words), len(languages.names)))
+    long = [i for i, w in enumerate(words) if len(w) > CHUNK]
     if long:
-        parts = [words[i][at : at + CHUNK] for i in long for at in range(0, len(words[i]), CHUNK)]
-        owner = np.repeat(long, [-(-len(words[i]) // CHUNK) for i in long])
-        np.add.at(out, owner, word_chances(parts, languages))
+        parts = [languages.pieces.separate(words[i]) for i in long]
+        code, distinct = numbered(p for own in parts for p in own)
+        chances = np.zeros((len(distinct), len(languages.names)))
+        short = [i for i, p in enumerate(distinct) if len(p) <= CHUNK]
+        chances[short] = word_chances([distinct[i] for i in short], languages)
+        for i, part in enumerate(distinct):
+            if len(part) > CHUNK:
+                chances[i] = long_word_chances(part, languages)
+        np.add.at(out, np.repeat(long, [*map(len, parts)]), chances[code])
         words = ["" if len(w) > CHUNK else w for w in words]
-    lift = 100.0  # a factor for each character keeps long products within the range of floats
     for rows in by_length(words):
         codes, lengths = padded([words[i] for i in rows])
         edges = languages.pieces.edges(codes)
@@ -85,9 +117,9 @@ def word_chances(words: list[str], languages: Languages) -> np.ndarray:
             for length in range(1, min(end, len(edges)) + 1):
                 piece = edges[length - 1][:, end - length]
                 known = np.flatnonzero(piece >= 0) if length > 1 else slice(None)
-                reached[end, known] += reached[end - length, known] * languages.chances[piece[known]] * lift**length
+                reached[end, known] += reached[end - length, known] * languages.chances[piece[known]] * LIFT**length
         total = reached[lengths, np.arange(len(rows))]
-        out[rows] += np.log(np.maximum(total, 1e-300)) - lengths[:, None] * np.log(lift)
+        out[rows] += np.log(np.maximum(total, 1e-300)) - lengths[:, None] * np.log(LIFT)
     return out
 
 
@@ -96,19 +128,10 @@ def language_of(text: str | Column, languages: Languages) -> Column:
     each whole text. A text that is null or has no letter is ``und`` with score 0; so is every
     text if no language was learned."""
 
-    def slices(own: list[str]) -> Iterator[list[str]]:
-        at, size = 0, 0
-        for i, text in enumerate(own):
-            if size and size + len(text) > SLICE_BYTES // 2:
-                yield own[at:i]
-                at, size = i, 0
-            size += len(text)
-        yield own[at:]
-
-    def scored(own: list[str]) -> pd.DataFrame:
+    def scored(own: list[str]) -> tuple[np.ndarray, np.ndarray]:
         letters = np.array([any(map(str.isalpha, t)) for t in own], bool)
         if not languages.names or not len(own):
-            return pd.DataFrame({"lang_pred": [UNDETERMINED] * len(own), "score": [0.0] * len(own)})
+            return np.full(len(own), UNDETERMINED, object), np.zeros(len(own))
         split = [t.lower().split() for t in own]
         code, distinct = numbered(w for words in split for w in words)
         chances = word_chances([SPACE + w for w in distinct], languages)
@@ -116,11 +139,14 @@ def language_of(text: str | Column, languages: Languages) -> Column:
         total = np.column_stack([np.bincount(doc, chances[code, i], len(own)) for i in range(len(languages.names))])
         score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
         names = np.array(languages.names, object)[total.argmax(axis=1)]
-        return pd.DataFrame({"lang_pred": np.where(letters, names, UNDETERMINED), "score": np.where(letters, score, 0.0)})
-
-    @F.pandas_udf("lang_pred string, score double")
-    def language(texts: pd.Series) -> pd.DataFrame:
-        return pd.concat([scored(some) for some in slices(texts.fillna("").tolist())], ignore_index=True)
+        return np.where(letters, names, UNDETERMINED), np.where(letters, score, 0.0)
+
+    @F.arrow_udf("lang_pred string, score double")
+    def language(texts: pa.Array) -> pa.Array:
+        slices = text_slices(pa.RecordBatch.from_arrays([texts], ["text"]))
+        found = [scored([t or "" for t in some.column("text").to_pylist()]) for some in slices]
+        names, scores = map(np.concatenate, zip(*found, strict=True)) if found else ([], [])
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     return language(text)
 

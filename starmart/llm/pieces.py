@@ -17,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"
 #: Hash base and spread of the characters in the hashes of pieces.
 BASE = np.uint64(0x9E3779B97F4A7C15)
-#: Words longer than this are cut into chunks of so many characters.
+#: Words longer than this are gone through in chunks of so many characters.
 CHUNK = 64
 #: Characters of the words that are looked at together; it bounds the memory of a task.
 GROUP_CHARACTERS = 1 << 16
@@ -36,6 +36,7 @@ class Pieces(NamedTuple):
     longest: int
     bytes_from: int  # id of the piece for byte 0; those of the other bytes follow
     size: int
+    pairs: np.ndarray  # neighbouring characters within pieces, sorted
 
     @staticmethod
     def load(path: str) -> Pieces:
@@ -45,7 +46,15 @@ class Pieces(NamedTuple):
         codes, lengths = padded(list(named))
         hashes = prefix_hashes(codes)[np.arange(len(lengths)), lengths]
         order = np.argsort(hashes)
-        return Pieces(hashes[order], np.array([*named.values()], np.int32)[order], int(lengths.max()), model.piece_to_id("<0x00>"), model.get_piece_size())
+        pairs = np.unique(neighbours(codes)[codes[:, 1:] > 0])
+        return Pieces(hashes[order], np.array([*named.values()], np.int32)[order], int(lengths.max()), model.piece_to_id("<0x00>"), model.get_piece_size(), pairs)
+
+    def separate(self, word: str) -> list[str]:
+        """The word cut wherever no piece can reach over, as no piece has these two neighbours."""
+        pairs = neighbours(padded([word])[0])[0]
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        edges = [0, *(np.flatnonzero(self.pairs[at] != pairs) + 1).tolist(), len(word)]
+        return [word[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)]
 
     def edges(self, codes: np.ndarray) -> list[np.ndarray]:
         """For each length from 1: the id of the piece of that length which starts at each
@@ -69,6 +78,11 @@ def padded(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes, lengths
 
 
+def neighbours(codes: np.ndarray) -> np.ndarray:
+    """A number for each two characters that stand side by side in a row."""
+    return codes[:, :-1].astype(np.uint64) << np.uint64(32) | codes[:, 1:].astype(np.uint64)
+
+
 def prefix_hashes(codes: np.ndarray) -> np.ndarray:
     """Hash of the first i characters of each row, for i from 0."""
     spread = codes.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)

@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 
 from starmart.llm.language import Languages, corpus_languages, language_of, learn_languages, word_chances
 from starmart.llm.piece_encoding import corpus_pieces, decode_texts, encode_texts
-from starmart.llm.pieces import Pieces, vocabulary_path
+from starmart.llm.pieces import Pieces, padded, vocabulary_path
 
 #: Texts made up for the test.
 ODD = [None, "", " ", "  two  spaces ", "tab\tline\n\nend\n", "▁mark▁ a ▁", "日本語 naïve 🎉", "x" * 1000, "ab" * 333 + " tail", "é" * 65, "".join(chr(97 + i * i % 26) for i in range(5000)), "a\0b"]
@@ -41,6 +41,18 @@ def test_forward_pass_sums_all_cuts(pieces):
         assert np.allclose(got, np.log(total))
 
 
+def test_long_words_are_summed_whole(pieces):
+    chances = np.random.default_rng(5).random((pieces.size + 1, 2)) / 1000
+    languages = Languages(["a", "b"], pieces, chances)
+    words = ["▁" + w for w in ("international" * 20, "a" * 200, "日本語の文章です" * 30, "aGVsbG8gd29ybGQ" * 20, "=" * 64, "short")]
+    for word, got in zip(words, word_chances(words, languages), strict=True):
+        edges, sums = pieces.edges(padded([word])[0]), [np.zeros(2)]
+        for end in range(1, len(word) + 1):
+            ways = [(n, edges[n - 1][0, end - n]) for n in range(1, min(end, len(edges)) + 1)]
+            sums.append(np.logaddexp.reduce([sums[end - n] + np.log(chances[i]) for n, i in ways if i >= 0 or n == 1]))
+        assert np.allclose(got, sums[-1]), word[:20]
+
+
 def test_ids_equal_the_library(spark, sf001):
     model = SentencePieceProcessor(model_file=vocabulary_path())
     rng = random.Random(4)
