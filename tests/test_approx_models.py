@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from table_rows import duck
@@ -88,6 +89,18 @@ def test_late_shipment_model_ranks_held_out_orders(spark, sf0001):
     assert scored and all(0.0 <= r.probability <= 1.0 for r in scored)
 
 
+def test_late_shipment_model_scores_after_an_observation(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    number = lambda n: (F.col("id") % n).cast("double")
+    feats = spark.range(60).select(
+        "id", number(9).alias("lead_days"), number(5).alias("freight"), number(4).alias("lines"), number(7).alias("units"),
+        number(3).alias("shipper"), number(12).alias("order_month"), (number(9) < 4).cast("double").alias("label"))
+    scored = models.late_shipment_pipeline().fit(feats).transform(feats).select("label", "prediction").collect()
+    assert len(scored) == 60 and all(r.label == r.prediction for r in scored)
+
+
 def test_customer_segments_cover_every_customer(spark, sf0001):
     seg = models.customer_segments(spark, sf0001, k=4)
     rows = seg.collect()
