@@ -124,3 +124,20 @@ def test_pairs_of_a_huge_basket_are_spread(spark):
     pairs = [tuple(r) for r in analytics.basket_pairs(baskets, block=4).collect()]
     assert sorted(pairs) == sorted([(1, a, b) for b in range(40) for a in range(b)] + [(2, 5, 9)])
     assert [tuple(r) for r in analytics.top_pairs(baskets, 3).collect()] == [(5, 9, 2), (0, 1, 1), (0, 2, 1)]
+
+
+@pytest.mark.parametrize("k", [1, 6, 30])
+def test_pairs_of_huge_baskets_are_counted_without_listing_them(spark, k):
+    from collections import Counter
+    from itertools import combinations
+
+    # Made-up baskets: three with up to 40 products each, the others with up to three.
+    baskets = {1: set(range(40)), 2: set(range(10, 45)), 3: set(range(0, 60, 2))}
+    baskets |= {o: {o * 7 % 50, o * 11 % 50, o * 3 % 50} for o in range(4, 30)}
+    exact = Counter(pair for products in baskets.values() for pair in combinations(sorted(products), 2))
+    rows = spark.createDataFrame([(o, p) for o, products in baskets.items() for p in products], "order_id long, product_id long")
+    counted = {(r.product_a, r.product_b): r.orders for r in analytics.pair_counts(rows, k, huge=5).collect()}
+    assert all(exact[pair] == n for pair, n in counted.items())
+    assert len(counted) < len(exact) / 2
+    first = lambda counts: sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:k]
+    assert first(counted) == first(exact)
