@@ -108,9 +108,12 @@ def notices(files: DataFrame, least: float = 0.8) -> DataFrame:
     parts = stored(parts.select("path", F.xxhash64("text").alias("passage"), "text"), "licence-passages")
     distinct = parts.groupBy("passage").agg(F.any_value("text").alias("text"))
     counted = distinct.select("passage", F.explode(terms("text")).alias("term")).groupBy("passage", "term").agg(F.count("*").alias("times"))
-    alike = weighed(counted).join(F.broadcast(known), "term").groupBy("passage", "template", "licence").agg(F.sum(F.col("part") * F.col("share")).alias("score"))
-    order = F.struct((-F.round(F.least("score", F.lit(1.0)), 6)).alias("order"), "licence")
-    best = alike.where(F.col("score") >= least).groupBy("passage").agg(F.min(order).alias("best"))
+    # A column of shares for each template: a passage's term stays one row, however many templates have it.
+    named = {row.template: row.licence for row in known.select("template", "licence").distinct().collect()}
+    shares = known.groupBy("term").pivot("template", sorted(named)).agg(F.sum("share"))
+    cosines = weighed(counted).join(F.broadcast(shares), "term").groupBy("passage").agg(*[F.sum(F.col("part") * F.col(f"`{t}`")).alias(f"_{t}") for t in named])
+    reached = [F.when(F.col(f"_{t}") >= least, F.struct((-F.round(F.least(f"_{t}", F.lit(1.0)), 6)).alias("order"), F.lit(licence).alias("licence"))) for t, licence in named.items()]
+    best = cosines.select("passage", F.array_min(F.array_compact(F.array(*reached))).alias("best")).where("best IS NOT NULL")
     found = parts.select("path", "passage").join(best, "passage").groupBy("path").agg(F.min("best").alias("best"))
     return found.select("path", "best.licence", (-F.col("best.order")).alias("score"))
 

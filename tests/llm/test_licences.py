@@ -60,3 +60,9 @@ def test_scores_equal_direct_cosines(found):
             assert notices_of[path] == (licence, pytest.approx(-score, abs=2e-6)), path
         else:
             assert path not in notices_of
+
+
+def test_terms_are_not_repeated_for_each_template(spark, capsys):
+    notices(spark.createDataFrame([("a.txt", "Licensed under the MIT License.")], "path string, text string")).explain()
+    plan = capsys.readouterr().out
+    assert "keys=[passage#" in plan and not re.search(r"keys=\[passage#\d+L?, template#", plan)
