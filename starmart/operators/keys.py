@@ -49,7 +49,7 @@ def assign_surrogate_keys(
         .withColumn("_range", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
     )
-    dealt.write.parquet(path)
+    dealt.write.parquet(path, compression="zstd")
     ranged = df.sparkSession.read.schema(dealt.schema).parquet(path)
     # One row per range: bounded by the number of partitions, never by the data.
     ranges = ranged.groupBy("_range").agg(

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from test_golden import GOLDEN_ROWS, write_source
 
 from starmart.model import WAREHOUSE_TABLES
-from starmart.plans import analytics, loading, reports
+from starmart.plans import analytics, loading, reports, warehouse
 from starmart.plans.ingest import check_source
+from starmart.sources.current import newest_line_versions
+from starmart.sources.extracts import read_extract
 from starmart.plans.warehouse import check_warehouse, full_refresh, load_incremental, loaded_warehouse, warehouse_store
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
@@ -121,3 +123,16 @@ def test_bucketed_parts_are_read_by_another_session(spark, tmp_path):
 ])
 def test_line_reports_read_only_the_tables_they_need(spark, sf0001, job, tables):
     assert {f.split("/checked/")[1].split("/")[0] for f in job(spark, sf0001).inputFiles()} == tables
+
+
+def test_line_versions_are_settled_in_one_shuffle(spark, sf0001):
+    current, _ = newest_line_versions(read_extract(spark, sf0001, "src_order_details"))
+    assert len([ln for ln in plan_of(current).splitlines() if ln.startswith("(") and ln.endswith(") Exchange")]) == 1
+
+
+def test_lines_are_numbered_without_attributes_of_their_members(spark, tmp_path, monkeypatch):
+    numbered, assign = [], warehouse.assign_surrogate_keys
+    monkeypatch.setattr(warehouse, "assign_surrogate_keys", lambda df, *args, **kw: numbered.append(df) or assign(df, *args, **kw))
+    full_refresh(check_source(spark, write_source(spark, GOLDEN_ROWS)), warehouse_store(spark, str(tmp_path)))
+    (lines,) = [df for df in numbered if "quantity" in df.columns]
+    assert "string" not in dict(lines.dtypes).values()
