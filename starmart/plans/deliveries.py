@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmart.functions.measures import row_key
 from starmart.model import SOURCE
 from starmart.operators.quality import date_breaks, range_breaks
-from starmart.plans.ingest import checked_source, ingest
+from starmart.plans.ingest import checked_source, ingest, source_store
 from starmart.session import new_workspace
 from starmart.sources.store import TableStore
 
@@ -112,7 +112,7 @@ def take_in_delivery(spark: SparkSession, source_dir: str, target_dir: str | Non
     delivered key, whether it was accepted and the rules it breaks. An empty target is first
     filled from the folder's extracts."""
     root = target_dir or new_workspace(spark, "source")
-    store = TableStore(spark, root, {})
+    store = source_store(spark, root)
     if not store.parts():
         ingest(checked_source(spark, source_dir), root)
     new = [spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet") for name in DELIVERED]

@@ -30,10 +30,11 @@ def _months(t: Tables) -> DataFrame:
 
 def turnover_star(t: Tables, product: bool = True, customer: bool = False,
                   personnel: bool = False, shipper: bool = False, time: bool = True) -> DataFrame:
-    """Turnover facts with the requested dimensions' attributes joined on surrogate keys."""
+    """Turnover facts with the requested dimensions' attributes joined on surrogate keys.
+
+    Customers come before the small dimensions: if the facts must move to meet them, they don't carry names that can be
+    looked up afterwards."""
     df = t["fact_turnover"]
-    if time:
-        df = df.join(_months(t), F.col("time_id") == F.col("_time_id")).drop("_time_id")
     if product:
         df = df.join(
             t["dim_product"].select(
@@ -49,6 +50,8 @@ def turnover_star(t: Tables, product: bool = True, customer: bool = False,
             ),
             F.col("customer_id") == F.col("_cid"),
         ).drop("_cid")
+    if time:
+        df = df.join(_months(t), F.col("time_id") == F.col("_time_id")).drop("_time_id")
     if personnel:
         df = df.join(
             (t["dim_personnel"].select(

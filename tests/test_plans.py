@@ -11,10 +11,12 @@ from test_golden import GOLDEN_ROWS, write_source
 
 from starmart.model import WAREHOUSE_TABLES
 from starmart.plans import analytics, loading, reports, warehouse
-from starmart.plans.ingest import check_source
+from starmart.operators.keys import assign_surrogate_keys
+from starmart.plans.extract import extract_order_lines
+from starmart.plans.ingest import check_source, checked_source
 from starmart.sources.current import newest_line_versions
 from starmart.sources.extracts import read_extract
-from starmart.plans.warehouse import check_warehouse, full_refresh, load_incremental, loaded_warehouse, warehouse_store
+from starmart.plans.warehouse import check_warehouse, full_refresh, load_incremental, loaded_warehouse, valid_frames, warehouse_store
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "PythonUDF")
@@ -136,3 +138,19 @@ def test_lines_are_numbered_without_attributes_of_their_members(spark, tmp_path,
     full_refresh(check_source(spark, write_source(spark, GOLDEN_ROWS)), warehouse_store(spark, str(tmp_path)))
     (lines,) = [df for df in numbered if "quantity" in df.columns]
     assert "string" not in dict(lines.dtypes).values()
+
+
+def test_lines_are_numbered_and_meet_their_orders_where_they_lie(spark, sf0001, small_broadcasts):
+    valid = valid_frames(checked_source(spark, sf0001))
+    lines = extract_order_lines(valid, "order_id", "product_id", "quantity")
+    order = ["order_id", "product_id"]
+    numbered = assign_surrogate_keys(lines, order, start=7, lie_by="order_id")
+    plan = plan_of(numbered.join(valid["src_order"].select("order_id", "order_date").hint("merge"), "order_id"))
+    assert "SortMergeJoin" in plan and ") Exchange" not in plan
+    assert sorted(numbered.collect()) == sorted(assign_surrogate_keys(lines, order, start=7).collect())
+
+
+def test_facts_meet_customers_before_small_dimensions(spark, sf0001):
+    star = reports.turnover_star(loaded_warehouse(spark, sf0001).tables(), customer=True, personnel=True, shipper=True)
+    joins = star._jdf.queryExecution().analyzed().toString()
+    assert joins.index("_eid") < joins.index("_cid") and joins.index("_time_id") < joins.index("_cid")
