@@ -4,8 +4,8 @@ Spark expands every input row once per grouping set before aggregating. The inpu
 summed to its finest grain first (a partial aggregate on the map side, then one shuffle), and
 only the much smaller result is expanded and re-aggregated.
 
-SQL returns one all-null total row for a cube or rollup over no rows; Spark returns none. That row
-is restored here from a global count over the summed rows.
+SQL returns one all-null total row for a cube or rollup over no rows; Spark returns none. So one row without
+values is added to the summed rows, and the groups that hold nothing else are dropped, except for the total.
 """
 
 from __future__ import annotations
@@ -27,12 +27,9 @@ def subtotals(
 ) -> DataFrame:
     """Sum ``measure`` over every grouping set of ``groups`` (``cube``) or over its prefixes
     (``rollup``). Columns not grouped in a row are null; the all-null row is the grand total."""
-    fine = df.groupBy(*groups).agg(F.sum(measure).alias("_part"))
-    grouped = {"cube": fine.cube, "rollup": fine.rollup}[kind](*groups)
-    out = grouped.agg(F.sum("_part").cast(result_type).alias(alias))
-    types = {f.name: f.dataType for f in df.schema.fields}
-    empty = fine.agg(F.count(F.lit(1)).alias("_n")).where("_n = 0").select(
-        *[F.lit(None).cast(types[g]).alias(g) for g in groups],
-        F.lit(None).cast(result_type).alias(alias),
-    )
-    return out.unionByName(empty).select(*groups, alias)
+    fine = df.groupBy(*groups).agg(F.sum(measure).alias("_part")).withColumn("_rows", F.lit(1))
+    blank = df.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fine.schema.fields[:-1]], F.lit(0).alias("_rows"))
+    padded = fine.unionByName(blank)
+    grouped = {"cube": padded.cube, "rollup": padded.rollup}[kind](*groups)
+    out = grouped.agg(F.sum("_part").cast(result_type).alias(alias), F.sum("_rows").alias("_n"), F.grouping_id().alias("_set"))
+    return out.where((F.col("_n") > 0) | (F.col("_set") == 2 ** len(groups) - 1)).select(*groups, alias)

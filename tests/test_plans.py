@@ -12,6 +12,7 @@ from test_golden import GOLDEN_ROWS, write_source
 from starmart.model import WAREHOUSE_TABLES
 from starmart.plans import analytics, loading, reports, warehouse
 from starmart.operators.keys import assign_surrogate_keys
+from starmart.operators.subtotals import subtotals
 from starmart.plans.extract import extract_order_lines
 from starmart.plans.ingest import check_source, checked_source
 from starmart.sources.current import newest_line_versions
@@ -150,6 +151,15 @@ def test_lines_are_numbered_and_meet_their_orders_where_they_lie(spark, sf0001,
     assert sorted(numbered.collect()) == sorted(assign_surrogate_keys(lines, order, start=7).collect())
 
 
+def test_subtotals_read_their_rows_once(spark):
+    rows = spark.createDataFrame([("a", None, 1), ("a", "x", 2), (None, None, 4)], "k string, l string, n long")
+    cube = subtotals(rows, ["k", "l"], "n", "total")
+    assert plan_of(cube).split("\n\n")[0].count("Scan") == 1
+    found = sorted(map(tuple, cube.collect()), key=str)
+    assert found == sorted([("a", None, 1), ("a", "x", 2), (None, None, 4), ("a", None, 3), (None, None, 4), (None, None, 5), (None, "x", 2), (None, None, 7)], key=str)
+    assert [tuple(r) for r in subtotals(rows.where("n > 9"), ["k", "l"], "n", "total").collect()] == [(None, None, None)]
+
+
 def test_facts_meet_customers_before_small_dimensions(spark, sf0001):
     star = reports.turnover_star(loaded_warehouse(spark, sf0001).tables(), customer=True, personnel=True, shipper=True)
     joins = star._jdf.queryExecution().analyzed().toString()
