@@ -164,3 +164,10 @@ def test_facts_meet_customers_before_small_dimensions(spark, sf0001):
     star = reports.turnover_star(loaded_warehouse(spark, sf0001).tables(), customer=True, personnel=True, shipper=True)
     joins = star._jdf.queryExecution().analyzed().toString()
     assert joins.index("_eid") < joins.index("_cid") and joins.index("_time_id") < joins.index("_cid")
+
+
+def test_members_are_looked_up_per_order(spark, sf0001):
+    """Names of members don't take part in the lookup, and no line is moved to meet its order."""
+    plan = plan_of(loading.resolve_keys(spark, sf0001))
+    read = [ln for ln in plan.splitlines() if ln.strip().startswith("ReadSchema")]
+    assert read and not [ln for ln in read if "name" in ln or "quantity" in ln]
