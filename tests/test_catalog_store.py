@@ -58,3 +58,11 @@ def test_conform_types_lists_values_that_do_not_cast(spark):
     typed, errors = conform_types(text, spec)
     assert typed.schema["shipper_id"].dataType == T.LongType()
     assert sorted(r.raw_value for r in errors.collect()) == ["99999999999999999999", "x"]
+
+
+def test_a_key_in_two_bucketed_parts_is_one_group(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), {"lines": T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])}, bucketing={"lines": "k"})
+    for v in (1, 2):
+        store.append("lines", spark.range(100).selectExpr("id AS k", f"{v}L AS v"))
+    counts = store.read("lines").groupBy("k").count()
+    assert counts.count() == 100 and {r["count"] for r in counts.collect()} == {2}
