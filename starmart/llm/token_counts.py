@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starmart.llm.columns import lists_of, text_slices
+from starmart.llm.columns import lists_of, text_slices, utf8
 
 #: Parts whose counts a task remembers; beyond it, it forgets them all and starts anew.
 REMEMBERED = 400_000
@@ -35,8 +36,8 @@ def cut_at_spaces(text: str) -> list[str]:
     """The text in parts that are tokenized by themselves; each but the first begins with a space
     that has no other white space beside it."""
     parts = text.split(" ")
-    if "" not in parts and not any(p[0].isspace() or p[-1].isspace() for p in parts):
-        return [parts[0], *(" " + p for p in parts[1:])]
+    if "" not in parts and not any(map(str.isspace, {*map(itemgetter(0), parts), *map(itemgetter(-1), parts)})):
+        return [parts[0], *[" " + p for p in parts[1:]]]
     joined = [parts[0]]
     for part in parts[1:]:
         if part and not part[0].isspace() and joined[-1] and not joined[-1][-1].isspace():
@@ -83,27 +84,37 @@ def prefix_counts(docs: DataFrame, path: str) -> DataFrame:
         widths = [0] * (max(tokenizer.get_vocab().values(), default=0) + 1)
         for token, number in tokenizer.get_vocab().items():  # byte-level tokens have a character a byte
             widths[number] = len(token)
-        known: tuple[dict[str, tuple[int, ...]], ...] = ({}, {})
+        # Known parts by number: how many places each has, and the steps to them, of all parts end to end.
+        known: dict[str, int] = {}
+        places, steps = np.empty(0, np.int64), np.empty((2, 0), np.int64)
         for batch in batches:
             for some in text_slices(batch):
-                texts = [t or "" for t in some.column("text").to_pylist()]
-                parts = [cut_at_spaces(t) if t else [] for t in texts]
-                if len(known[0]) > REMEMBERED:
-                    for steps in known:
-                        steps.clear()
-                new = [*{p for own in parts for p in own if p not in known[0]}]
+                _, offsets = utf8(some.column("text"))
+                texts = [cut_at_spaces(t) if t else [] for t in some.column("text").to_pylist()]
+                parts = [*chain.from_iterable(texts)]
+                if len(known) > REMEMBERED:
+                    known.clear()
+                    places, steps = places[:0], steps[:, :0]
+                new, found = [*set(parts).difference(known)], []
                 for at in range(0, len(new), 20_000):
                     asked = new[at : at + 20_000]
-                    for part, encoded in zip(asked, tokenizer.encode_batch_fast(asked, add_special_tokens=False), strict=True):
-                        known[0][part], known[1][part] = steps_of(part, [widths[i] for i in encoded.ids])
-                sizes = np.array([sum(map(len, map(known[0].__getitem__, own))) for own in parts])
-                starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
+                    encoded = tokenizer.encode_batch_fast(asked, add_special_tokens=False)
+                    found += [steps_of(part, [widths[i] for i in e.ids]) for part, e in zip(asked, encoded, strict=True)]
+                known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
+                places = np.append(places, np.fromiter((len(tokens) for _, tokens in found), np.int64, len(found)))
+                steps = np.hstack([steps, [np.fromiter(chain.from_iterable(map(itemgetter(kind), found)), np.int64) for kind in (0, 1)]])
+
+                numbers = np.fromiter(map(known.__getitem__, parts), np.int64, len(parts))
+                held = places[numbers]
+                before = np.append(0, np.cumsum(held))
+                at = np.arange(before[-1]) + np.repeat((np.cumsum(places) - places)[numbers] - before[:-1], held)
+                edges = before[np.cumsum([0, *map(len, texts)])]
+                sizes = np.diff(edges)
                 columns = []
-                for steps in known:
-                    total = np.append(0, np.cumsum(np.fromiter(chain.from_iterable(steps[p] for own in parts for p in own), np.int64, sizes.sum())))
-                    columns.append(lists_of((total[1:] - total[starts]).astype(np.int32), sizes))
-                n_bytes = pa.array([len(t.encode()) for t in texts], pa.int64())
-                yield pa.RecordBatch.from_arrays([some.column("doc_id"), n_bytes, *columns], ["doc_id", "n_bytes", "ends", "counts"])
+                for kind in steps:
+                    total = np.append(0, np.cumsum(kind[at]))
+                    columns.append(lists_of((total[1:] - np.repeat(total[edges[:-1]], sizes)).astype(np.int32), sizes))
+                yield pa.RecordBatch.from_arrays([some.column("doc_id"), pa.array(np.diff(offsets)), *columns], ["doc_id", "n_bytes", "ends", "counts"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(task, "doc_id long, n_bytes long, ends array<int>, counts array<int>")
 

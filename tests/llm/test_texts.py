@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import time
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starmart.llm.html_text import main_text, page_texts
-from starmart.llm.token_counts import characters_within, prefix_counts, token_count, tokenizer_path
+from starmart.llm.token_counts import characters_within, cut_at_spaces, prefix_counts, token_count, tokenizer_path
 
 #: Texts made up for the test.
 ODD = [None, "", " ", "  a  b ", "it's  the end's\n\n next\tline \n x", "a<|endoftext|> b <|endoftext|>", "x " * 900, "é" * 300, "  a  b c", "日本 語 123 4 56!? ... 's 't", "\x1c a \x1f b", " '’s"]
@@ -39,6 +40,17 @@ def test_budget_ends_inside_texts_without_spaces(spark):
         assert [count(texts[row.doc_id][:e]) for e in row.ends] == row.counts
 
 
+def test_cutting_a_text_takes_no_call_for_each_word():
+    calls = []
+    sys.setprofile(lambda frame, event, arg: calls.append(event))
+    try:
+        parts = cut_at_spaces("a word " * 5000 + "more")
+    finally:
+        sys.setprofile(None)
+    assert parts == ["a", *[" word", " a"] * 4999, " word", " more"]
+    assert len(calls) < 100
+
+
 ARTICLE = "<article><h1>Title &amp; more</h1><p>First, a long\n  paragraph,<br>with commas, and words.<p><b>Unclosed <i>text</i><p>Last &lt;one&gt;.</p></article>"
 TEXT = "Title & more\nFirst, a long paragraph, with commas, and words.\nUnclosed text\nLast <one>."
 
